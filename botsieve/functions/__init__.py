@@ -17,9 +17,10 @@ from botsieve.functions.payloads import (
     payload_text,
     normalized_json_text,
     json_object,
-    unwrapped_object,
     json_string_content,
-    json_field,
+    with_json_object,
+    with_json_fields,
+    has_key,
     strip_trailing_comma,
     encode_logger_line,
 )
@@ -39,9 +40,10 @@ __all__ = [
     "payload_text",
     "normalized_json_text",
     "json_object",
-    "unwrapped_object",
     "json_string_content",
-    "json_field",
+    "with_json_object",
+    "with_json_fields",
+    "has_key",
     "strip_trailing_comma",
     "encode_logger_line",
 ]

@@ -3,21 +3,24 @@
 Payloads are parsed with Spark's VARIANT parser (``try_parse_json``), which
 never fails a job, and every field is type checked: a key holding a value of
 the wrong JSON type reads as null instead of being coerced.
+
+The helpers that take a DataFrame add their intermediate results as columns
+one step at a time. A parsed payload is referenced by every field, and as a
+separate projection it is computed once per row instead of once per use.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON white space: space, tab, line feed, carriage return.
-_JSON_SPACE = " \t\n\r"
+JSON_SPACE = " \t\n\r"
 
 
 def payload_text(value: Column) -> Column:
     """Binary payload as UTF-8 text; invalid UTF-8 or a null value gives null."""
-    text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), text)
+    return F.try_validate_utf8(value.cast("string"))
 
 
 def strip_trailing_comma(text: Column) -> Column:
@@ -27,17 +30,21 @@ def strip_trailing_comma(text: Column) -> Column:
 
 def normalized_json_text(text: Column) -> Column:
     """Drop surrounding JSON white space and one trailing comma."""
-    trimmed = F.trim(text, F.lit(_JSON_SPACE))
-    return F.trim(F.regexp_replace(trimmed, ",$", ""), F.lit(_JSON_SPACE))
+    trimmed = F.trim(text, F.lit(JSON_SPACE))
+    return F.trim(strip_trailing_comma(trimmed), F.lit(JSON_SPACE))
 
 
 def _parsed(text: Column, first: str, last: str) -> Column:
-    # try_parse_json stops at the end of the first value, so also require the
-    # text to end where that value would; "{...} junk" is not one object.
-    return F.when(
-        text.startswith(first) & text.endswith(last) & (F.length(text) >= 2),
-        F.try_parse_json(text),
-    )
+    # try_parse_json stops at the end of the first value, so the text must also
+    # start and end where that value would: "{...} junk" is not one object.
+    # Text that does not match extracts as "", which parses to null; the text
+    # is referenced once, so inlining this expression stays cheap.
+    pattern = "(?s)^(" + _regex_escape(first) + ".*" + _regex_escape(last) + ")$"
+    return F.try_parse_json(F.regexp_extract(text, pattern, 1))
+
+
+def _regex_escape(ch: str) -> str:
+    return "\\" + ch if ch in "{}[]" else ch
 
 
 def json_object(text: Column) -> Column:
@@ -50,25 +57,43 @@ def json_string_content(text: Column) -> Column:
     return F.try_variant_get(_parsed(text, '"', '"'), "$", "string")
 
 
-def unwrapped_object(text: Column) -> Column:
-    """The JSON object in the text, or in its content when the text is a JSON string.
+def with_json_object(df: DataFrame, text: Column, out: str, unwrap_string: bool = False) -> DataFrame:
+    """Add column ``out``: the JSON object in ``text``, or null.
 
-    Producers that encode an event twice publish a JSON string holding the
-    object; one level of that wrapping is undone.
+    The text loses surrounding white space and one trailing comma first. With
+    ``unwrap_string``, a JSON string whose content is an object (an event
+    encoded twice) yields that object; one level of wrapping is undone. The
+    normalized text is kept as ``<out>_text`` and, with ``unwrap_string``, the
+    unwrapped content as ``<out>_inner``.
     """
-    inner = F.trim(json_string_content(text), F.lit(_JSON_SPACE))
-    return F.coalesce(json_object(text), json_object(inner))
+    df = df.withColumn(f"{out}_text", normalized_json_text(text))
+    t = F.col(f"{out}_text")
+    if not unwrap_string:
+        return df.withColumn(out, json_object(t))
+    df = df.withColumn(f"{out}_inner", F.trim(json_string_content(t), F.lit(JSON_SPACE)))
+    return df.withColumn(out, F.coalesce(json_object(t), json_object(F.col(f"{out}_inner"))))
 
 
-def json_field(obj: Column, key: str, kind: str) -> Column:
-    """Typed value of ``obj[key]``; null when missing, null, or of another JSON type.
+def with_json_fields(df: DataFrame, obj: str, fields: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add typed columns read from the VARIANT object column ``obj``.
 
-    ``kind`` is ``"bigint"`` for JSON integers that fit a long, ``"string"``
-    for JSON strings.
+    ``fields`` maps an output name to (JSON key, kind). ``kind`` is
+    ``"bigint"`` for JSON integers that fit a long, or ``"string"`` for JSON
+    strings. A missing key, JSON null, or a value of another type gives null.
     """
-    raw = F.try_variant_get(obj, f"$.{key}", "variant")
-    expected = {"bigint": "BIGINT", "string": "STRING"}[kind]
-    return F.when(F.schema_of_variant(raw) == F.lit(expected), F.try_variant_get(raw, "$", kind))
+    raws = {name: F.try_variant_get(F.col(obj), f"$.{key}", "variant") for name, (key, _) in fields.items()}
+    df = df.select("*", *[raw.alias(f"_raw_{name}") for name, raw in raws.items()])
+    typed = []
+    for name, (_, kind) in fields.items():
+        raw = F.col(f"_raw_{name}")
+        expected = {"bigint": "BIGINT", "string": "STRING"}[kind]
+        typed.append(F.when(F.schema_of_variant(raw) == F.lit(expected), F.try_variant_get(raw, "$", kind)).alias(name))
+    return df.select("*", *typed).drop(*[f"_raw_{name}" for name in fields])
+
+
+def has_key(obj: Column, key: str) -> Column:
+    """True when the object has ``key``, whatever its value (JSON null included)."""
+    return F.try_variant_get(obj, f"$.{key}", "variant").isNotNull()
 
 
 def encode_logger_line(event_time: Column, category_id: Column, ip: Column, interaction_type: Column) -> Column:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from botsieve.functions.payloads import json_object, normalized_json_text
-from botsieve.sources.topic import decode_logger_object
+from botsieve.functions.payloads import with_json_object
+from botsieve.sources.topic import INTERACTION_FIELDS, decode_logger_lines
 
 LINE_KEY = ["file", "line_no"]
 
@@ -46,7 +46,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _line_object(df: DataFrame) -> DataFrame:
-    return df.withColumn("_obj", json_object(normalized_json_text(F.col("line"))))
+    return with_json_object(df, F.col("line"), "_obj")
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
@@ -56,23 +56,20 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     comma; it is kept only if it is then exactly one JSON object. A repeated
     line is a second event and gets its own row.
     """
-    return (
-        _line_object(lines)
-        .where(F.col("_obj").isNotNull())
-        .select(*LINE_KEY, *decode_logger_object(F.col("_obj")))
-    )
+    objects = _line_object(lines.select(*LINE_KEY, "line")).where(F.col("_obj").isNotNull())
+    return decode_logger_lines(objects, "_obj").select(*LINE_KEY, *INTERACTION_FIELDS)
 
 
 def skipped_log_lines(lines: DataFrame) -> DataFrame:
     """Lines that hold no single JSON object, with the reason: blank, framing or damaged."""
-    text = normalized_json_text(F.col("line"))
+    text = F.col("_obj_text")
     return (
-        _line_object(lines)
+        _line_object(lines.select(*LINE_KEY, "line"))
         .where(F.col("_obj").isNull())
         .select(
             *LINE_KEY,
             F.col("line"),
-            F.when(text == "", F.lit("blank"))
+            F.when(F.coalesce(text, F.lit("")) == "", F.lit("blank"))
             .when(text.isin("[", "]"), F.lit("framing"))
             .otherwise(F.lit("damaged"))
             .alias("reason"),

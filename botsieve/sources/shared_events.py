@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions.addresses import id_to_ip
-from botsieve.functions.payloads import json_field, json_object, normalized_json_text
+from botsieve.functions.payloads import with_json_fields, with_json_object
 from botsieve.functions.timeconv import utc_from_wall_clock
 
 
@@ -19,10 +19,11 @@ def events_as_interactions(events: DataFrame, ip_prefix: str = "172.10") -> Data
     """Every event row becomes one interaction; repeated event ids count again."""
     ts = F.col("ts")
     event_time = utc_from_wall_clock(ts) if dict(events.dtypes)["ts"] == "timestamp_ntz" else ts
-    props = json_object(normalized_json_text(F.col("props")))
-    return events.select(
+    df = with_json_object(events.select("ts", "user_id", "event_type", "props"), F.col("props"), "_props")
+    df = with_json_fields(df, "_props", {"category_id": ("k", "bigint")})
+    return df.select(
         event_time.alias("event_time"),
-        json_field(props, "k", "bigint").alias("category_id"),
+        F.col("category_id"),
         id_to_ip(F.col("user_id"), ip_prefix).alias("ip"),
         F.col("event_type").alias("interaction_type"),
     )

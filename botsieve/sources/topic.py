@@ -12,18 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions.payloads import (
-    json_field,
-    json_object,
-    json_string_content,
-    normalized_json_text,
+    has_key,
     payload_text,
-    unwrapped_object,
+    with_json_fields,
+    with_json_object,
 )
 from botsieve.functions.timeconv import epoch_millis_to_time, epoch_seconds_to_time
 from botsieve.schemas import CONSUMER_KEYS, LOGGER_KEYS
 
 RECORD_KEY = ["topic", "partition", "offset"]
 DEFAULT_TOPIC = "eventbot"
+INTERACTION_FIELDS = ["event_time", "category_id", "ip", "interaction_type"]
 
 
 def kafka_options(bootstrap_servers: str, topic: str = DEFAULT_TOPIC, starting_offsets: str = "latest") -> dict:
@@ -54,79 +53,74 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_KEY)
 
 
-def decoded_fields(obj: Column, keys: dict, time_unit: str) -> list[Column]:
-    """The four interaction columns read from a parsed payload object."""
-    raw_time = json_field(obj, keys["time"], "bigint")
+def with_interaction_fields(df: DataFrame, obj: str, keys: dict, time_unit: str) -> DataFrame:
+    """Add the four interaction columns read from the parsed payload column ``obj``."""
+    df = with_json_fields(
+        df,
+        obj,
+        {
+            "_unix_time": (keys["time"], "bigint"),
+            "category_id": (keys["category"], "bigint"),
+            "ip": (keys["ip"], "string"),
+            "interaction_type": (keys["type"], "string"),
+        },
+    )
     to_time = epoch_millis_to_time if time_unit == "millis" else epoch_seconds_to_time
-    return [
-        to_time(raw_time).alias("event_time"),
-        json_field(obj, keys["category"], "bigint").alias("category_id"),
-        json_field(obj, keys["ip"], "string").alias("ip"),
-        json_field(obj, keys["type"], "string").alias("interaction_type"),
-    ]
+    return df.withColumn("event_time", to_time(F.col("_unix_time"))).drop("_unix_time")
+
+
+def with_payload_object(messages: DataFrame, out: str = "_obj") -> DataFrame:
+    """Add the parsed consumer payload object (null when the payload holds none)."""
+    return with_json_object(messages, payload_text(F.col("value")), out, unwrap_string=True)
 
 
-def payload_object(value: Column) -> Column:
-    """Parsed consumer payload: text, white space and a trailing comma dropped, one
-    level of JSON-string wrapping undone."""
-    return unwrapped_object(normalized_json_text(payload_text(value)))
+def decoded(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """Columns ``keep``, the raw value, ``_no_object`` and the four decoded fields.
+
+    The decoded fields come out of a one-row ``inline`` generator. Filters on
+    them (such as "has an event time") then stay above the generator instead
+    of being pushed down into the parse, where Catalyst would substitute the
+    parse once per reference and decode every payload several times.
+    """
+    df = with_payload_object(messages.select(*keep, "value"))
+    df = with_interaction_fields(df, "_obj", CONSUMER_KEYS, "millis")
+    row = F.struct(F.col("_obj").isNull().alias("_no_object"), *[F.col(c) for c in INTERACTION_FIELDS])
+    return df.select(*keep, "value", F.inline(F.array(row)))
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Topic records to typed interactions, keeping each record's position.
 
-    Works on bounded and streaming DataFrames alike; it is a projection only.
+    Decoding follows the consumer's fixed payload schema. Works on bounded and
+    streaming DataFrames alike; it is a projection only.
     """
     keep = RECORD_KEY if keep is None else keep
-    return messages.select(*keep, F.col("value")).select(
-        *keep, *decoded_fields(payload_object(F.col("value")), CONSUMER_KEYS, "millis")
-    )
-
+    return decoded(messages, keep).select(*keep, *INTERACTION_FIELDS)
 
-def quarantine_reason(value: Column) -> Column:
-    """Why a payload gives no event time: null_value, not_object or no_event_time."""
-    obj = payload_object(value)
-    return (
-        F.when(value.isNull(), F.lit("null_value"))
-        .when(obj.isNull(), F.lit("not_object"))
-        .otherwise(F.lit("no_event_time"))
-    )
 
-
-def split_decoded(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_decoded(messages: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Decode once and split into (landed, quarantined).
 
-    landed: topic, partition, offset and the four fields, for records with an
-    event time. quarantined: topic, partition, offset, the raw value and the
-    reason, for the others.
+    landed: ``keep`` columns and the four fields, for records with an event
+    time. quarantined: ``keep`` columns, the raw value and a reason
+    (null_value, not_object or no_event_time) for the others.
     """
-    obj = payload_object(F.col("value"))
-    decoded = messages.select(
-        *RECORD_KEY,
-        F.col("value"),
-        obj.alias("_obj"),
-    ).select(
-        *RECORD_KEY,
-        F.col("value"),
-        F.col("_obj").isNull().alias("_not_object"),
-        *decoded_fields(F.col("_obj"), CONSUMER_KEYS, "millis"),
-    )
-    landed = decoded.where(F.col("event_time").isNotNull()).select(
-        *RECORD_KEY, "event_time", "category_id", "ip", "interaction_type"
-    )
-    quarantined = decoded.where(F.col("event_time").isNull()).select(
-        *RECORD_KEY,
-        F.col("value"),
+    keep = RECORD_KEY if keep is None else keep
+    df = decoded(messages, keep)
+    landed = df.where(F.col("event_time").isNotNull()).select(*keep, *INTERACTION_FIELDS)
+    quarantined = df.where(F.col("event_time").isNull()).select(
+        *keep,
+        "value",
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("_not_object"), F.lit("not_object"))
+        .when(F.col("_no_object"), F.lit("not_object"))
         .otherwise(F.lit("no_event_time"))
         .alias("reason"),
     )
     return landed, quarantined
 
 
-def payload_dialect(value: Column) -> Column:
-    """Which wire format a payload uses: null, quoted, log, consumer or damaged.
+def with_payload_dialect(messages: DataFrame, out: str = "dialect") -> DataFrame:
+    """Add which wire format each payload uses: null, quoted, log, consumer or damaged.
 
     * quoted: a JSON string whose content is a JSON object (double encoding).
     * log: an object with key ``type`` and without ``interactionType``
@@ -134,30 +128,18 @@ def payload_dialect(value: Column) -> Column:
     * consumer: any other JSON object.
     * damaged: invalid UTF-8, empty text, arrays, bare literals, truncation.
     """
-    text = normalized_json_text(payload_text(value))
-    obj = json_object(text)
-    inner = json_object(F.trim(json_string_content(text), F.lit(" \t\n\r")))
-    has_type = F.try_variant_get(obj, "$.type", "variant").isNotNull() | _has_null_key(obj, "type")
-    has_consumer_type = F.try_variant_get(obj, "$.interactionType", "variant").isNotNull() | _has_null_key(
-        obj, "interactionType"
-    )
-    return (
-        F.when(value.isNull(), F.lit("null"))
-        .when(obj.isNull() & inner.isNotNull(), F.lit("quoted"))
-        .when(obj.isNotNull() & has_type & ~has_consumer_type, F.lit("log"))
-        .when(obj.isNotNull(), F.lit("consumer"))
-        .otherwise(F.lit("damaged"))
-    )
-
-
-def _has_null_key(obj: Column, key: str) -> Column:
-    # A key present with JSON null reads back as a VARIANT null, not a SQL null;
-    # schema_of_variant tells it from a missing key ("VOID" versus SQL null).
-    return F.coalesce(
-        F.schema_of_variant(F.try_variant_get(obj, f"$.{key}", "variant")) == F.lit("VOID"), F.lit(False)
+    df = with_payload_object(messages, "_obj")
+    direct = F.col("_obj_inner").isNull()
+    dialect = (
+        F.when(F.col("value").isNull(), F.lit("null"))
+        .when(F.col("_obj").isNull(), F.lit("damaged"))
+        .when(~direct, F.lit("quoted"))
+        .when(has_key(F.col("_obj"), "type") & ~has_key(F.col("_obj"), "interactionType"), F.lit("log"))
+        .otherwise(F.lit("consumer"))
     )
+    return df.withColumn(out, dialect).drop("_obj", "_obj_text", "_obj_inner")
 
 
-def decode_logger_object(obj: Column) -> list[Column]:
-    """The four interaction columns from a traffic-logger object (seconds, key ``type``)."""
-    return decoded_fields(obj, LOGGER_KEYS, "seconds")
+def decode_logger_lines(df: DataFrame, obj: str) -> DataFrame:
+    """Add the four interaction columns from a traffic-logger object (seconds, key ``type``)."""
+    return with_interaction_fields(df, obj, LOGGER_KEYS, "seconds")
