@@ -54,10 +54,14 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 
     A line is first stripped of surrounding white space and one trailing
     comma; it is kept only if it is then exactly one JSON object. A repeated
-    line is a second event and gets its own row.
+    line is a second event and gets its own row. The fields come out of a
+    one-row generator so the "is an object" filter is evaluated on the parsed
+    result instead of being pushed into (and repeating) the parse.
     """
-    objects = _line_object(lines.select(*LINE_KEY, "line")).where(F.col("_obj").isNotNull())
-    return decode_logger_lines(objects, "_obj").select(*LINE_KEY, *INTERACTION_FIELDS)
+    objects = decode_logger_lines(_line_object(lines.select(*LINE_KEY, "line")), "_obj")
+    row = F.struct(F.col("_obj").isNotNull().alias("_is_object"), *[F.col(c) for c in INTERACTION_FIELDS])
+    parsed = objects.select(*LINE_KEY, F.inline(F.array(row)))
+    return parsed.where(F.col("_is_object")).select(*LINE_KEY, *INTERACTION_FIELDS)
 
 
 def skipped_log_lines(lines: DataFrame) -> DataFrame:
