@@ -17,7 +17,7 @@ from botsieve.sources.topic import INTERACTION_FIELDS, decode_logger_lines
 LINE_KEY = ["file", "line_no"]
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+def read_log_files(spark: SparkSession, path: str, name_pattern: str = r"([^/]+)$") -> DataFrame:
     """Read JSON-lines files into (file, line_no, line), numbering lines per file.
 
     Large files are split across tasks. Each task's rows keep file order, so a
@@ -26,7 +26,16 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     (bounded by the number of input splits, which is known before the job
     runs), so it is broadcast back without a shuffle of the lines.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+    return number_lines(spark.read.option("lineSep", "\n").text(path), name_pattern)
+
+
+def number_lines(text: DataFrame, name_pattern: str = r"([^/]+)$") -> DataFrame:
+    """Number the rows of a text-source DataFrame per file, from 1, in file order.
+
+    ``name_pattern`` extracts the file name (group 1) from the file's path.
+    Lines are kept byte for byte; only the line feed ends a line.
+    """
+    raw = text.select(
         F.col("value").alias("line"),
         F.input_file_name().alias("_path"),
         F.spark_partition_id().alias("_split"),
@@ -39,9 +48,9 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = raw.join(F.broadcast(splits), ["_path", "_split"])
     return numbered.select(
-        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file"),
+        F.regexp_extract("_path", name_pattern, 1).alias("file"),
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
+        F.col("line"),
     )
 
 

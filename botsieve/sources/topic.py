@@ -143,3 +143,43 @@ def with_payload_dialect(messages: DataFrame, out: str = "dialect") -> DataFrame
 def decode_logger_lines(df: DataFrame, obj: str) -> DataFrame:
     """Add the four interaction columns from a traffic-logger object (seconds, key ``type``)."""
     return with_interaction_fields(df, obj, LOGGER_KEYS, "seconds")
+
+
+def assign_batches(records: DataFrame, offsets: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+    """Tag topic records with the micro-batch whose recorded offset range holds them.
+
+    ``offsets`` is a streaming checkpoint's offset log as rows (batch_id,
+    topic, partition, start_offset, end_offset; end exclusive). This is a
+    range join, made an equi-join by cutting offsets into buckets of
+    ``bucket_width``: each range is listed once per bucket it touches (about
+    one row per range plus one per ``bucket_width`` offsets), and records join
+    on (topic, partition, bucket) with the range as a residual condition. A
+    hot partition is spread over many buckets instead of landing in one task,
+    and no record is compared with more than the ranges of its own bucket.
+    Ranges of one partition do not overlap, so each record gets at most one
+    batch; records outside every range are dropped.
+    """
+    width = F.lit(int(bucket_width))
+    ranges = offsets.where(F.col("end_offset") > F.col("start_offset")).select(
+        F.col("batch_id").cast("long").alias("batch_id"),
+        F.col("topic").alias("_topic"),
+        F.col("partition").alias("_partition"),
+        "start_offset",
+        "end_offset",
+        F.explode(
+            F.sequence(
+                F.floor(F.col("start_offset") / width).cast("long"),
+                F.floor((F.col("end_offset") - 1) / width).cast("long"),
+            )
+        ).alias("_bucket"),
+    )
+    tagged = records.withColumn("_bucket", F.floor(F.col("offset") / width).cast("long"))
+    joined = tagged.join(
+        ranges,
+        (tagged["topic"] == ranges["_topic"])
+        & (tagged["partition"] == ranges["_partition"])
+        & (tagged["_bucket"] == ranges["_bucket"])
+        & (tagged["offset"] >= ranges["start_offset"])
+        & (tagged["offset"] < ranges["end_offset"]),
+    )
+    return joined.select(*records.columns, "batch_id")
