@@ -45,12 +45,16 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): an overlapping export repeats records whole.
-
-    A producer retry re-sends a payload at a new offset; that is a second record
-    and is kept.
+    """One row per (topic, partition, offset) with its value.
+
+    An overlapping export repeats records whole, and a record's value is fixed
+    by its offset, so dropping exact repeats of (key, value) leaves one row per
+    record. Unlike ``dropDuplicates`` on the key (a sort-based ``first`` over
+    the binary value), this is a hash aggregate with no buffer, combined
+    map-side. A producer retry re-sends a payload at a new offset; that is a
+    second record and is kept.
     """
-    return messages.dropDuplicates(RECORD_KEY)
+    return messages.select(*RECORD_KEY, "value").distinct()
 
 
 def with_interaction_fields(df: DataFrame, obj: str, keys: dict, time_unit: str) -> DataFrame:
