@@ -34,27 +34,22 @@ def normalized_json_text(text: Column) -> Column:
     return F.trim(strip_trailing_comma(trimmed), F.lit(JSON_SPACE))
 
 
-def _parsed(text: Column, first: str, last: str) -> Column:
-    # try_parse_json stops at the end of the first value, so the text must also
-    # start and end where that value would: "{...} junk" is not one object.
-    # Text that does not match extracts as "", which parses to null; the text
-    # is referenced once, so inlining this expression stays cheap.
-    pattern = "(?s)^(" + _regex_escape(first) + ".*" + _regex_escape(last) + ")$"
-    return F.try_parse_json(F.regexp_extract(text, pattern, 1))
-
-
-def _regex_escape(ch: str) -> str:
-    return "\\" + ch if ch in "{}[]" else ch
+def _framed(text: Column, first: str, last: str) -> Column:
+    return text.startswith(first) & text.endswith(last) & (F.length(text) >= 2)
 
 
 def json_object(text: Column) -> Column:
-    """VARIANT of normalized text that is exactly one JSON object, else null."""
-    return _parsed(text, "{", "}")
+    """VARIANT of normalized text that is exactly one JSON object, else null.
+
+    ``try_parse_json`` stops at the end of the first value, so the text must
+    also end where an object would: "{...} junk" is not one object.
+    """
+    return F.when(_framed(text, "{", "}"), F.try_parse_json(text))
 
 
 def json_string_content(text: Column) -> Column:
     """Content of normalized text that is exactly one JSON string, else null."""
-    return F.try_variant_get(_parsed(text, '"', '"'), "$", "string")
+    return F.when(_framed(text, '"', '"'), F.try_variant_get(F.try_parse_json(text), "$", "string"))
 
 
 def with_json_object(df: DataFrame, text: Column, out: str, unwrap_string: bool = False) -> DataFrame:
@@ -64,14 +59,22 @@ def with_json_object(df: DataFrame, text: Column, out: str, unwrap_string: bool
     ``unwrap_string``, a JSON string whose content is an object (an event
     encoded twice) yields that object; one level of wrapping is undone. The
     normalized text is kept as ``<out>_text`` and, with ``unwrap_string``, the
-    unwrapped content as ``<out>_inner``.
+    unwrapped content as ``<out>_inner``. Each payload is parsed once, plus
+    once more only when it is a wrapped string.
     """
     df = df.withColumn(f"{out}_text", normalized_json_text(text))
     t = F.col(f"{out}_text")
     if not unwrap_string:
         return df.withColumn(out, json_object(t))
-    df = df.withColumn(f"{out}_inner", F.trim(json_string_content(t), F.lit(JSON_SPACE)))
-    return df.withColumn(out, F.coalesce(json_object(t), json_object(F.col(f"{out}_inner"))))
+    df = df.withColumn(f"{out}_parsed", F.when(t.startswith("{") | t.startswith('"'), F.try_parse_json(t)))
+    parsed = F.col(f"{out}_parsed")
+    df = df.withColumn(
+        f"{out}_inner",
+        F.trim(F.when(_framed(t, '"', '"'), F.try_variant_get(parsed, "$", "string")), F.lit(JSON_SPACE)),
+    )
+    inner = F.col(f"{out}_inner")
+    direct = F.when(_framed(t, "{", "}"), parsed)
+    return df.withColumn(out, F.coalesce(direct, json_object(inner))).drop(f"{out}_parsed")
 
 
 def with_json_fields(df: DataFrame, obj: str, fields: dict[str, tuple[str, str]]) -> DataFrame:

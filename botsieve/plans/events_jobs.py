@@ -18,7 +18,7 @@ from botsieve.plans import detection
 from botsieve.plans.interaction_jobs import verdict_sql
 from botsieve.sources.interactions import with_event_time
 from botsieve.sources.shared_events import events_as_interactions
-from botsieve.sources.tables import read_table
+from botsieve.sources.tables import read_table, spread_for_cpu
 
 EVENTS_THRESHOLDS = Thresholds(max_requests=75, max_categories=55, max_ratio=1.5)
 DAILY_THRESHOLDS = Thresholds(max_requests=5, max_categories=4, max_ratio=1.5)
@@ -27,7 +27,7 @@ TEN_DAY_THRESHOLDS = Thresholds(max_requests=28, max_categories=24, max_ratio=3.
 
 def load_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return events_as_interactions(read_table(spark, tables_dir, "events"))
+    return events_as_interactions(spread_for_cpu(read_table(spark, tables_dir, "events")))
 
 
 def detect_bots_shared_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from botsieve.operators import categories
 from botsieve.plans import detection
 from botsieve.plans.interaction_jobs import load_interactions, verdict_sql
 from botsieve.sources import logs
-from botsieve.sources.tables import read_table
+from botsieve.sources.tables import read_table, spread_for_cpu
 
 
 def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,9 +19,13 @@ def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "log_lines")
 
 
+def load_lines_for_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_for_cpu(load_lines(spark, tables_dir), logs.LINE_KEY)
+
+
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line holding one JSON object, decoded in the logger's dialect."""
-    return logs.parse_log_lines(load_lines(spark, tables_dir))
+    return logs.parse_log_lines(load_lines_for_parsing(spark, tables_dir))
 
 
 def skipped_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +35,7 @@ def skipped_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_bots_from_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship detection over the logger's files; a repeated line counts twice."""
-    return detection.detect_bots(logs.parse_log_lines(load_lines(spark, tables_dir)))
+    return detection.detect_bots(logs.parse_log_lines(load_lines_for_parsing(spark, tables_dir)))
 
 
 def check_category_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +43,7 @@ def check_category_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     No time filter; lines without an address are left out.
     """
-    parsed = logs.parse_log_lines(load_lines(spark, tables_dir)).where(F.col("ip").isNotNull())
+    parsed = logs.parse_log_lines(load_lines_for_parsing(spark, tables_dir)).where(F.col("ip").isNotNull())
     return categories.category_sets(parsed, "ip", min_members=6)
 
 

@@ -14,37 +14,42 @@ from botsieve.config import use_utc
 from botsieve.plans import detection
 from botsieve.plans.interaction_jobs import verdict_sql
 from botsieve.sources import topic
-from botsieve.sources.tables import read_table
+from botsieve.sources.tables import read_table, spread_for_cpu
 
 
-def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dump's records (position and payload), spread for decoding.
+
+    Repeats are dropped after decoding: a record decodes the same way every
+    time, and the decoded fields are far smaller than raw payloads (which can
+    carry long user-agent and referrer text), so the dedupe shuffle is cheaper.
+    """
     use_utc(spark)
-    return topic.distinct_records(read_table(spark, tables_dir, "wire_messages"))
+    messages = read_table(spark, tables_dir, "wire_messages").select(*topic.RECORD_KEY, "value")
+    return spread_for_cpu(messages, topic.RECORD_KEY)
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct record decoded with the consumer's fixed payload schema."""
-    return topic.decode_messages(load_records(spark, tables_dir))
+    return topic.decode_messages(load_messages(spark, tables_dir)).distinct()
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records that decode to no event time, with the raw value and the reason."""
-    _, quarantined = topic.split_decoded(load_records(spark, tables_dir))
-    return quarantined
+    _, quarantined = topic.split_decoded(load_messages(spark, tables_dir))
+    return quarantined.distinct()
 
 
 def classify_payload_dialects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records counted by payload dialect."""
-    records = load_records(spark, tables_dir)
-    return topic.with_payload_dialect(records.select("value")).groupBy("dialect").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    tagged = topic.with_payload_dialect(load_messages(spark, tables_dir)).select(*topic.RECORD_KEY, "dialect")
+    return tagged.distinct().groupBy("dialect").agg(F.count(F.lit(1)).alias("records"))
 
 
 def detect_bots_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship detection over a whole topic dump, decoded in the consumer dialect."""
-    landed, _ = topic.split_decoded(load_records(spark, tables_dir))
-    return detection.detect_bots(landed)
+    landed, _ = topic.split_decoded(load_messages(spark, tables_dir))
+    return detection.detect_bots(landed.distinct())
 
 
 # SQL statement of decoding, shared by the oracles below. DuckDB's json_valid
