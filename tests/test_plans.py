@@ -34,5 +34,6 @@ def test_topic_decoding_reads_only_needed_columns(spark, data_root):
 def test_log_parsing_has_no_python(spark, data_root):
     text = formatted(log_jobs.detect_bots_from_log_lines(spark, os.path.join(data_root, "sf0.001")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    # Detection needs neither file nor line number, so only the text is read.
-    assert "ReadSchema: struct<line:string>" in text
+    # Detection needs only the text; file and line number are read only to
+    # spread a small, unsplit input over the cores.
+    assert "ReadSchema: struct<line:string>" in text or "ReadSchema: struct<file:string,line_no:bigint,line:string>" in text
