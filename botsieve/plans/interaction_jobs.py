@@ -177,3 +177,23 @@ SELECT event_time, strftime(event_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')
        date_trunc('second', event_time) AS parsed_time
 FROM interactions WHERE event_time IS NOT NULL
 """
+
+
+def detection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many addresses each combination of rules flags, for tuning thresholds.
+
+    One row per combination of the three flags that occurs among flagged
+    addresses, with the number of addresses and their requests.
+    """
+    bots = detection.detect_bots(load_interactions(spark, tables_dir))
+    return bots.groupBy("high_click_ratio", "too_many_requests", "too_many_categories").agg(
+        F.count(F.lit(1)).alias("addresses"), F.sum("request_count").alias("requests")
+    )
+
+
+DETECTION_SUMMARY_SQL = f"""
+SELECT high_click_ratio, too_many_requests, too_many_categories, count(*) AS addresses,
+       sum(request_count)::BIGINT AS requests
+FROM ({DETECT_BOTS_SQL}) b
+GROUP BY ALL
+"""

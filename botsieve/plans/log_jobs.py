@@ -122,3 +122,12 @@ FROM interactions
 REPLAY_LOG_TO_TOPIC_SQL = """
 SELECT file, line_no, CAST(NULL AS BLOB) AS key, encode(line) AS value FROM log_lines
 """
+
+SKIPPED_LOG_LINES_SQL = r"""
+WITH txt AS (
+  SELECT file, line_no, line, trim(regexp_replace(trim(line, e' \t\n\r'), ',$', ''), e' \t\n\r') AS t FROM log_lines
+)
+SELECT file, line_no, line,
+       CASE WHEN t = '' THEN 'blank' WHEN t IN ('[', ']') THEN 'framing' ELSE 'damaged' END AS reason
+FROM txt WHERE NOT coalesce(CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' END, false)
+"""

@@ -103,3 +103,37 @@ FROM dec GROUP BY 1
 """
 
 DETECT_BOTS_FROM_MESSAGES_SQL = DECODED_RECORDS_SQL + verdict_sql("dec")
+
+
+def event_lateness(spark: SparkSession, tables_dir: str, delay_minutes: int = 10) -> DataFrame:
+    """How late events reach each topic partition, to choose the watermark delay.
+
+    Per topic partition, over distinct records with an event time: records,
+    late_records (appended to the topic more than ``delay_minutes`` after the
+    event happened, so a watermark of that delay may drop them) and the
+    largest lag in whole seconds.
+    """
+    use_utc(spark)
+    messages = spread_for_cpu(
+        read_table(spark, tables_dir, "wire_messages").select(*topic.RECORD_KEY, "timestamp", "value"),
+        topic.RECORD_KEY,
+    )
+    decoded = topic.decode_messages(messages, keep=[*topic.RECORD_KEY, "timestamp"])
+    timed = decoded.where(F.col("event_time").isNotNull()).select(*topic.RECORD_KEY, "timestamp", "event_time")
+    lag_ms = F.unix_millis("timestamp") - F.unix_millis("event_time")
+    return timed.distinct().groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(lag_ms > F.lit(delay_minutes * 60 * 1000)).alias("late_records"),
+        F.max(F.floor(lag_ms / 1000)).cast("long").alias("max_lag_seconds"),
+    )
+
+
+EVENT_LATENESS_SQL = DECODED_RECORDS_SQL.replace(
+    'SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", value FROM wire_messages',
+    'SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", "timestamp", value FROM wire_messages',
+) + """
+SELECT topic, partition, count(*) AS records,
+       count(*) FILTER (WHERE epoch_ms("timestamp") - epoch_ms(event_time) > 600000) AS late_records,
+       max(floor((epoch_ms("timestamp") - epoch_ms(event_time)) / 1000))::BIGINT AS max_lag_seconds
+FROM dec WHERE event_time IS NOT NULL GROUP BY topic, partition
+"""

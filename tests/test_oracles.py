@@ -30,6 +30,9 @@ JOBS = [
     (events_jobs, "windowed_bots_shared_events"),
     (events_jobs, "batch_bots_shared_events"),
     (registry_jobs, "latest_bot_verdicts"),
+    (log_jobs, "skipped_log_lines"),
+    (interaction_jobs, "detection_summary"),
+    (wire_jobs, "event_lateness"),
 ]
 
 
