@@ -61,7 +61,7 @@ def write_json_lines(interactions: DataFrame, path: str) -> None:
             "value"
         )
     )
-    lines.write.mode("overwrite").option("compression", "gzip").text(path)
+    lines.write.option("compression", "gzip").text(path)
 
 
 def replay_log_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def write_messages(messages: DataFrame, path: str, fmt: str = "parquet", options
     if fmt == "kafka":
         messages.select("key", "value").write.format("kafka").options(**(options or {})).save()
     else:
-        messages.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
+        messages.write.format(fmt).options(**(options or {})).save(path)
 
 
 # Decoding of log lines in SQL: white space and one trailing comma dropped,

@@ -71,7 +71,7 @@ def upsert_registry(spark: SparkSession, registry: DataFrame, verdicts: DataFram
     """
     stamp = now_millis() if register_date is None else int(register_date)
     merged = merge_registry(registry, verdicts_to_registry(verdicts, F.lit(stamp)))
-    merged.write.mode("overwrite").parquet(out_path)
+    merged.write.parquet(out_path)
     return spark.read.parquet(out_path).select(*REGISTRY_COLUMNS)
 
 

@@ -41,15 +41,20 @@ def windowed_detection(
     return only_bots(verdicts).select(*WINDOWED_VERDICT_COLUMNS)
 
 
+def running_verdicts(interactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Verdict of every address over everything read so far, flagged or not (complete mode)."""
+    timed = with_ip(with_event_time(interactions))
+    profiles = timed.groupBy("ip").agg(*running_profile_aggs())
+    return apply_rules(profiles, thresholds).select(*VERDICT_COLUMNS)
+
+
 def running_detection(interactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Current verdict of every address over everything read so far (complete mode).
+    """Current bots over everything read so far (complete mode).
 
     Verdicts can reverse as views arrive, so the rules are applied to the
     complete result table on each trigger, never to single updates.
     """
-    timed = with_ip(with_event_time(interactions))
-    profiles = timed.groupBy("ip").agg(*running_profile_aggs())
-    return only_bots(apply_rules(profiles, thresholds)).select(*VERDICT_COLUMNS)
+    return only_bots(running_verdicts(interactions, thresholds))
 
 
 def start_windowed_sink(
@@ -68,22 +73,39 @@ def start_windowed_sink(
 
 
 def start_running_sink(
-    detections: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None
+    verdicts: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Rewrite the current bot set to ``path`` after every micro-batch (complete mode).
-
-    Each batch's full result replaces the previous one, so the folder always
-    holds the current set; the state itself is kept in the checkpoint.
+    """Write the complete verdict table after every micro-batch (complete mode).
+
+    ``verdicts`` is :func:`running_verdicts`. Each batch's full result goes to
+    its own ``batch_id=N`` partition (replaced if Spark re-runs the batch), so
+    nothing earlier is deleted and the current bots are the flagged rows of
+    the newest partition (:func:`read_current_bots`); an address that stopped
+    being a bot is still present there, unflagged. The aggregation state
+    itself lives in the checkpoint.
     """
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch_id", F.lit(int(batch_id)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(path)
+        )
 
     writer = (
-        detections.writeStream.outputMode("complete")
-        .foreachBatch(replace)
+        verdicts.writeStream.outputMode("complete")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint_path)
     )
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def read_current_bots(spark, path: str) -> DataFrame:
+    """The bots among the verdicts written by the newest micro-batch of a running detector."""
+    written = spark.read.parquet(path)
+    newest = written.agg(F.max("batch_id").alias("batch_id"))
+    return only_bots(written.join(newest, "batch_id")).select(*VERDICT_COLUMNS)

@@ -43,11 +43,12 @@ def test_windowed_stream_drops_late_rows(spark, scratch):
 
 def test_running_stream_counts_everything(spark, scratch):
     def start(stream):
-        det = stateful.running_detection(stream, NEVER)
+        det = stateful.running_verdicts(stream, NEVER)
         return stateful.start_running_sink(det, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
 
     run_batches(spark, scratch, LATE_BATCHES, INTERACTION_SCHEMA, start)
-    got = sorted((r["ip"], r["request_count"], r["category_count"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    got = sorted((r["ip"], r["request_count"], r["category_count"])
+                 for r in stateful.read_current_bots(spark, f"{scratch}/out").collect())
     assert got == [("a", 4, 4), ("b", 3, 1)]
 
 
@@ -56,13 +57,13 @@ def test_running_stream_verdicts_reverse(spark, scratch):
     batches = [[(at(12, 0), 1, "a", "click")] * 3 + [(at(12, 0), 1, "a", "view")], [(at(12, 1), 1, "a", "view")] * 5]
 
     def start(stream):
-        det = stateful.running_detection(stream, ratio_only)
+        det = stateful.running_verdicts(stream, ratio_only)
         return stateful.start_running_sink(det, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
 
     run_batches(spark, scratch, batches[:1], INTERACTION_SCHEMA, start)
-    assert spark.read.parquet(f"{scratch}/out").count() == 1
+    assert stateful.read_current_bots(spark, f"{scratch}/out").count() == 1
     run_batches(spark, scratch, batches[1:], INTERACTION_SCHEMA, start, first=1)
-    assert spark.read.parquet(f"{scratch}/out").count() == 0
+    assert stateful.read_current_bots(spark, f"{scratch}/out").count() == 0
 
 
 def message(offset, millis, ip, kind="view", category=1):
