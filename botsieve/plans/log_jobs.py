@@ -24,8 +24,14 @@ def load_lines_for_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line holding one JSON object, decoded in the logger's dialect."""
-    return logs.parse_log_lines(load_lines_for_parsing(spark, tables_dir))
+    """Every line holding one JSON object, decoded in the logger's dialect.
+
+    All lines are decoded once into a table partitioned by status: the parsed
+    lines, and the skipped ones with file, line number, text and reason.
+    """
+    path = run_dir(spark, "parsed_log_lines")
+    logs.lines_with_status(load_lines_for_parsing(spark, tables_dir)).write.partitionBy("status").parquet(path)
+    return logs.parsed_part(spark.read.parquet(path))
 
 
 def skipped_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

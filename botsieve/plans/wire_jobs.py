@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.config import use_utc
+from botsieve.config import run_dir, use_utc
 from botsieve.plans import detection
 from botsieve.plans.interaction_jobs import verdict_sql
 from botsieve.sources import topic
@@ -46,10 +46,27 @@ def classify_payload_dialects(spark: SparkSession, tables_dir: str) -> DataFrame
     return tagged.distinct().groupBy("dialect").agg(F.count(F.lit(1)).alias("records"))
 
 
+def land_dump(spark: SparkSession, tables_dir: str) -> str:
+    """Decode the dump once into a table partitioned by status; return its path.
+
+    The ``status=landed`` partition holds the typed interactions, the others
+    the quarantine (raw value and reason), so undecodable records are set aside
+    in the same pass that decodes the rest.
+    """
+    path = run_dir(spark, "landed_dump")
+    decoded = topic.decoded_with_status(load_messages(spark, tables_dir)).distinct()
+    decoded.write.partitionBy("status").parquet(path)
+    return path
+
+
 def detect_bots_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship detection over a whole topic dump, decoded in the consumer dialect."""
-    landed, _ = topic.split_decoded(load_messages(spark, tables_dir))
-    return detection.detect_bots(landed.distinct())
+    """Flagship detection over a whole topic dump, decoded in the consumer dialect.
+
+    The dump is landed first (interactions plus quarantine, one decoding pass);
+    detection then reads only the landed partition.
+    """
+    landed = topic.landed_part(spark.read.parquet(land_dump(spark, tables_dir)))
+    return detection.detect_bots(landed)
 
 
 # SQL statement of decoding, shared by the oracles below. DuckDB's json_valid

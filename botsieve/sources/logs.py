@@ -58,36 +58,51 @@ def _line_object(df: DataFrame) -> DataFrame:
     return with_json_object(df, F.col("line"), "_obj")
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Decoded lines: file, line_no and the four interaction columns.
+PARSED = "parsed"
+
+
+def lines_with_status(lines: DataFrame) -> DataFrame:
+    """Every line decoded once, with a status: ``parsed``, or why it was skipped
+    (blank, framing for ``[``/``]`` lines, damaged).
 
     A line is first stripped of surrounding white space and one trailing
-    comma; it is kept only if it is then exactly one JSON object. A repeated
-    line is a second event and gets its own row. The fields come out of a
-    one-row generator so the "is an object" filter is evaluated on the parsed
-    result instead of being pushed into (and repeating) the parse.
+    comma; it is parsed only if it is then exactly one JSON object. The raw
+    text is kept only for skipped lines. The fields come out of a one-row
+    generator so filters on the status are evaluated on the parsed result
+    instead of being pushed into (and repeating) the parse.
     """
     objects = decode_logger_lines(_line_object(lines.select(*LINE_KEY, "line")), "_obj")
-    row = F.struct(F.col("_obj").isNotNull().alias("_is_object"), *[F.col(c) for c in INTERACTION_FIELDS])
-    parsed = objects.select(*LINE_KEY, F.inline(F.array(row)))
-    return parsed.where(F.col("_is_object")).select(*LINE_KEY, *INTERACTION_FIELDS)
+    text = F.col("_obj_text")
+    status = (
+        F.when(F.col("_obj").isNotNull(), F.lit(PARSED))
+        .when(F.coalesce(text, F.lit("")) == "", F.lit("blank"))
+        .when(text.isin("[", "]"), F.lit("framing"))
+        .otherwise(F.lit("damaged"))
+    )
+    row = F.struct(status.alias("status"), *[F.col(c) for c in INTERACTION_FIELDS])
+    parsed = objects.select(*LINE_KEY, "line", F.inline(F.array(row)))
+    return parsed.withColumn("line", F.when(F.col("status") != PARSED, F.col("line")))
+
+
+def parsed_part(lines_status: DataFrame) -> DataFrame:
+    return lines_status.where(F.col("status") == PARSED).select(*LINE_KEY, *INTERACTION_FIELDS)
+
+
+def skipped_part(lines_status: DataFrame) -> DataFrame:
+    return lines_status.where(F.col("status") != PARSED).select(*LINE_KEY, "line", F.col("status").alias("reason"))
+
+
+def parse_log_lines(lines: DataFrame) -> DataFrame:
+    """Decoded lines: file, line_no and the four interaction columns.
+
+    A repeated line is a second event and gets its own row.
+    """
+    return parsed_part(lines_with_status(lines))
 
 
 def skipped_log_lines(lines: DataFrame) -> DataFrame:
     """Lines that hold no single JSON object, with the reason: blank, framing or damaged."""
-    text = F.col("_obj_text")
-    return (
-        _line_object(lines.select(*LINE_KEY, "line"))
-        .where(F.col("_obj").isNull())
-        .select(
-            *LINE_KEY,
-            F.col("line"),
-            F.when(F.coalesce(text, F.lit("")) == "", F.lit("blank"))
-            .when(text.isin("[", "]"), F.lit("framing"))
-            .otherwise(F.lit("damaged"))
-            .alias("reason"),
-        )
-    )
+    return skipped_part(lines_with_status(lines))
 
 
 def lines_as_messages(lines: DataFrame) -> DataFrame:

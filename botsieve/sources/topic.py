@@ -102,25 +102,49 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     return decoded(messages, keep).select(*keep, *INTERACTION_FIELDS)
 
 
-def split_decoded(messages: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Decode once and split into (landed, quarantined).
+LANDED = "landed"
 
-    landed: ``keep`` columns and the four fields, for records with an event
-    time. quarantined: ``keep`` columns, the raw value and a reason
-    (null_value, not_object or no_event_time) for the others.
+
+def decoded_with_status(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every record decoded once, with a status: ``landed`` when it has an event time,
+    else the reason it has none (null_value, not_object or no_event_time).
+
+    The raw value is kept only for records that are not landed, so the result
+    can be written as one table partitioned by status: landed interactions and
+    the quarantine side by side, from a single pass over the payloads.
     """
     keep = RECORD_KEY if keep is None else keep
     df = decoded(messages, keep)
-    landed = df.where(F.col("event_time").isNotNull()).select(*keep, *INTERACTION_FIELDS)
-    quarantined = df.where(F.col("event_time").isNull()).select(
-        *keep,
-        "value",
-        F.when(F.col("value").isNull(), F.lit("null_value"))
+    status = (
+        F.when(F.col("event_time").isNotNull(), F.lit(LANDED))
+        .when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col("_no_object"), F.lit("not_object"))
         .otherwise(F.lit("no_event_time"))
-        .alias("reason"),
     )
-    return landed, quarantined
+    return df.select(*keep, "value", *INTERACTION_FIELDS, status.alias("status")).withColumn(
+        "value", F.when(F.col("status") != LANDED, F.col("value"))
+    )
+
+
+def landed_part(decoded_records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    keep = RECORD_KEY if keep is None else keep
+    return decoded_records.where(F.col("status") == LANDED).select(*keep, *INTERACTION_FIELDS)
+
+
+def quarantine_part(decoded_records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    keep = RECORD_KEY if keep is None else keep
+    return decoded_records.where(F.col("status") != LANDED).select(*keep, "value", F.col("status").alias("reason"))
+
+
+def split_decoded(messages: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decode once and split into (landed, quarantined).
+
+    landed: ``keep`` columns and the four fields, for records with an event
+    time. quarantined: ``keep`` columns, the raw value and a reason
+    (null_value, not_object or no_event_time) for the others.
+    """
+    df = decoded_with_status(messages, keep)
+    return landed_part(df, keep), quarantine_part(df, keep)
 
 
 def with_payload_dialect(messages: DataFrame, out: str = "dialect") -> DataFrame:
