@@ -25,12 +25,19 @@ def test_detection_plan_is_jvm_only_and_partitioned(spark, data_root):
 
 
 def test_topic_decoding_reads_only_needed_columns(spark, data_root):
-    df = wire_jobs.detect_bots_from_messages(spark, os.path.join(data_root, "sf0.001"))
+    df = wire_jobs.decode_messages(spark, os.path.join(data_root, "sf0.001"))
     text = formatted(df)
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,value:binary>" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_detection_over_a_dump_reads_only_the_landed_partition(spark, data_root):
+    df = wire_jobs.detect_bots_from_messages(spark, os.path.join(data_root, "sf0.001"))
+    text = formatted(df)
+    assert "PartitionFilters: [isnotnull(status" in text and "(status" in text and "= landed)" in text
+    assert "ReadSchema: struct<event_time:timestamp,category_id:bigint,ip:string,interaction_type:string>" in text
+
+
 def test_log_parsing_has_no_python(spark, data_root):
     text = formatted(log_jobs.detect_bots_from_log_lines(spark, os.path.join(data_root, "sf0.001")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
