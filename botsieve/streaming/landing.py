@@ -36,10 +36,14 @@ def landing_batch_writer(landed_path: str, quarantine_path: str) -> Callable[[Da
     """``foreachBatch`` function landing one micro-batch of topic records."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = topic.distinct_records(batch.select(*topic.RECORD_KEY, "value"))
-        landed, quarantined = topic.split_decoded(records)
-        _overwrite_batch(landed, batch_id, landed_path)
-        _overwrite_batch(quarantined, batch_id, quarantine_path)
+        # Decode once and keep both outputs of this batch for the two writes;
+        # repeats of a record (replayed exports) collapse on the decoded rows.
+        decoded = topic.decoded_with_status(batch.select(*topic.RECORD_KEY, "value")).distinct().persist()
+        try:
+            _overwrite_batch(topic.landed_part(decoded), batch_id, landed_path)
+            _overwrite_batch(topic.quarantine_part(decoded), batch_id, quarantine_path)
+        finally:
+            decoded.unpersist()
 
     return write
 

@@ -26,16 +26,26 @@ from botsieve.sources import topic
 REGISTRY_STREAM_COLUMNS = ["batch_id", *REGISTRY_COLUMNS]
 
 
-def score_messages(messages: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Bots among a bounded set of topic records (one micro-batch, or a whole dump)."""
-    landed, _ = topic.split_decoded(topic.distinct_records(messages))
-    return detection.detect_bots(landed, thresholds)
+def score_messages(
+    messages: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, deduplicate: bool = True
+) -> DataFrame:
+    """Bots among a bounded set of topic records (one micro-batch, or a whole dump).
+
+    With ``deduplicate``, a record delivered twice (same topic, partition and
+    offset, as in replays of overlapping exports) counts once. Records are
+    decoded first and the small decoded rows de-duplicated, so raw payloads are
+    never hashed or shuffled. A Kafka subscription never delivers an offset
+    twice within a query, so a live stream may turn it off and save a shuffle.
+    """
+    landed, _ = topic.split_decoded(messages)
+    return detection.detect_bots(landed.distinct() if deduplicate else landed, thresholds)
 
 
 def registry_batch_writer(
     registry_path: str,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     clock: Callable[[], int] | None = None,
+    deduplicate: bool = True,
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing one micro-batch's registry rows.
 
@@ -45,7 +55,7 @@ def registry_batch_writer(
     clock = clock or (lambda: int(time.time() * 1000))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        bots = score_messages(batch, thresholds)
+        bots = score_messages(batch, thresholds, deduplicate)
         rows = verdicts_to_registry(bots, F.lit(clock())).withColumn("batch_id", F.lit(int(batch_id)))
         (
             rows.write.mode("overwrite")
