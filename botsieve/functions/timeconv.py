@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Spark timestamps cover years 0001 to 9999; epochs outside that range give null
@@ -45,8 +45,19 @@ def utc_from_wall_clock(ntz: Column) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ntz))
 
 
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Z", "+00:00", "Etc/GMT"}
+
+
 def utc_text(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text of an instant in UTC, built from UTC fields."""
+    """``yyyy-MM-dd HH:mm:ss`` text of an instant in UTC.
+
+    In a UTC session this is plain ``date_format``. Otherwise the text is
+    assembled from the fields of the UTC wall clock, so a session zone with
+    daylight-saving gaps cannot shift it.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None and session.conf.get("spark.sql.session.timeZone", None) in _UTC_NAMES:
+        return F.date_format(ts, TEXT_TIME_FORMAT)
     wall = utc_wall_clock(ts)
     return F.format_string(
         "%04d-%02d-%02d %02d:%02d:%02d",
@@ -60,14 +71,12 @@ def utc_text(ts: Column) -> Column:
 
 
 def parse_utc_text(text: Column, fmt: str = TEXT_TIME_FORMAT) -> Column:
-    """Parse wall-clock text as a UTC instant; text not in the format gives null."""
-    ntz = F.try_to_timestamp(text, F.lit(fmt))
-    # try_to_timestamp reads the wall clock in the session zone; re-read the
-    # same wall clock as UTC so the answer does not depend on the session.
-    return F.when(
-        ntz.isNotNull(),
-        F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z")),
-    )
+    """Parse wall-clock text as a UTC instant; text not in the format gives null.
+
+    An explicit ``+0000`` offset is appended and parsed, so the session zone
+    plays no part; text that already carries an offset does not match.
+    """
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z"))
 
 
 def registration_millis(clock: Column | None = None) -> Column:

@@ -44,3 +44,23 @@ def test_log_parsing_has_no_python(spark, data_root):
     # Detection needs only the text; file and line number are read only to
     # spread a small, unsplit input over the cores.
     assert "ReadSchema: struct<line:string>" in text or "ReadSchema: struct<file:string,line_no:bigint,line:string>" in text
+
+
+def test_profiles_combine_before_every_shuffle(spark, data_root):
+    """A hot address is reduced map-side: each exchange is fed by a partial aggregate."""
+    df = interaction_jobs.profile_ips(spark, os.path.join(data_root, "sf0.001"))
+    lines = [line.strip() for line in formatted(df).split("\n\n")[0].splitlines()]
+    nodes = [line.split("- ")[-1].split(" (")[0] for line in lines if "(" in line]
+    exchanges = [i for i, n in enumerate(nodes) if n.startswith("Exchange")]
+    assert len(exchanges) == 2
+    for i in exchanges:
+        assert nodes[i + 1].startswith("HashAggregate")
+    assert "partial_count" in formatted(df) and "partial_sum" in formatted(df)
+
+
+def test_latest_verdicts_use_one_shuffle(spark, data_root):
+    from botsieve.plans import registry_jobs
+
+    text = formatted(registry_jobs.latest_bot_verdicts(spark, os.path.join(data_root, "sf0.001")))
+    tree = text.split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and "partial_max" in text and "Window" not in tree
