@@ -109,3 +109,48 @@ def read_current_bots(spark, path: str) -> DataFrame:
     written = spark.read.parquet(path)
     newest = written.agg(F.max("batch_id").alias("batch_id"))
     return only_bots(written.join(newest, "batch_id")).select(*VERDICT_COLUMNS)
+
+
+def start_running_updates(
+    verdicts: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append the verdicts that changed in each micro-batch (update mode).
+
+    Complete mode re-emits every address on every trigger; update mode emits
+    only the addresses whose aggregates changed, so each batch writes a
+    volume proportional to its own traffic. Rows go to the batch's
+    ``batch_id=N`` partition (replaced if Spark re-runs the batch). The current
+    verdict of an address is its row from the newest batch that touched it
+    (:func:`read_current_bots_from_updates`); unflagged rows are kept so a
+    reversed verdict overrides an earlier flag.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch_id", F.lit(int(batch_id)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(path)
+        )
+
+    writer = (
+        verdicts.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def read_current_bots_from_updates(spark, path: str) -> DataFrame:
+    """Current bots from an update log: the newest row of each address, if flagged.
+
+    ``max`` over a struct led by the batch id picks each address's newest row
+    in one aggregate that combines map-side.
+    """
+    updates = spark.read.parquet(path)
+    rest = [c for c in VERDICT_COLUMNS if c != "ip"]
+    newest = updates.groupBy("ip").agg(F.max(F.struct("batch_id", *rest)).alias("_v"))
+    return only_bots(newest.select("ip", *[F.col(f"_v.{c}").alias(c) for c in rest])).select(*VERDICT_COLUMNS)

@@ -52,6 +52,34 @@ def test_running_stream_counts_everything(spark, scratch):
     assert got == [("a", 4, 4), ("b", 3, 1)]
 
 
+def test_running_updates_match_complete_mode(spark, scratch):
+    def start(stream):
+        det = stateful.running_verdicts(stream, NEVER)
+        return stateful.start_running_updates(det, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
+
+    run_batches(spark, scratch, LATE_BATCHES, INTERACTION_SCHEMA, start)
+    got = sorted((r["ip"], r["request_count"], r["category_count"])
+                 for r in stateful.read_current_bots_from_updates(spark, f"{scratch}/out").collect())
+    assert got == [("a", 4, 4), ("b", 3, 1)]
+    # Only changed addresses are written: batch 1 touched b alone.
+    assert spark.read.parquet(f"{scratch}/out").where("batch_id = 1").count() == 1
+
+
+def test_running_updates_reverse_verdicts(spark, scratch):
+    ratio_only = Thresholds(max_requests=10**6, max_categories=10**6, max_ratio=1.0)
+    batches = [[(at(12, 0), 1, "a", "click")] * 3 + [(at(12, 0), 1, "a", "view"), (at(12, 0), 1, "c", "click")] * 2,
+               [(at(12, 1), 1, "a", "view")] * 5]
+
+    def start(stream):
+        det = stateful.running_verdicts(stream, ratio_only)
+        return stateful.start_running_updates(det, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
+
+    run_batches(spark, scratch, batches[:1], INTERACTION_SCHEMA, start)
+    assert stateful.read_current_bots_from_updates(spark, f"{scratch}/out").count() == 1
+    run_batches(spark, scratch, batches[1:], INTERACTION_SCHEMA, start, first=1)
+    assert stateful.read_current_bots_from_updates(spark, f"{scratch}/out").count() == 0
+
+
 def test_running_stream_verdicts_reverse(spark, scratch):
     ratio_only = Thresholds(max_requests=10**6, max_categories=10**6, max_ratio=1.0)
     batches = [[(at(12, 0), 1, "a", "click")] * 3 + [(at(12, 0), 1, "a", "view")], [(at(12, 1), 1, "a", "view")] * 5]
