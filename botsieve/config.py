@@ -55,3 +55,31 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared checkpoint folder."""
     return f"{shared_dir(spark)}/botsieve/{name}/{uuid.uuid4().hex}"
+
+
+def cluster_settings(
+    input_bytes: int,
+    partition_bytes: int = 128 * 1024 * 1024,
+    shuffle_fraction: float = 0.3,
+    max_shuffle_partitions: int = 100_000,
+) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    Scan splits are ``partition_bytes``. Shuffles in these jobs carry combined
+    or decoded rows, a fraction (``shuffle_fraction``) of the input, so the
+    initial shuffle partition count aims at ``partition_bytes`` per partition
+    of that volume; adaptive execution then coalesces small partitions and
+    splits skewed ones at run time. Apply the result with
+    ``SparkSession.builder.config(map=...)``.
+    """
+    wanted = int(input_bytes * shuffle_fraction) // max(partition_bytes, 1)
+    partitions = max(200, min(max_shuffle_partitions, wanted))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }

@@ -59,3 +59,11 @@ def test_encode_logger_line_keeps_nulls(spark):
                                "t timestamp, c long, ip string, ty string")
     line = df.select(encode_logger_line(*[F.col(c) for c in ["t", "c", "ip", "ty"]])).collect()[0][0]
     assert line == '{"unix_time":1515759000,"category_id":null,"ip":"a\\"b","type":null}'
+
+
+def test_cluster_settings_scale_with_input():
+    from botsieve.config import cluster_settings
+
+    small, large = cluster_settings(10 * 1024**3), cluster_settings(100 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) > 200 and large["spark.sql.adaptive.enabled"] == "true"
