@@ -155,3 +155,35 @@ def test_landing_splits_and_lands_once(spark, scratch):
     landed = sorted(r["offset"] for r in landing.read_landed(spark, f"{scratch}/land").collect())
     quarantined = sorted((r["offset"], r["reason"]) for r in landing.read_quarantine(spark, f"{scratch}/q").collect())
     assert landed == [0, 3] and quarantined == [(1, "not_object"), (2, "null_value")]
+
+
+def test_log_ingest_publishes_each_line_once_across_restarts(spark, scratch):
+    import os
+
+    from botsieve.streaming import log_ingest
+
+    logs_dir = os.path.join(scratch, "logs")
+    os.makedirs(logs_dir)
+
+    def add(name, body):
+        with open(os.path.join(logs_dir, name), "w") as fh:
+            fh.write(body)
+
+    def run():
+        lines = log_ingest.read_log_stream(spark, logs_dir, max_files_per_trigger=1)
+        q = log_ingest.start_log_ingest(lines, f"{scratch}/out", f"{scratch}/ck", trigger={"availableNow": True})
+        q.awaitTermination()
+
+    add("a.json", '[\n{"unix_time": 1, "ip": "x"},\n\n{"unix_time": 2\n')
+    add("b.json", ' {"ip": "y"} , \n')
+    run()
+    add("c.json", "only line")
+    run()
+    run()
+    got = sorted((r["file"], r["line_no"], r["key"], bytes(r["value"]))
+                 for r in log_ingest.read_published(spark, f"{scratch}/out").collect())
+    assert got == [
+        ("a.json", 1, None, b"["), ("a.json", 2, None, b'{"unix_time": 1, "ip": "x"},'), ("a.json", 3, None, b""),
+        ("a.json", 4, None, b'{"unix_time": 2'), ("b.json", 1, None, b' {"ip": "y"} , '),
+        ("c.json", 1, None, b"only line"),
+    ]
