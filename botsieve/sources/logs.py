@@ -29,11 +29,19 @@ def read_log_files(spark: SparkSession, path: str, name_pattern: str = r"([^/]+)
     return number_lines(spark.read.option("lineSep", "\n").text(path), name_pattern)
 
 
+# Above this many (file, split) pairs the per-split counts are joined back by
+# shuffle instead of broadcast (about 100 bytes per pair).
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
 def number_lines(text: DataFrame, name_pattern: str = r"([^/]+)$") -> DataFrame:
     """Number the rows of a text-source DataFrame per file, from 1, in file order.
 
     ``name_pattern`` extracts the file name (group 1) from the file's path.
-    Lines are kept byte for byte; only the line feed ends a line.
+    Lines are kept byte for byte; only the line feed ends a line. The table of
+    per-split counts has at most one row per (file, split) pair, bounded by
+    the files plus the input partitions, both known before the job runs; it is
+    broadcast when that bound is under ``MAX_BROADCAST_SPLITS``.
     """
     raw = text.select(
         F.col("value").alias("line"),
@@ -46,7 +54,9 @@ def number_lines(text: DataFrame, name_pattern: str = r"([^/]+)$") -> DataFrame:
     )
     earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = raw.join(F.broadcast(splits), ["_path", "_split"])
+    bound = _split_pairs_bound(text)
+    counts = F.broadcast(splits) if bound is not None and bound <= MAX_BROADCAST_SPLITS else splits
+    numbered = raw.join(counts, ["_path", "_split"])
     return numbered.select(
         F.regexp_extract("_path", name_pattern, 1).alias("file"),
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"),
@@ -54,6 +64,15 @@ def number_lines(text: DataFrame, name_pattern: str = r"([^/]+)$") -> DataFrame:
     )
 
 
+def _split_pairs_bound(text: DataFrame) -> int | None:
+    # Each input partition reads whole files or pieces of one file, so the
+    # (file, split) pairs number at most files + partitions.
+    try:
+        return len(text.inputFiles()) + text.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
 def _line_object(df: DataFrame) -> DataFrame:
     return with_json_object(df, F.col("line"), "_obj")
 
