@@ -46,17 +46,26 @@ def registry_batch_writer(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     clock: Callable[[], int] | None = None,
     deduplicate: bool = True,
+    fmt: str = "parquet",
+    options: dict | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing one micro-batch's registry rows.
 
     ``clock`` returns the epoch milliseconds stamped on the batch's rows (the
-    wall clock by default); it is read once per batch on the driver.
+    wall clock by default); it is read once per batch on the driver. With a
+    format other than Parquet (``org.apache.spark.sql.cassandra`` with keyspace
+    and table options, for instance) the rows are appended through that data
+    source, with the batch id as a column; a re-run batch then relies on the
+    store's keys to replace its rows.
     """
     clock = clock or (lambda: int(time.time() * 1000))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         bots = score_messages(batch, thresholds, deduplicate)
         rows = verdicts_to_registry(bots, F.lit(clock())).withColumn("batch_id", F.lit(int(batch_id)))
+        if fmt != "parquet":
+            rows.write.mode("append").format(fmt).options(**(options or {})).save()
+            return
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
