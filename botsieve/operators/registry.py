@@ -62,3 +62,38 @@ def merge_registry(registry: DataFrame, new_rows: DataFrame) -> DataFrame:
         new_rows.select(*REGISTRY_COLUMNS).withColumn("_new", F.lit(1))
     )
     return _latest_of(tagged, ["_new", *LATEST_ORDER]).select(*REGISTRY_COLUMNS)
+
+
+def verdict_changes(registry: DataFrame) -> DataFrame:
+    """Each address's latest registry row next to its previous one, and what changed.
+
+    change is ``first`` when the address has a single distinct row,
+    ``rules_changed`` when the three flags of the latest row differ from the
+    previous row's, else ``same_rules``. Rows are ordered as in
+    :data:`LATEST_ORDER`; exact repeats count once. The previous row is the
+    greatest row below the latest, found with a second combining aggregate
+    after joining each row to its address's latest (one row per address), so
+    no address's rows are ever sorted or collected in one task.
+    """
+    order = LATEST_ORDER
+    rows = registry.select(*REGISTRY_COLUMNS).withColumn("_row", F.struct(*order))
+    latest = rows.groupBy("ip").agg(F.max("_row").alias("_top"))
+    below = rows.join(latest, "ip").where(F.col("_row") < F.col("_top"))
+    previous = below.groupBy("ip").agg(F.max("_row").alias("_prev"))
+    both = latest.join(previous, "ip", "left")
+    flags = ["ratio", "tot_requests", "tot_categories"]
+    same = None
+    for f in flags:
+        term = F.col(f"_top.{f}") == F.col(f"_prev.{f}")
+        same = term if same is None else same & term
+    change = F.when(F.col("_prev").isNull(), F.lit("first")).when(same, F.lit("same_rules")).otherwise(
+        F.lit("rules_changed")
+    )
+    return both.select(
+        "ip",
+        change.alias("change"),
+        F.col("_top.register_date").alias("register_date"),
+        *[F.col(f"_top.{f}").alias(f) for f in flags],
+        F.col("_prev.register_date").alias("prev_register_date"),
+        *[F.col(f"_prev.{f}").alias(f"prev_{f}") for f in flags],
+    )

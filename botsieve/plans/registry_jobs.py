@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULT_THRESHOLDS, Thresholds, run_dir, use_utc
-from botsieve.operators.registry import latest_verdicts, merge_registry, verdicts_to_registry
+from botsieve.operators.registry import latest_verdicts, merge_registry, verdict_changes, verdicts_to_registry
 from botsieve.plans import detection
 from botsieve.plans.interaction_jobs import load_interactions
 from botsieve.schemas import REGISTRY_COLUMNS
@@ -89,3 +89,28 @@ FROM bot_registry
 ORDER BY ip, register_date DESC, tot_requests_amount DESC, tot_categories_amount DESC, ratio_amount DESC,
          ratio DESC, tot_requests DESC, tot_categories DESC
 """
+
+
+def registry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per address, how its latest verdict differs from the previous one (first, same or changed rules)."""
+    use_utc(spark)
+    return verdict_changes(read_table(spark, tables_dir, "bot_registry"))
+
+
+REGISTRY_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM bot_registry),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY ip ORDER BY register_date DESC, tot_requests_amount DESC,
+         tot_categories_amount DESC, ratio_amount DESC, ratio DESC, tot_requests DESC, tot_categories DESC) AS rn
+  FROM d
+)
+SELECT a.ip,
+       CASE WHEN b.ip IS NULL THEN 'first'
+            WHEN a.ratio = b.ratio AND a.tot_requests = b.tot_requests AND a.tot_categories = b.tot_categories
+            THEN 'same_rules' ELSE 'rules_changed' END AS change,
+       a.register_date, a.ratio, a.tot_requests, a.tot_categories,
+       b.register_date AS prev_register_date, b.ratio AS prev_ratio, b.tot_requests AS prev_tot_requests,
+       b.tot_categories AS prev_tot_categories
+FROM r a LEFT JOIN r b ON a.ip = b.ip AND b.rn = 2
+WHERE a.rn = 1
+"""

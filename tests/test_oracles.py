@@ -33,6 +33,8 @@ JOBS = [
     (log_jobs, "skipped_log_lines"),
     (interaction_jobs, "detection_summary"),
     (wire_jobs, "event_lateness"),
+    (wire_jobs, "late_rows_by_batch"),
+    (registry_jobs, "registry_changes"),
 ]
 
 
