@@ -23,6 +23,7 @@ from botsieve.functions.payloads import (
     has_key,
     strip_trailing_comma,
     encode_logger_line,
+    encode_consumer_payload,
 )
 
 __all__ = [
@@ -46,4 +47,5 @@ __all__ = [
     "has_key",
     "strip_trailing_comma",
     "encode_logger_line",
+    "encode_consumer_payload",
 ]

@@ -53,3 +53,22 @@ def test_export_then_parse_round_trips(spark, scratch):
     back = logs.parse_log_lines(lines).drop("file", "line_no")
     expected = df.withColumn("event_time", F.date_trunc("second", "event_time"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+@SETTINGS
+@given(st.lists(row, min_size=1, max_size=30))
+def test_consumer_payload_round_trips(spark, rows):
+    from botsieve.functions import encode_consumer_payload
+    from botsieve.sources import topic
+
+    df = interactions(spark, rows).withColumn("event_time", F.date_trunc("millisecond", "event_time"))
+    messages = df.select(
+        F.lit("eventbot").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        encode_consumer_payload(*[F.col(c) for c in ["event_time", "category_id", "ip", "interaction_type"]]).alias(
+            "value"
+        ),
+    )
+    back = topic.decode_messages(messages).drop("topic", "partition", "offset")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
