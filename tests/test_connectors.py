@@ -27,6 +27,7 @@ def test_registry_append_through_another_format(spark, scratch):
 
 
 def test_registry_stream_writer_through_another_format(spark, scratch):
+    # Made-up consumer payloads.
     payloads = [
         f'{{"unix_time":{1515759000000 + i},"category_id":{i},"ip":"x","interactionType":"view"}}'.encode()
         for i in range(6)

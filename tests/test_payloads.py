@@ -7,6 +7,7 @@ import pytest
 from botsieve.schemas import LOG_LINE_SCHEMA, MESSAGE_SCHEMA
 from botsieve.sources import logs, topic
 
+# Payloads and log lines below, damaged ones included, are made up for the tests.
 CONSUMER = '{"unix_time":1515759000123,"category_id":1000,"ip":"172.10.0.1","interactionType":"view"}'
 LOGGER = '{"unix_time":1515759000,"category_id":1000,"ip":"172.10.0.1","type":"click"}'
 

@@ -95,6 +95,7 @@ def test_running_stream_verdicts_reverse(spark, scratch):
 
 
 def message(offset, millis, ip, kind="view", category=1):
+    """A made-up topic record in the consumer dialect."""
     payload = f'{{"unix_time":{millis},"category_id":{category},"ip":"{ip}","interactionType":"{kind}"}}'
     return ("eventbot", 0, offset, dt.datetime(2018, 1, 12), 1, None, payload.encode())
 
@@ -144,6 +145,7 @@ def test_registry_stream_restart_replaces_partial_output(spark, scratch):
 
 
 def test_landing_splits_and_lands_once(spark, scratch):
+    # Made-up records: one good payload, one that is not JSON, one null value.
     rows = [message(0, 1515759000000, "x"), ("eventbot", 0, 1, dt.datetime(2018, 1, 12), 1, None, b"not json"),
             ("eventbot", 0, 2, dt.datetime(2018, 1, 12), 1, None, None)]
 
