@@ -20,7 +20,7 @@ def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_lines_for_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_for_cpu(load_lines(spark, tables_dir), logs.LINE_KEY)
+    return spread_for_cpu(load_lines(spark, tables_dir))
 
 
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     messages = read_table(spark, tables_dir, "wire_messages").select(*topic.RECORD_KEY, "value")
-    return spread_for_cpu(messages, topic.RECORD_KEY)
+    return spread_for_cpu(messages)
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,8 +132,7 @@ def event_lateness(spark: SparkSession, tables_dir: str, delay_minutes: int = 10
     """
     use_utc(spark)
     messages = spread_for_cpu(
-        read_table(spark, tables_dir, "wire_messages").select(*topic.RECORD_KEY, "timestamp", "value"),
-        topic.RECORD_KEY,
+        read_table(spark, tables_dir, "wire_messages").select(*topic.RECORD_KEY, "timestamp", "value")
     )
     decoded = topic.decode_messages(messages, keep=[*topic.RECORD_KEY, "timestamp"])
     timed = decoded.where(F.col("event_time").isNotNull()).select(*topic.RECORD_KEY, "timestamp", "event_time")

@@ -14,24 +14,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_for_cpu(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread the rows over the cluster's cores when the scan yields fewer tasks.
 
     Decoding JSON is CPU bound. A few large, unsplittable inputs (one Parquet
     row group, one gzip file) would otherwise decode in a handful of tasks.
     On a cluster reading many files the scan already has more tasks than
-    cores, and nothing is added.
-
-    ``keys`` should identify a row (a record's topic, partition and offset):
-    hashing on them needs no sort for retry-safe placement, and a later
-    de-duplication on a superset of the keys reuses the partitioning instead
-    of shuffling again. Without keys the rows are dealt round robin.
+    cores, and nothing is added. Rows are dealt round robin, which Spark makes
+    retry-safe; hashing on a record key instead would send every copy of a
+    much-repeated record to the same task.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         tasks = df.rdd.getNumPartitions()
     except Exception:
         return df
-    if tasks >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    return df.repartition(cores) if tasks < cores else df

@@ -49,14 +49,14 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
     An overlapping export repeats records whole, and a record's value is fixed
     by its offset, so dropping exact repeats of (key, value) leaves one row per
-    record. Rows are placed by the key alone, so payload bytes are never
-    hashed, and the de-duplication then runs within each partition as a hash
-    aggregate (``dropDuplicates`` on the key would sort to take the first
-    binary value). A producer retry re-sends a payload at a new offset; that
-    is a second record and is kept. Jobs that decode should rather decode
-    first and de-duplicate the smaller decoded rows.
+    record. This is a hash aggregate with no buffer that combines map-side, so
+    even a record copied a million times reaches the shuffle once per task
+    (``dropDuplicates`` on the key would sort to take the first binary value).
+    A producer retry re-sends a payload at a new offset; that is a second
+    record and is kept. Jobs that decode should rather decode first and
+    de-duplicate the smaller decoded rows.
     """
-    return messages.select(*RECORD_KEY, "value").repartition(*RECORD_KEY).distinct()
+    return messages.select(*RECORD_KEY, "value").distinct()
 
 
 def with_interaction_fields(df: DataFrame, obj: str, keys: dict, time_unit: str) -> DataFrame:
