@@ -37,25 +37,36 @@ def _keys(keys: Sequence[str | Column]) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
 
 
-def profile_addresses(interactions: DataFrame, keys: Sequence[str | Column] = ("ip",)) -> DataFrame:
+def profile_addresses(
+    interactions: DataFrame, keys: Sequence[str | Column] = ("ip",), time_bounds: bool = False
+) -> DataFrame:
     """Profile every group of ``keys``; input rows need category_id and interaction_type.
 
     Rows are counted as they come: repeats count, and no time filter is applied
-    here (see :func:`botsieve.sources.interactions.with_event_time`).
+    here (see :func:`botsieve.sources.interactions.with_event_time`). With
+    ``time_bounds`` the first and last event times are added as
+    ``first_event`` and ``last_event``.
     """
     key_cols = _keys(keys)
     key_names = [interactions.select(k).columns[0] for k in key_cols]
-    per_category = interactions.groupBy(*key_cols, F.col("category_id")).agg(
+    first_level = [
         F.count(F.lit(1)).alias("_requests"),
         F.count_if(F.col("interaction_type") == "click").alias("_clicks"),
         F.count_if(F.col("interaction_type") == "view").alias("_views"),
-    )
-    return per_category.groupBy(*key_names).agg(
+    ]
+    second_level = [
         F.sum("_requests").alias("request_count"),
         F.count(F.lit(1)).alias("category_count"),
         F.sum("_clicks").alias("clicks"),
         F.sum("_views").alias("views"),
-    ).withColumn("click_view_ratio", floored_ratio(F.col("clicks"), F.col("views")))
+    ]
+    if time_bounds:
+        first_level += [F.min("event_time").alias("_first"), F.max("event_time").alias("_last")]
+        second_level += [F.min("_first").alias("first_event"), F.max("_last").alias("last_event")]
+    per_category = interactions.groupBy(*key_cols, F.col("category_id")).agg(*first_level)
+    return per_category.groupBy(*key_names).agg(*second_level).withColumn(
+        "click_view_ratio", floored_ratio(F.col("clicks"), F.col("views"))
+    )
 
 
 def running_profile_aggs() -> list[Column]:

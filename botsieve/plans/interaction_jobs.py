@@ -197,3 +197,31 @@ SELECT high_click_ratio, too_many_requests, too_many_categories, count(*) AS add
 FROM ({DETECT_BOTS_SQL}) b
 GROUP BY ALL
 """
+
+
+def bot_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Activity sessions per address (30 minutes of quiet ends a session), with their metrics."""
+    from botsieve.operators.sessions import session_profiles
+
+    return session_profiles(load_interactions(spark, tables_dir), gap_seconds)
+
+
+BOT_SESSIONS_SQL = """
+WITH t AS (SELECT * FROM interactions WHERE event_time IS NOT NULL),
+l AS (SELECT *, lag(event_time) OVER (PARTITION BY ip ORDER BY event_time) AS prev FROM t),
+s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) >= 1800000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY ip ORDER BY event_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM l
+),
+p AS (
+  SELECT ip, sid, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS request_count,
+         count(DISTINCT category_id) + max(CASE WHEN category_id IS NULL THEN 1 ELSE 0 END) AS category_count,
+         count(*) FILTER (WHERE interaction_type = 'click') AS clicks,
+         count(*) FILTER (WHERE interaction_type = 'view') AS views
+  FROM s GROUP BY ip, sid
+)
+SELECT ip, session_start, session_end, request_count, category_count, clicks, views,
+       CASE WHEN views = 0 THEN 0.0 ELSE CAST((clicks * 100) // views AS DOUBLE) / 100 END AS click_view_ratio
+FROM p
+"""

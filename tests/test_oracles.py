@@ -35,6 +35,7 @@ JOBS = [
     (wire_jobs, "event_lateness"),
     (wire_jobs, "late_rows_by_batch"),
     (registry_jobs, "registry_changes"),
+    (interaction_jobs, "bot_sessions"),
 ]
 
 

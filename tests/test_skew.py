@@ -64,3 +64,28 @@ def test_hot_address_latest_row(spark):
         mine = [r for r in rows if r[0] == ip]
         best = max(mine, key=lambda r: (r[4], r[6], r[7], r[5], r[1], r[2], r[3]))
         assert got[ip] == best
+
+
+def test_hot_address_sessions_match_brute_force(spark):
+    from botsieve.operators.sessions import session_profiles
+
+    rows = skewed_rows(3000, seed=11)
+    got = sorted(
+        (r["ip"] or "", r["session_start"], r["session_end"], r["request_count"], r["category_count"])
+        for r in session_profiles(interactions(spark, rows).repartition(4), gap_seconds=4 * 3600).collect()
+    )
+    by_ip = defaultdict(list)
+    for t, cat, ip, _ in rows:
+        if t is not None:
+            by_ip[ip].append((t, cat))
+    expected = []
+    for ip, evs in by_ip.items():
+        evs.sort(key=lambda e: e[0])
+        current = [evs[0]]
+        for prev, ev in zip(evs, evs[1:]):
+            if (ev[0] - prev[0]).total_seconds() >= 4 * 3600:
+                expected.append((ip or "", current[0][0], current[-1][0], len(current), len({c for _, c in current})))
+                current = []
+            current.append(ev)
+        expected.append((ip or "", current[0][0], current[-1][0], len(current), len({c for _, c in current})))
+    assert got == sorted(expected)
