@@ -70,3 +70,29 @@ REGISTRY_COLUMNS = [f.name for f in REGISTRY_SCHEMA.fields]
 CONSUMER_KEYS = {"time": "unix_time", "category": "category_id", "ip": "ip", "type": "interactionType"}
 # Traffic-logger payload keys: the type key is spelled differently and times are seconds.
 LOGGER_KEYS = {"time": "unix_time", "category": "category_id", "ip": "ip", "type": "type"}
+
+
+def with_batch_id(schema: T.StructType) -> T.StructType:
+    """The schema of a per-micro-batch table: the rows plus their ``batch_id`` partition."""
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
+
+
+LANDED_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields[:3], *INTERACTION_SCHEMA.fields])
+QUARANTINE_SCHEMA = T.StructType(
+    [*MESSAGE_SCHEMA.fields[:3], T.StructField("value", T.BinaryType(), True), T.StructField("reason", T.StringType(), True)]
+)
+PUBLISHED_MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("file", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("key", T.BinaryType(), True),
+        T.StructField("value", T.BinaryType(), True),
+    ]
+)
+WINDOWED_VERDICT_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType(), True),
+        T.StructField("window_end", T.TimestampType(), True),
+        *VERDICT_SCHEMA.fields,
+    ]
+)

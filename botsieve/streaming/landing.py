@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from botsieve.schemas import LANDED_SCHEMA, QUARANTINE_SCHEMA, with_batch_id
 from botsieve.sources import topic
 
 LANDED_COLUMNS = [*topic.RECORD_KEY, *topic.INTERACTION_FIELDS]
@@ -67,8 +68,8 @@ def start_landing(
 
 
 def read_landed(spark: SparkSession, landed_path: str) -> DataFrame:
-    return spark.read.parquet(landed_path).select(*LANDED_COLUMNS)
+    return spark.read.schema(with_batch_id(LANDED_SCHEMA)).parquet(landed_path).select(*LANDED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(with_batch_id(QUARANTINE_SCHEMA)).parquet(quarantine_path).select(*QUARANTINE_COLUMNS)

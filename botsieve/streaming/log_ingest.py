@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from botsieve.schemas import PUBLISHED_MESSAGE_SCHEMA, with_batch_id
 from botsieve.sources.logs import lines_as_messages, number_lines
 
 MESSAGE_COLUMNS = ["file", "line_no", "key", "value"]
@@ -70,4 +71,4 @@ def start_log_ingest(
 
 
 def read_published(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select(*MESSAGE_COLUMNS)
+    return spark.read.schema(with_batch_id(PUBLISHED_MESSAGE_SCHEMA)).parquet(out_path).select(*MESSAGE_COLUMNS)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from botsieve.config import DEFAULT_THRESHOLDS, Thresholds
 from botsieve.operators.registry import verdicts_to_registry
 from botsieve.plans import detection
-from botsieve.schemas import REGISTRY_COLUMNS
+from botsieve.schemas import REGISTRY_COLUMNS, REGISTRY_SCHEMA, with_batch_id
 from botsieve.sources import topic
 
 REGISTRY_STREAM_COLUMNS = ["batch_id", *REGISTRY_COLUMNS]
@@ -103,7 +103,5 @@ def start_registry_stream(
 
 
 def read_stream_registry(spark: SparkSession, registry_path: str) -> DataFrame:
-    """The registry written by the stream, with its batch ids."""
-    return spark.read.parquet(registry_path).select(
-        F.col("batch_id").cast("long").alias("batch_id"), *REGISTRY_COLUMNS
-    )
+    """The registry written by the stream, with its batch ids (empty before any bot)."""
+    return spark.read.schema(with_batch_id(REGISTRY_SCHEMA)).parquet(registry_path).select(*REGISTRY_STREAM_COLUMNS)

@@ -14,6 +14,7 @@ from botsieve.config import DEFAULT_THRESHOLDS, Thresholds
 from botsieve.operators.profile import VERDICT_COLUMNS, running_profile_aggs
 from botsieve.operators.rules import apply_rules, only_bots
 from botsieve.plans.detection import WINDOWED_VERDICT_COLUMNS
+from botsieve.schemas import VERDICT_SCHEMA, WINDOWED_VERDICT_SCHEMA, with_batch_id
 from botsieve.sources.interactions import with_event_time, with_ip
 
 
@@ -57,6 +58,11 @@ def running_detection(interactions: DataFrame, thresholds: Thresholds = DEFAULT_
     return only_bots(running_verdicts(interactions, thresholds))
 
 
+def read_windowed(spark, path: str) -> DataFrame:
+    """Closed-window detections written by :func:`start_windowed_sink`."""
+    return spark.read.schema(WINDOWED_VERDICT_SCHEMA).parquet(path)
+
+
 def start_windowed_sink(
     detections: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -106,7 +112,7 @@ def start_running_sink(
 
 def read_current_bots(spark, path: str) -> DataFrame:
     """The bots among the verdicts written by the newest micro-batch of a running detector."""
-    written = spark.read.parquet(path)
+    written = spark.read.schema(with_batch_id(VERDICT_SCHEMA)).parquet(path)
     newest = written.agg(F.max("batch_id").alias("batch_id"))
     return only_bots(written.join(newest, "batch_id")).select(*VERDICT_COLUMNS)
 
@@ -150,7 +156,7 @@ def read_current_bots_from_updates(spark, path: str) -> DataFrame:
     ``max`` over a struct led by the batch id picks each address's newest row
     in one aggregate that combines map-side.
     """
-    updates = spark.read.parquet(path)
+    updates = spark.read.schema(with_batch_id(VERDICT_SCHEMA)).parquet(path)
     rest = [c for c in VERDICT_COLUMNS if c != "ip"]
     newest = updates.groupBy("ip").agg(F.max(F.struct("batch_id", *rest)).alias("_v"))
     return only_bots(newest.select("ip", *[F.col(f"_v.{c}").alias(c) for c in rest])).select(*VERDICT_COLUMNS)
