@@ -10,6 +10,7 @@ from botsieve.functions.payloads import encode_logger_line
 from botsieve.operators import categories
 from botsieve.plans import detection
 from botsieve.plans.interaction_jobs import load_interactions, verdict_sql
+from botsieve.schemas import PARSED_LINE_SCHEMA
 from botsieve.sources import logs
 from botsieve.sources.tables import read_table, spread_for_cpu
 
@@ -31,7 +32,7 @@ def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = run_dir(spark, "parsed_log_lines")
     logs.lines_with_status(load_lines_for_parsing(spark, tables_dir)).write.partitionBy("status").parquet(path)
-    return logs.parsed_part(spark.read.parquet(path))
+    return logs.parsed_part(spark.read.schema(PARSED_LINE_SCHEMA).parquet(path))
 
 
 def skipped_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

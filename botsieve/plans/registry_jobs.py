@@ -15,7 +15,7 @@ from botsieve.config import DEFAULT_THRESHOLDS, Thresholds, run_dir, use_utc
 from botsieve.operators.registry import latest_verdicts, merge_registry, verdict_changes, verdicts_to_registry
 from botsieve.plans import detection
 from botsieve.plans.interaction_jobs import load_interactions
-from botsieve.schemas import REGISTRY_COLUMNS
+from botsieve.schemas import REGISTRY_COLUMNS, REGISTRY_SCHEMA
 from botsieve.sources.tables import read_table
 
 
@@ -45,7 +45,7 @@ def append_to_registry(
 
 
 def read_registry(spark: SparkSession, registry_path: str) -> DataFrame:
-    return spark.read.parquet(registry_path).select(*REGISTRY_COLUMNS)
+    return spark.read.schema(REGISTRY_SCHEMA).parquet(registry_path).select(*REGISTRY_COLUMNS)
 
 
 def write_bot_registry(spark: SparkSession, tables_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -72,7 +72,7 @@ def upsert_registry(spark: SparkSession, registry: DataFrame, verdicts: DataFram
     stamp = now_millis() if register_date is None else int(register_date)
     merged = merge_registry(registry, verdicts_to_registry(verdicts, F.lit(stamp)))
     merged.write.parquet(out_path)
-    return spark.read.parquet(out_path).select(*REGISTRY_COLUMNS)
+    return read_registry(spark, out_path)
 
 
 def upsert_bot_registry(spark: SparkSession, tables_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

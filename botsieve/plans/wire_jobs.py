@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from botsieve.config import run_dir, use_utc
 from botsieve.plans import detection
 from botsieve.plans.interaction_jobs import verdict_sql
+from botsieve.schemas import DECODED_RECORD_SCHEMA
 from botsieve.sources import topic
 from botsieve.sources.tables import read_table, spread_for_cpu
 
@@ -65,7 +66,7 @@ def detect_bots_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame
     The dump is landed first (interactions plus quarantine, one decoding pass);
     detection then reads only the landed partition.
     """
-    landed = topic.landed_part(spark.read.parquet(land_dump(spark, tables_dir)))
+    landed = topic.landed_part(spark.read.schema(DECODED_RECORD_SCHEMA).parquet(land_dump(spark, tables_dir)))
     return detection.detect_bots(landed)
 
 

@@ -96,3 +96,11 @@ WINDOWED_VERDICT_SCHEMA = T.StructType(
         *VERDICT_SCHEMA.fields,
     ]
 )
+
+DECODED_RECORD_SCHEMA = T.StructType(
+    [*MESSAGE_SCHEMA.fields[:3], T.StructField("value", T.BinaryType(), True), *INTERACTION_SCHEMA.fields,
+     T.StructField("status", T.StringType(), True)]
+)
+PARSED_LINE_SCHEMA = T.StructType(
+    [*LOG_LINE_SCHEMA.fields, *INTERACTION_SCHEMA.fields, T.StructField("status", T.StringType(), True)]
+)

@@ -55,3 +55,9 @@ def test_upsert_rerun_keeps_fixed_columns(spark, scratch):
     twice = upsert_registry(spark, once, v, scratch + "/m2", register_date=200)
     assert sorted(map(tuple, twice.drop("register_date").collect())) == sorted(map(tuple, once.drop("register_date").collect()))
     assert {r["ip"]: r["register_date"] for r in twice.collect()} == {"a": 200, "b": 10}
+
+
+def test_registry_without_rows_reads_empty(spark, scratch):
+    v = spark.createDataFrame([], VERDICT_SCHEMA)
+    append_to_registry(v, scratch + "/registry", register_date=1)
+    assert read_registry(spark, scratch + "/registry").count() == 0
