@@ -43,7 +43,12 @@ def windowed_detection(
 
 
 def running_verdicts(interactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Verdict of every address over everything read so far, flagged or not (complete mode)."""
+    """Verdict of every address over everything read so far, flagged or not.
+
+    Run it in complete mode (:func:`start_running_sink`) or, at scale, in
+    update mode (:func:`start_running_updates`); the state per address is its
+    counters and its set of categories.
+    """
     timed = with_ip(with_event_time(interactions))
     profiles = timed.groupBy("ip").agg(*running_profile_aggs())
     return apply_rules(profiles, thresholds).select(*VERDICT_COLUMNS)
