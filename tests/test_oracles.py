@@ -65,3 +65,27 @@ def test_registry_jobs_score_like_detect_bots(spark, data_root, folder):
     assert sorted((r["ip"], r["tot_requests_amount"]) for r in written.collect()) == expected
     merged = registry_jobs.upsert_bot_registry(spark, tables)
     assert merged.count() == merged.select("ip").distinct().count()
+
+
+def test_landed_dump_holds_interactions_and_quarantine(spark, data_root):
+    from botsieve.schemas import DECODED_RECORD_SCHEMA
+    from botsieve.sources import topic
+
+    tables = os.path.join(data_root, "odd")
+    decoded = spark.read.schema(DECODED_RECORD_SCHEMA).parquet(wire_jobs.land_dump(spark, tables))
+    assert_same_rows(topic.quarantine_part(decoded), wire_jobs.QUARANTINE_BAD_MESSAGES_SQL, tables)
+    landed = topic.landed_part(decoded)
+    assert_same_rows(landed, wire_jobs.DECODE_MESSAGES_SQL.replace(
+        "FROM dec\n", "FROM dec WHERE event_time IS NOT NULL\n"), tables)
+
+
+def test_parsed_lines_table_lists_skipped_lines(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    parsed = log_jobs.parse_log_lines(spark, tables)
+    location = parsed.inputFiles()[0].rsplit("/status=", 1)[0]
+    skipped = (
+        spark.read.parquet(location)
+        .where("status <> 'parsed'")
+        .selectExpr("file", "line_no", "line", "status AS reason")
+    )
+    assert_same_rows(skipped, log_jobs.SKIPPED_LOG_LINES_SQL, tables)
