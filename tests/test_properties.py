@@ -72,3 +72,47 @@ def test_consumer_payload_round_trips(spark, rows):
     )
     back = topic.decode_messages(messages).drop("topic", "partition", "offset")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+fragment = st.sampled_from(['{', '}', '"', ',', ':', '[', ']', 'null', '1e3', '-7', '"ip"', '"unix_time"',
+                            '"interactionType"', ' ', '\\', 'é', '"x"', '1772409778500', 'true'])
+
+
+@SETTINGS
+@given(st.lists(st.lists(fragment, max_size=14).map("".join), min_size=1, max_size=25))
+def test_any_payload_text_decodes_without_failing(spark, texts):
+    # Made-up payload text: random JSON fragments, mostly damaged.
+    from botsieve.sources import logs, topic
+
+    rows = [("eventbot", 0, i, t.encode()) for i, t in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
+    decoded = topic.decoded_with_status(messages).collect()
+    assert len(decoded) == len(texts)
+    assert {r["status"] for r in decoded} <= {"landed", "not_object", "no_event_time"}
+    dialects = topic.with_payload_dialect(messages).select("dialect").collect()
+    assert {r["dialect"] for r in dialects} <= {"consumer", "log", "quoted", "damaged"}
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file string, line_no bigint, line string")
+    statuses = logs.lines_with_status(lines).collect()
+    assert len(statuses) == len(texts)
+    assert {r["status"] for r in statuses} <= {"parsed", "blank", "framing", "damaged"}
+
+
+@SETTINGS
+@given(st.lists(row, min_size=1, max_size=25))
+def test_decoding_ignores_order_and_repeats(spark, rows):
+    from botsieve.functions import encode_consumer_payload
+    from botsieve.sources import topic
+
+    df = interactions(spark, rows)
+    base = df.select(
+        F.lit("eventbot").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        encode_consumer_payload(*[F.col(c) for c in ["event_time", "category_id", "ip", "interaction_type"]]).alias(
+            "value"
+        ),
+    )
+    fixed = spark.createDataFrame(base.collect(), base.schema)
+    once = topic.decode_messages(fixed).distinct()
+    shuffled = topic.decode_messages(fixed.unionByName(fixed).repartition(3).orderBy(F.desc("offset"))).distinct()
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, shuffled.collect()), key=repr)
