@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.config import DEFAULT_THRESHOLDS, Thresholds
+from botsieve.functions.timeconv import utc_wall_clock
 from botsieve.operators.registry import verdicts_to_registry
 from botsieve.plans import detection
 from botsieve.schemas import REGISTRY_COLUMNS, REGISTRY_SCHEMA, with_batch_id
@@ -105,3 +106,19 @@ def start_registry_stream(
 def read_stream_registry(spark: SparkSession, registry_path: str) -> DataFrame:
     """The registry written by the stream, with its batch ids (empty before any bot)."""
     return spark.read.schema(with_batch_id(REGISTRY_SCHEMA)).parquet(registry_path).select(*REGISTRY_STREAM_COLUMNS)
+
+
+def compact_stream_registry(spark: SparkSession, registry_path: str, out_path: str, tasks: int = 200) -> DataFrame:
+    """Rewrite a stream registry (one partition per micro-batch) into one partition per UTC day.
+
+    A stream triggered every 30 seconds adds thousands of small partitions a
+    day; readers then list and open thousands of files. Run this on the
+    batches of closed days and point readers at ``out_path``. Rows are
+    unchanged, batch id included. Rows are spread over ``tasks`` writers by
+    day and batch, so a busy day is written by many tasks, never one.
+    """
+    rows = read_stream_registry(spark, registry_path).withColumn(
+        "register_day", F.to_date(utc_wall_clock(F.timestamp_millis(F.col("register_date"))))
+    )
+    rows.repartition(tasks, "register_day", "batch_id").write.partitionBy("register_day").parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -189,3 +189,14 @@ def test_log_ingest_publishes_each_line_once_across_restarts(spark, scratch):
         ("a.json", 4, None, b'{"unix_time": 2'), ("b.json", 1, None, b' {"ip": "y"} , '),
         ("c.json", 1, None, b"only line"),
     ]
+
+
+def test_compact_stream_registry_keeps_rows(spark, scratch):
+    limits = Thresholds(max_requests=1000, max_categories=2, max_ratio=3.0)
+    write = registry_stream.registry_batch_writer(f"{scratch}/reg", limits, clock=lambda: 1515759000000)
+    for b in range(3):
+        rows = [message(10 * b + i, 1515759000000 + i, f"ip{b}", category=i) for i in range(4)]
+        write(spark.createDataFrame(rows, MESSAGE_SCHEMA), b)
+    compacted = registry_stream.compact_stream_registry(spark, f"{scratch}/reg", f"{scratch}/by_day", tasks=4)
+    got = sorted((r["batch_id"], r["ip"], str(r["register_day"])) for r in compacted.collect())
+    assert got == [(0, "ip0", "2018-01-12"), (1, "ip1", "2018-01-12"), (2, "ip2", "2018-01-12")]
