@@ -1,16 +1,17 @@
 """Jobs over a stored dump of the event topic (``wire_messages``).
 
 A dump can repeat records whole (same topic, partition and offset), so every
-job first keeps one copy per record; a producer retry at a new offset stays a
-separate event.
+job keeps one copy per record, dropping repeats after decoding; a producer
+retry at a new offset stays a separate event.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsieve.config import run_dir, use_utc
+from botsieve.operators.windows import tumbling_window
 from botsieve.plans import detection
 from botsieve.plans.interaction_jobs import verdict_sql
 from botsieve.schemas import DECODED_RECORD_SCHEMA
@@ -169,10 +170,6 @@ def late_rows_by_batch(spark: SparkSession, tables_dir: str, window: str = "60 s
     in one task and broadcasting it back are bounded by the batch count, not
     by traffic.
     """
-    from pyspark.sql import Window
-
-    from botsieve.operators.windows import tumbling_window
-
     decoded = topic.decode_messages(load_messages(spark, tables_dir))
     timed = decoded.where(F.col("event_time").isNotNull() & F.col("ip").isNotNull()).distinct()
     offsets = read_table(spark, tables_dir, "batch_offsets").dropDuplicates(["batch_id", "topic", "partition"])
