@@ -69,8 +69,10 @@ def cluster_settings(
     or decoded rows, a fraction (``shuffle_fraction``) of the input, so the
     initial shuffle partition count aims at ``partition_bytes`` per partition
     of that volume; adaptive execution then coalesces small partitions and
-    splits skewed ones at run time. Apply the result with
-    ``SparkSession.builder.config(map=...)``.
+    splits skewed ones at run time. Streaming state (per-address counters and
+    category sets, per-window profiles) lives in RocksDB instead of executor
+    heap, with changelog checkpointing so each micro-batch uploads only what
+    changed. Apply the result with ``SparkSession.builder.config(map=...)``.
     """
     wanted = int(input_bytes * shuffle_fraction) // max(partition_bytes, 1)
     partitions = max(200, min(max_shuffle_partitions, wanted))
@@ -82,4 +84,7 @@ def cluster_settings(
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }

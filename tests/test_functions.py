@@ -67,3 +67,4 @@ def test_cluster_settings_scale_with_input():
     small, large = cluster_settings(10 * 1024**3), cluster_settings(100 * 1024**4)
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(large["spark.sql.shuffle.partitions"]) > 200 and large["spark.sql.adaptive.enabled"] == "true"
+    assert large["spark.sql.streaming.stateStore.providerClass"].endswith("RocksDBStateStoreProvider")
