@@ -89,3 +89,14 @@ def test_parsed_lines_table_lists_skipped_lines(spark, data_root):
         .selectExpr("file", "line_no", "line", "status AS reason")
     )
     assert_same_rows(skipped, log_jobs.SKIPPED_LOG_LINES_SQL, tables)
+
+
+def test_estimate_only_matches_estimate_beside_exact(spark, data_root):
+    from botsieve.operators import categories
+
+    df = interaction_jobs.load_interactions(spark, os.path.join(data_root, "odd")).where("event_time IS NOT NULL")
+    alone = {r["ip"]: r["approx_count"] for r in categories.approx_category_count_only(df).collect()}
+    beside = {r["ip"]: (r["approx_count"], r["exact_count"]) for r in categories.approx_category_count(df).collect()}
+    assert set(alone) == set(beside)
+    for ip, (approx, exact) in beside.items():
+        assert abs(alone[ip] - exact) <= 0.2 * exact and (alone[ip] == 0) == (exact == 0)
