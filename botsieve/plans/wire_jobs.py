@@ -161,26 +161,29 @@ def late_rows_by_batch(spark: SparkSession, tables_dir: str, window: str = "60 s
                        delay_minutes: int = 10) -> DataFrame:
     """Per recorded micro-batch, the rows the windowed detector drops as late.
 
-    Distinct records with an event time and an address are assigned to the
-    micro-batch that ``batch_offsets`` records for them. The watermark in
-    effect when batch b runs is the latest event time of batches before b
-    minus the delay (none for the first batch); a row is late when its
-    window ends at or before it. Output per batch: rows, late_rows and the
+    Distinct records with an event time are assigned to the micro-batch that
+    ``batch_offsets`` records for them. The watermark in effect when batch b
+    runs is the latest event time of batches before b minus the delay (none
+    for the first batch); a row with an address is late when its window ends
+    at or before it. Output per batch: rows, late_rows and the
     watermark. The per-batch table has one row per micro-batch, so ordering it
     in one task and broadcasting it back are bounded by the batch count, not
     by traffic.
     """
     decoded = topic.decode_messages(load_messages(spark, tables_dir))
-    timed = decoded.where(F.col("event_time").isNotNull() & F.col("ip").isNotNull()).distinct()
+    timed = decoded.where(F.col("event_time").isNotNull()).distinct()
     offsets = read_table(spark, tables_dir, "batch_offsets").dropDuplicates(["batch_id", "topic", "partition"])
     batched = topic.assign_batches(timed, offsets)
+    # Every timed row moves the watermark, with or without an address.
     per_batch = offsets.select("batch_id").distinct().join(
         batched.groupBy("batch_id").agg(F.max("event_time").alias("_latest")), "batch_id", "left"
     )
     before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     delay = F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
     marks = per_batch.select("batch_id", (F.max("_latest").over(before) - delay).alias("watermark"))
-    rows = batched.withColumn("_end", tumbling_window(F.col("event_time"), window).getField("end"))
+    rows = batched.where(F.col("ip").isNotNull()).withColumn(
+        "_end", tumbling_window(F.col("event_time"), window).getField("end")
+    )
     flagged = rows.join(F.broadcast(marks), "batch_id").withColumn(
         "_late", F.coalesce(F.col("_end") <= F.col("watermark"), F.lit(False))
     )
@@ -200,7 +203,7 @@ LATE_ROWS_BY_BATCH_SQL = DECODED_RECORDS_SQL + """
 , batched AS (
   SELECT d.*, r.batch_id FROM dec d JOIN ranges r
     ON d.topic = r.topic AND d.partition = r.partition AND d."offset" >= r.start_offset AND d."offset" < r.end_offset
-  WHERE d.event_time IS NOT NULL AND d.ip IS NOT NULL
+  WHERE d.event_time IS NOT NULL
 )
 , batch_max AS (SELECT batch_id, max(event_time) AS mx FROM batched GROUP BY batch_id)
 , marks AS (
@@ -211,6 +214,6 @@ SELECT m.batch_id, count(x.batch_id) AS rows,
        count(*) FILTER (WHERE to_timestamp(floor(epoch_us(x.event_time) / 60000000) * 60) + INTERVAL 60 SECOND
                               <= m.watermark) AS late_rows,
        m.watermark
-FROM marks m LEFT JOIN batched x ON x.batch_id = m.batch_id
+FROM marks m LEFT JOIN (SELECT * FROM batched WHERE ip IS NOT NULL) x ON x.batch_id = m.batch_id
 GROUP BY m.batch_id, m.watermark
 """

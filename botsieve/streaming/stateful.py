@@ -30,9 +30,12 @@ def windowed_detection(
     end, and its state is then evicted. Rows that arrive for a window already
     closed are dropped as late. Rows without an address are left out.
     """
-    # The watermark sees every timed row, with or without an address, so the
-    # address filter comes after it.
-    timed = with_ip(with_event_time(interactions).withWatermark("event_time", delay))
+    # The watermark must see every timed row, with or without an address.
+    # Catalyst pushes filters that do not mention the event-time column below
+    # the watermark, so the address filter also tests the (here never null)
+    # event time, which keeps it above the watermark.
+    watermarked = with_event_time(interactions).withWatermark("event_time", delay)
+    timed = watermarked.where(F.col("ip").isNotNull() | F.col("event_time").isNull())
     profiles = timed.groupBy(F.window("event_time", window).alias("_w"), "ip").agg(*running_profile_aggs())
     profiles = profiles.select(
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "ip",

@@ -200,3 +200,20 @@ def test_compact_stream_registry_keeps_rows(spark, scratch):
     compacted = registry_stream.compact_stream_registry(spark, f"{scratch}/reg", f"{scratch}/by_day", tasks=4)
     got = sorted((r["batch_id"], r["ip"], str(r["register_day"])) for r in compacted.collect())
     assert got == [(0, "ip0", "2018-01-12"), (1, "ip1", "2018-01-12"), (2, "ip2", "2018-01-12")]
+
+
+def test_rows_without_address_still_advance_the_watermark(spark, scratch):
+    batches = [
+        [(at(12, 30, 0), 1, None, "view"), (at(12, 0, 5), 1, "a", "view")],
+        [(at(12, 0, 10), 2, "a", "view")],
+        [(at(13, 0, 0), 1, "b", "view")],
+    ]
+
+    def start(stream):
+        det = stateful.windowed_detection(stream, "60 seconds", "10 minutes", NEVER)
+        return stateful.start_windowed_sink(det, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
+
+    run_batches(spark, scratch, batches, INTERACTION_SCHEMA, start)
+    got = sorted((r["ip"], r["window_start"], r["request_count"]) for r in stateful.read_windowed(spark, f"{scratch}/out").collect())
+    # The 12:30 row has no address but moves the watermark to 12:20, so the 12:00:10 row is late.
+    assert got == [("a", at(12, 0, 0), 1)]
