@@ -55,11 +55,17 @@ def start_landing(
     quarantine_path: str,
     checkpoint_path: str,
     trigger: dict | None = None,
+    writer: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start landing a stream of topic records (see the module description)."""
+    """Start landing a stream of topic records (see the module description).
+
+    ``writer`` replaces the batch function (default
+    :func:`landing_batch_writer`), for instance to add auditing around it.
+    """
+    batch_writer = writer or landing_batch_writer(landed_path, quarantine_path)
     writer = (
         messages.select(*topic.RECORD_KEY, "value")
-        .writeStream.foreachBatch(landing_batch_writer(landed_path, quarantine_path))
+        .writeStream.foreachBatch(batch_writer)
         .option("checkpointLocation", checkpoint_path)
     )
     if trigger:

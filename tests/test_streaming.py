@@ -217,3 +217,29 @@ def test_rows_without_address_still_advance_the_watermark(spark, scratch):
     got = sorted((r["ip"], r["window_start"], r["request_count"]) for r in stateful.read_windowed(spark, f"{scratch}/out").collect())
     # The 12:30 row has no address but moves the watermark to 12:20, so the 12:00:10 row is late.
     assert got == [("a", at(12, 0, 0), 1)]
+
+
+def test_landing_restart_after_partial_write_lands_each_record_once(spark, scratch):
+    rows = [message(i, 1515759000000 + i, "x", category=i) for i in range(5)]
+    rows.append(("eventbot", 0, 5, dt.datetime(2018, 1, 12), 1, None, b"{broken"))
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/src/b000")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/src")
+    full = landing.landing_batch_writer(f"{scratch}/land", f"{scratch}/q")
+
+    def crash(batch, batch_id):
+        # Made-up failure: part of the batch is landed, then the job stops before its commit.
+        full(batch.where(F.col("offset") < 2), batch_id)
+        raise RuntimeError("stopped before commit")
+
+    q = landing.start_landing(stream, f"{scratch}/land", f"{scratch}/q", f"{scratch}/ck", {"availableNow": True},
+                              writer=crash)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert sorted(r["offset"] for r in landing.read_landed(spark, f"{scratch}/land").collect()) == [0, 1]
+    for _ in range(2):
+        q = landing.start_landing(stream, f"{scratch}/land", f"{scratch}/q", f"{scratch}/ck", {"availableNow": True})
+        q.awaitTermination()
+        assert sorted(r["offset"] for r in landing.read_landed(spark, f"{scratch}/land").collect()) == [0, 1, 2, 3, 4]
+        assert [r["offset"] for r in landing.read_quarantine(spark, f"{scratch}/q").collect()] == [5]
