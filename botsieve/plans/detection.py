@@ -2,7 +2,7 @@
 
 Every plan here is lazy: it returns a DataFrame whose physical plan is a
 Parquet scan (columns pruned, filters pushed), two map-side-combined
-aggregations and a projection. Nothing is collected to the driver.
+aggregations and a projection. Nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations

@@ -28,7 +28,7 @@ def append_to_registry(
 ) -> int:
     """Append one registry row per verdict, all stamped with this write's time.
 
-    The stamp is taken once on the driver and written as a literal, so a
+    The stamp is taken once on the Spark driver and written as a literal, so a
     retried task writes the same value. Parquet registries are partitioned by
     the write stamp: each run's rows are one folder, found without a scan.
     With ``fmt="org.apache.spark.sql.cassandra"`` the rows go to a Cassandra

@@ -86,7 +86,7 @@ def decoded(messages: DataFrame, keep: list[str]) -> DataFrame:
     The decoded fields come out of a one-row ``inline`` generator. Filters on
     them (such as "has an event time") then stay above the generator instead
     of being pushed down into the parse, where Catalyst would substitute the
-    parse once per reference and decode every payload several times.
+    parse once per use and decode every payload several times.
     """
     df = with_payload_object(messages.select(*keep, "value"))
     df = with_interaction_fields(df, "_obj", CONSUMER_KEYS, "millis")

@@ -53,7 +53,7 @@ def registry_batch_writer(
     """``foreachBatch`` function writing one micro-batch's registry rows.
 
     ``clock`` returns the epoch milliseconds stamped on the batch's rows (the
-    wall clock by default); it is read once per batch on the driver. With a
+    wall clock by default); it is read once per batch on the Spark driver. With a
     format other than Parquet (``org.apache.spark.sql.cassandra`` with keyspace
     and table options, for instance) the rows are appended through that data
     source, with the batch id as a column; a re-run batch then relies on the
