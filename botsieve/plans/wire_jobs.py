@@ -157,6 +157,11 @@ FROM dec WHERE event_time IS NOT NULL GROUP BY topic, partition
 """
 
 
+# Above this many recorded micro-batches the per-batch watermarks are joined
+# by shuffle instead of broadcast (a few dozen bytes per batch).
+MAX_BROADCAST_BATCHES = 2_000_000
+
+
 def late_rows_by_batch(spark: SparkSession, tables_dir: str, window: str = "60 seconds",
                        delay_minutes: int = 10) -> DataFrame:
     """Per recorded micro-batch, the rows the windowed detector drops as late.
@@ -184,7 +189,11 @@ def late_rows_by_batch(spark: SparkSession, tables_dir: str, window: str = "60 s
     rows = batched.where(F.col("ip").isNotNull()).withColumn(
         "_end", tumbling_window(F.col("event_time"), window).getField("end")
     )
-    flagged = rows.join(F.broadcast(marks), "batch_id").withColumn(
+    # One row per recorded batch: broadcast it when the offset log is small
+    # enough (counted on the offset log, not on the traffic), else join by shuffle.
+    batch_count = offsets.select("batch_id").distinct().count()
+    marks_side = F.broadcast(marks) if batch_count <= MAX_BROADCAST_BATCHES else marks
+    flagged = rows.join(marks_side, "batch_id").withColumn(
         "_late", F.coalesce(F.col("_end") <= F.col("watermark"), F.lit(False))
     )
     counts = flagged.groupBy("batch_id").agg(
