@@ -101,3 +101,24 @@ def test_read_log_files_numbers_lines_per_file(spark, scratch):
     got = sorted(map(tuple, logs.read_log_files(spark, scratch).collect()))
     assert got == [("a.json", 1, "x1"), ("a.json", 2, "x2"), ("a.json", 3, ""), ("a.json", 4, "x4"),
                    ("b.json", 1, "y1"), ("b.json", 2, "y2")]
+
+
+def test_line_numbers_across_splits_of_one_file(spark, scratch):
+    import os
+
+    lines = [f'{{"n": {i}, "pad": "{"x" * (i % 50)}"}}' if i % 97 else "" for i in range(1, 20001)]
+    with open(os.path.join(scratch, "big.json"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    with open(os.path.join(scratch, "small.json"), "w") as fh:
+        fh.write("a\nb\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+        df = logs.read_log_files(spark, scratch)
+        assert spark.read.text(os.path.join(scratch, "big.json")).rdd.getNumPartitions() > 5
+        got = {(r["file"], r["line_no"]): r["line"] for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = {("big.json", i + 1): line for i, line in enumerate(lines)}
+    expected.update({("small.json", 1): "a", ("small.json", 2): "b"})
+    assert got == expected
