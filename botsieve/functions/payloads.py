@@ -38,18 +38,26 @@ def _framed(text: Column, first: str, last: str) -> Column:
     return text.startswith(first) & text.endswith(last) & (F.length(text) >= 2)
 
 
-def json_object(text: Column) -> Column:
-    """VARIANT of normalized text that is exactly one JSON object, else null.
+def single_json_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value, nothing before or after it.
 
-    ``try_parse_json`` stops at the end of the first value, so the text must
-    also end where an object would: "{...} junk" is not one object.
+    ``try_parse_json`` stops at the end of the first value, so "{...} x}" or
+    "{...}{...}" would parse; wrapped in brackets they are not a one-element
+    JSON array.
     """
-    return F.when(_framed(text, "{", "}"), F.try_parse_json(text))
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
+def json_object(text: Column) -> Column:
+    """VARIANT of normalized text that is exactly one JSON object, else null."""
+    return F.when(_framed(text, "{", "}") & single_json_value(text), F.try_parse_json(text))
 
 
 def json_string_content(text: Column) -> Column:
     """Content of normalized text that is exactly one JSON string, else null."""
-    return F.when(_framed(text, '"', '"'), F.try_variant_get(F.try_parse_json(text), "$", "string"))
+    return F.when(
+        _framed(text, '"', '"') & single_json_value(text), F.try_variant_get(F.try_parse_json(text), "$", "string")
+    )
 
 
 def with_json_object(df: DataFrame, text: Column, out: str, unwrap_string: bool = False) -> DataFrame:
@@ -66,7 +74,8 @@ def with_json_object(df: DataFrame, text: Column, out: str, unwrap_string: bool
     t = F.col(f"{out}_text")
     if not unwrap_string:
         return df.withColumn(out, json_object(t))
-    df = df.withColumn(f"{out}_parsed", F.when(t.startswith("{") | t.startswith('"'), F.try_parse_json(t)))
+    candidate = (t.startswith("{") | t.startswith('"')) & single_json_value(t)
+    df = df.withColumn(f"{out}_parsed", F.when(candidate, F.try_parse_json(t)))
     parsed = F.col(f"{out}_parsed")
     df = df.withColumn(
         f"{out}_inner",

@@ -47,7 +47,11 @@ def test_wrong_json_types_read_as_null(spark):
     assert (got["category_id"], got["ip"], got["interaction_type"]) == (None, None, None)
 
 
-@pytest.mark.parametrize("bad", ["not json", "{}", "", None, "[]", "null", CONSUMER[:40], CONSUMER + " junk", b"\xff\xfe{"])
+@pytest.mark.parametrize(
+    "bad",
+    ["not json", "{}", "", None, "[]", "null", CONSUMER[:40], CONSUMER + " junk", CONSUMER + " x}", CONSUMER + CONSUMER,
+     CONSUMER + "," + CONSUMER, b"\xff\xfe{"],
+)
 def test_damaged_payloads_never_fail(spark, bad):
     got = decode_one(spark, bad)
     assert got["event_time"] is None
