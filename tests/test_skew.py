@@ -89,3 +89,21 @@ def test_hot_address_sessions_match_brute_force(spark):
             current.append(ev)
         expected.append((ip or "", current[0][0], current[-1][0], len(current), len({c for _, c in current})))
     assert got == sorted(expected)
+
+
+def test_category_sketches_merge_like_one_pass(spark):
+    rows = skewed_rows(4000, seed=5)
+    df = interactions(spark, rows)
+    first, second = df.where("event_time < '2026-03-05'"), df.where("event_time >= '2026-03-05' OR event_time IS NULL")
+    merged = categories.estimate_category_sketches(
+        categories.merge_category_sketches(categories.category_sketches(first), categories.category_sketches(second))
+    )
+    whole = categories.estimate_category_sketches(categories.category_sketches(df))
+    got, expected = dict(map(tuple, merged.collect())), dict(map(tuple, whole.collect()))
+    assert got == expected
+    exact = defaultdict(set)
+    for _, cat, ip, _ in rows:
+        if cat is not None:
+            exact[ip].add(cat)
+    for ip, estimate in got.items():
+        assert abs(estimate - len(exact[ip])) <= 0.05 * len(exact[ip]) + 1
