@@ -175,6 +175,11 @@ def decode_logger_lines(df: DataFrame, obj: str) -> DataFrame:
     return with_interaction_fields(df, obj, LOGGER_KEYS, "seconds")
 
 
+# Above this many (range, bucket) rows the offset ranges are joined by
+# shuffle instead of broadcast (about 50 bytes per row).
+MAX_BROADCAST_RANGES = 2_000_000
+
+
 def assign_batches(records: DataFrame, offsets: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
     """Tag topic records with the micro-batch whose recorded offset range holds them.
 
@@ -187,7 +192,10 @@ def assign_batches(records: DataFrame, offsets: DataFrame, bucket_width: int = 1
     hot partition is spread over many buckets instead of landing in one task,
     and no record is compared with more than the ranges of its own bucket.
     Ranges of one partition do not overlap, so each record gets at most one
-    batch; records outside every range are dropped.
+    batch; records outside every range are dropped. The listed ranges are
+    counted first (a job over the offset log only): up to
+    ``MAX_BROADCAST_RANGES`` they are broadcast, beyond that both sides are
+    shuffled on the join key, whatever the planner would estimate.
     """
     width = F.lit(int(bucket_width))
     ranges = offsets.where(F.col("end_offset") > F.col("start_offset")).select(
@@ -204,12 +212,13 @@ def assign_batches(records: DataFrame, offsets: DataFrame, bucket_width: int = 1
         ).alias("_bucket"),
     )
     tagged = records.withColumn("_bucket", F.floor(F.col("offset") / width).cast("long"))
+    side = F.broadcast(ranges) if ranges.count() <= MAX_BROADCAST_RANGES else ranges.hint("shuffle_hash")
     joined = tagged.join(
-        ranges,
-        (tagged["topic"] == ranges["_topic"])
-        & (tagged["partition"] == ranges["_partition"])
-        & (tagged["_bucket"] == ranges["_bucket"])
-        & (tagged["offset"] >= ranges["start_offset"])
-        & (tagged["offset"] < ranges["end_offset"]),
+        side,
+        (tagged["topic"] == side["_topic"])
+        & (tagged["partition"] == side["_partition"])
+        & (tagged["_bucket"] == side["_bucket"])
+        & (tagged["offset"] >= side["start_offset"])
+        & (tagged["offset"] < side["end_offset"]),
     )
     return joined.select(*records.columns, "batch_id")
