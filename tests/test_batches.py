@@ -1,6 +1,5 @@
 """Assigning topic records to recorded micro-batches by offset range."""
 
-
 import pytest
 
 from botsieve.sources import topic
