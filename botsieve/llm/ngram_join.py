@@ -126,18 +126,35 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     )
 
 
-SHARED = "class long, n long, shared long, tokens binary"
+SHARED = "part int, classes binary, sizes binary, counts binary, tokens binary"
+ORDERED = "class long, n long, tokens binary, first array<bigint>"
 
 
-def _shared_tokens(group: pa.Table) -> pa.Table:
-    """Of one part: the n-grams that several classes have, by class, each with its number of classes on top."""
-    columns = [group.column(k + 1).to_pylist() for k in range(5)]
-    classes, sizes, counts, low, high = (
-        np.frombuffer(b"".join(x), kind) for x, kind in zip(columns, (np.int64, np.uint32, np.uint32, np.uint32, np.uint16), strict=True)
-    )
+def _arrays(group: pa.Table, *kinds: type) -> list[np.ndarray]:
+    """The packed columns after the first, each as one array."""
+    return [np.frombuffer(b"".join(group.column(k + 1).to_pylist()), kind) for k, kind in enumerate(kinds)]
+
+
+def _begins(values: np.ndarray) -> np.ndarray:
+    """Where a new value begins, in sorted values."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[: len(values)])
+
+
+def _shared_tokens(group: pa.Table, parts: int) -> pa.Table:
+    """Of one part: the n-grams that several classes have, with their number of classes on top.
+
+    They are packed again, now by class, into a row for each of ``parts`` parts of the classes.
+    """
+    classes, sizes, counts, low, high = _arrays(group, np.int64, np.uint32, np.uint32, np.uint32, np.uint16)
     tokens = low.astype(np.uint64) | (high.astype(np.uint64) << np.uint64(32))
     known, where = np.unique(classes, return_index=True)
-    owner = np.repeat(np.searchsorted(known, classes), counts)
+    target = known % parts
+    by_target = np.argsort(target, kind="stable")
+    place = np.empty(len(known), np.int64)
+    place[by_target] = np.arange(len(known))
+    owner = np.repeat(place[np.searchsorted(known, classes)], counts)
+    known, sizes, target = known[by_target], sizes[where[by_target]], target[by_target]
+
     order = np.argsort(tokens)
     tokens, owner = tokens[order], owner[order]
     same = np.concatenate(([False], tokens[1:] == tokens[:-1], [False]))
@@ -145,23 +162,46 @@ def _shared_tokens(group: pa.Table) -> pa.Table:
     tokens, owner = tokens[several], owner[several]
     order = np.lexsort((owner, tokens))
     tokens, owner = tokens[order], owner[order]
-    new = np.concatenate(([True], (np.diff(tokens) != 0) | (np.diff(owner) != 0)))[: len(tokens)]
+    new = np.concatenate(([True], (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])))[: len(tokens)]
     tokens, owner = tokens[new], owner[new]
-    _, number, often = np.unique(tokens, return_inverse=True, return_counts=True)
-    often = often[number]
+    often = np.diff(np.append(_begins(tokens), len(tokens)))
+    often = np.repeat(often, often)
     tokens = tokens | (np.minimum(often, 0xFFFF).astype(np.uint64) << np.uint64(TOKEN_BITS))
     tokens, owner = tokens[often > 1], owner[often > 1]
+
     order = np.argsort(owner, kind="stable")
     tokens, owner = tokens[order], owner[order]
-    starts = np.flatnonzero(np.concatenate(([True], np.diff(owner) != 0)))[: len(owner)]
-    ends = np.concatenate((starts[1:], [len(owner)]))
+    starts = _begins(owner)
+    edges, found = np.append(starts, len(owner)), owner[starts]
+    cuts = _begins(target[found])
     rows = [
-        (int(known[k]), int(sizes[where[k]]), int(b - a), tokens[a:b].tobytes())
-        for k, a, b in zip(owner[starts].tolist(), starts.tolist(), ends.tolist(), strict=False)
+        (
+            int(target[found[a]]), known[found[a:b]].tobytes(), sizes[found[a:b]].tobytes(),
+            np.diff(edges[a : b + 1]).astype(np.uint32).tobytes(), tokens[edges[a] : edges[b]].tobytes(),
+        )
+        for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(found)], strict=False)
     ]
     return pa.Table.from_batches([_batch(rows, SHARED)])
 
 
+def _ordered_sets(group: pa.Table, percent: int) -> pa.Table:
+    """Of one part of the classes: the sets that can have a similar one, and those first n-grams of theirs that are shared."""
+    classes, sizes, counts, tokens = _arrays(group, np.int64, np.uint32, np.uint32, np.uint64)
+    owner = np.repeat(classes, counts)
+    order = np.lexsort((tokens, owner))
+    tokens, owner = tokens[order], owner[order]
+    size = dict(zip(classes.tolist(), sizes.tolist(), strict=True))
+    starts = _begins(owner)
+    rows = []
+    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(owner)], strict=False):
+        number = int(owner[a])
+        n = size[number]
+        if 100 * (b - a) >= percent * n:
+            first = max(0, prefix_length(n, percent) - (n - (b - a)))  # those that nobody shares come before
+            rows.append((number, n, tokens[a:b].tobytes(), tokens[a : a + first].view(np.int64).tolist()))
+    return pa.Table.from_batches([_batch(rows, ORDERED)])
+
+
 def prefix_length(n: int, percent: int) -> int:
     """Two similar sets share one of the first so many n-grams of either."""
     return n - -(-percent * n // 100) + 1
@@ -256,24 +296,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     spark = docs.sparkSession
     classes = saved(_classes(docs, words), "set_classes")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = _packed(docs, words, parts).groupBy("part").applyInArrow(_shared_tokens, SHARED)
-    lists = saved(
-        shared.groupBy("class").agg(F.first("n").alias("n"), F.sum("shared").alias("shared"), F.collect_list("tokens").alias("tokens"))
-        .where(f"100 * shared >= {percent} * n"),
-        "shared_sets",
-    )
-
-    def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for number, n, count, packed in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-                tokens = np.sort(np.frombuffer(b"".join(packed), np.uint64))
-                first = tokens[: max(0, prefix_length(n, percent) - (n - count))]  # those that nobody shares come before
-                rows.append((number, n, tokens.tobytes(), first.view(np.int64).tolist()))
-            yield _batch(rows, ORDERED)
-
-    ORDERED = "class long, n long, tokens binary, first array<bigint>"
-    ordered = saved(lists.mapInArrow(in_order, ORDERED), "ordered_sets")
+    shared = _packed(docs, words, parts).groupBy("part").applyInArrow(lambda x: _shared_tokens(x, parts), SHARED)
+    ordered = saved(shared.groupBy("part").applyInArrow(lambda x: _ordered_sets(x, percent), ORDERED), "ordered_sets")
     firsts = ordered.select("class", F.explode("first").alias("token"))
     hubs = saved(
         firsts.groupBy("token").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where("hub <> last").drop("last"),

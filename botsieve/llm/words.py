@@ -20,7 +20,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _letters(separates: Callable[[int], bool]) -> np.ndarray:
+def letter_values(separates: Callable[[int], bool]) -> np.ndarray:
     """A random number for each byte of a word, 0 for separators; A-Z count as a-z."""
     lower = [b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)]
     values = mix(np.array(lower, np.uint64) + np.uint64(1)) | np.uint64(1)
@@ -29,9 +29,9 @@ def _letters(separates: Callable[[int], bool]) -> np.ndarray:
 
 
 #: Words are what stands between space, tab, line feed, vertical tab, form feed and carriage return.
-BLANK_SEPARATED = _letters(lambda b: b in b" \t\n\v\f\r")
+BLANK_SEPARATED = letter_values(lambda b: b in b" \t\n\v\f\r")
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
-LETTERS_AND_DIGITS = _letters(lambda b: b < 0x80 and not (0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A))
+LETTERS_AND_DIGITS = letter_values(lambda b: b < 0x80 and not (0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A))
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -62,16 +62,19 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         i = j
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(
+    data: np.ndarray, offsets: np.ndarray, letters: np.ndarray, beginnings: tuple[int, ...] = ()
+) -> tuple[np.ndarray, ...]:
     """Hashes of all words of the texts in ``data``, in order, and the number of the first word of each text.
 
     The second array has one more entry than there are texts, as ``offsets``
     has. The hash of a word is a polynomial of its letters, taken from running
-    sums, so no step loops over words.
+    sums, so no step loops over words. For every number in ``beginnings`` another
+    array follows, with the hashes of the words' first so many bytes.
     """
     n = len(data)
     if n == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), *[np.zeros(0, np.uint64) for _ in beginnings]
     terms = letters[data]
     inside = terms != 0
     begins = inside.copy()
@@ -86,8 +89,11 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tu
     terms *= powers
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(terms, out=sums[1:])
-    hashes = mix((sums[stops] - sums[begins]) * inverse[begins])
-    return hashes, np.searchsorted(begins, offsets)
+    before, inverse = sums[begins], inverse[begins]
+    hashes, *parts = (
+        mix((sums[x] - before) * inverse) for x in (stops, *(np.minimum(stops, begins + k) for k in beginnings))
+    )
+    return hashes, np.searchsorted(begins, offsets), *parts
 
 
 def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
