@@ -44,7 +44,7 @@ def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (columns ``a`` and ``b``): one row (``node``, ``component``) per linked node.
 
     ``component`` is the smallest node reachable. Alternates large-star and
-    small-star steps until nothing changes: each links the neighbours of a
+    small-star steps until every node is linked to the smallest one only: each links the neighbours of a
     node to the smallest of them, which takes a number of steps that grows with
     the logarithm of the longest chain. Every step is an aggregate with map-side
     combining and a join whose hot keys adaptive execution can split, and is
@@ -53,7 +53,6 @@ def components(links: DataFrame) -> DataFrame:
     edges = saved(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-    state = None
     while True:
         both = edges.union(edges.select("b", "a"))
         lowest = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "lowest")
@@ -62,12 +61,9 @@ def components(links: DataFrame) -> DataFrame:
         lowest = saved(large.groupBy("a").agg(F.min("b").alias("m")), "lowest")
         small = large.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = saved(small.union(lowest.select("a", F.col("m").alias("b"))).distinct(), "links")
-        totals = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if totals == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct()
-            )
-        state = totals
+        ends = edges.select("b").distinct()
+        if edges.groupBy("a").count().where("count > 1").isEmpty() and ends.join(edges.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(ends.select("b", "b"))
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
