@@ -3,13 +3,10 @@
 from botsieve.functions.timeconv import (
     epoch_millis_to_time,
     epoch_seconds_to_time,
-    time_to_epoch_seconds,
-    time_to_epoch_millis,
     utc_wall_clock,
     utc_text,
     parse_utc_text,
     utc_from_wall_clock,
-    registration_millis,
 )
 from botsieve.functions.ratio import floored_ratio
 from botsieve.functions.addresses import id_to_ip
@@ -17,7 +14,6 @@ from botsieve.functions.payloads import (
     payload_text,
     normalized_json_text,
     json_object,
-    json_string_content,
     with_json_object,
     with_json_fields,
     has_key,
@@ -29,19 +25,15 @@ from botsieve.functions.payloads import (
 __all__ = [
     "epoch_millis_to_time",
     "epoch_seconds_to_time",
-    "time_to_epoch_seconds",
-    "time_to_epoch_millis",
     "utc_wall_clock",
     "utc_text",
     "parse_utc_text",
     "utc_from_wall_clock",
-    "registration_millis",
     "floored_ratio",
     "id_to_ip",
     "payload_text",
     "normalized_json_text",
     "json_object",
-    "json_string_content",
     "with_json_object",
     "with_json_fields",
     "has_key",

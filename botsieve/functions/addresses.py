@@ -10,7 +10,7 @@ def id_to_ip(user_id: Column, prefix: str = "172.10") -> Column:
     A null id gives a null address.
     """
     uid = user_id.cast("long")
-    high = ((uid - F.pmod(uid, F.lit(255))) / F.lit(255)).cast("long")
+    high = F.call_function("div", uid, F.lit(255))
     low = F.pmod(uid, F.lit(255))
     return F.when(
         uid.isNotNull(),

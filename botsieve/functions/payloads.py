@@ -38,28 +38,30 @@ def _framed(text: Column, first: str, last: str) -> Column:
     return text.startswith(first) & text.endswith(last) & (F.length(text) >= 2)
 
 
-def single_json_value(text: Column) -> Column:
-    """True when the text is exactly one JSON value, nothing before or after it.
-
-    ``try_parse_json`` stops at the end of the first value, so "{...} x}" or
-    "{...}{...}" would parse; wrapped in brackets they are not a one-element
-    JSON array.
-    """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+# Follows the payload in an array. A parser that stops early never gets there.
+_END_OF_PAYLOAD = "end of payload"
 
 
-def json_object(text: Column) -> Column:
-    """VARIANT of normalized text that is exactly one JSON object, else null."""
-    return F.when(_framed(text, "{", "}") & single_json_value(text), F.try_parse_json(text))
+def _in_array(text: Column) -> Column:
+    """VARIANT array of the text's value and an end mark; text with anything after its first value gives another one."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_PAYLOAD}"]')))
 
 
-def json_string_content(text: Column) -> Column:
-    """Content of normalized text that is exactly one JSON string, else null."""
+def _only_value(array: Column) -> Column:
+    """The value of a text that is exactly one JSON value, from its array; else null."""
     return F.when(
-        _framed(text, '"', '"') & single_json_value(text), F.try_variant_get(F.try_parse_json(text), "$", "string")
+        F.try_variant_get(array, "$[1]", "string") == _END_OF_PAYLOAD, F.try_variant_get(array, "$[0]", "variant")
     )
 
 
+def json_object(text: Column) -> Column:
+    """VARIANT of normalized text that is exactly one JSON object, else null.
+
+    An object that has a key twice is damaged: readers disagree on which value counts.
+    """
+    return F.when(_framed(text, "{", "}"), _only_value(_in_array(text)))
+
+
 def with_json_object(df: DataFrame, text: Column, out: str, unwrap_string: bool = False) -> DataFrame:
     """Add column ``out``: the JSON object in ``text``, or null.
 
@@ -74,8 +76,9 @@ def with_json_object(df: DataFrame, text: Column, out: str, unwrap_string: bool
     t = F.col(f"{out}_text")
     if not unwrap_string:
         return df.withColumn(out, json_object(t))
-    candidate = (t.startswith("{") | t.startswith('"')) & single_json_value(t)
-    df = df.withColumn(f"{out}_parsed", F.when(candidate, F.try_parse_json(t)))
+    candidate = t.startswith("{") | t.startswith('"')
+    df = df.withColumn(f"{out}_array", F.when(candidate, _in_array(t)))
+    df = df.withColumn(f"{out}_parsed", _only_value(F.col(f"{out}_array")))
     parsed = F.col(f"{out}_parsed")
     df = df.withColumn(
         f"{out}_inner",
@@ -83,7 +86,7 @@ def with_json_object(df: DataFrame, text: Column, out: str, unwrap_string: bool
     )
     inner = F.col(f"{out}_inner")
     direct = F.when(_framed(t, "{", "}"), parsed)
-    return df.withColumn(out, F.coalesce(direct, json_object(inner))).drop(f"{out}_parsed")
+    return df.withColumn(out, F.coalesce(direct, json_object(inner))).drop(f"{out}_array", f"{out}_parsed")
 
 
 def with_json_fields(df: DataFrame, obj: str, fields: dict[str, tuple[str, str]]) -> DataFrame:

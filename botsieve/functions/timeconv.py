@@ -26,15 +26,6 @@ def epoch_seconds_to_time(seconds: Column) -> Column:
     )
 
 
-def time_to_epoch_seconds(ts: Column) -> Column:
-    """Whole epoch seconds, rounded down."""
-    return F.unix_seconds(ts)
-
-
-def time_to_epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock reading of an instant, as TIMESTAMP_NTZ."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
@@ -77,8 +68,3 @@ def parse_utc_text(text: Column, fmt: str = TEXT_TIME_FORMAT) -> Column:
     plays no part; text that already carries an offset does not match.
     """
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z"))
-
-
-def registration_millis(clock: Column | None = None) -> Column:
-    """Epoch milliseconds of the write, for stamping registry rows."""
-    return F.unix_millis(clock if clock is not None else F.current_timestamp())

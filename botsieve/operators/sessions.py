@@ -34,9 +34,9 @@ SESSION_COLUMNS = [
 ]
 
 
-def with_sessions(interactions: DataFrame, gap_seconds: int = 1800, key: str = "ip") -> DataFrame:
+def with_sessions(interactions: DataFrame, gap_seconds: float = 1800, key: str = "ip") -> DataFrame:
     """Timed rows with ``session``: the ordinal of the row's session within its key."""
-    width = F.lit(int(gap_seconds) * 1_000_000)
+    width = F.lit(round(gap_seconds * 1_000_000))
     micros = F.unix_micros(F.col("event_time"))
     timed = with_event_time(interactions).withColumn("_bucket", ((micros - F.pmod(micros, width)) / width).cast("long"))
     buckets = timed.groupBy(key, "_bucket").agg(
@@ -62,7 +62,7 @@ def with_sessions(interactions: DataFrame, gap_seconds: int = 1800, key: str = "
     return joined.drop("_key", "_b", "_bucket")
 
 
-def session_profiles(interactions: DataFrame, gap_seconds: int = 1800, key: str = "ip") -> DataFrame:
+def session_profiles(interactions: DataFrame, gap_seconds: float = 1800, key: str = "ip") -> DataFrame:
     """Per address and session: first and last event, requests, categories, clicks, views, ratio."""
     rows = with_sessions(interactions, gap_seconds, key)
     profiles = profile_addresses(rows, [key, "session"], time_bounds=True)

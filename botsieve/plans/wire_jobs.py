@@ -124,13 +124,15 @@ FROM dec GROUP BY 1
 DETECT_BOTS_FROM_MESSAGES_SQL = DECODED_RECORDS_SQL + verdict_sql("dec")
 
 
-def event_lateness(spark: SparkSession, tables_dir: str, delay_minutes: int = 10) -> DataFrame:
+def event_lateness(spark: SparkSession, tables_dir: str, delay_minutes: int = 10, max_lag_days: int = 30) -> DataFrame:
     """How late events reach each topic partition, to choose the watermark delay.
 
     Per topic partition, over distinct records with an event time: records,
-    late_records (appended to the topic more than ``delay_minutes`` after the
-    event happened, so a watermark of that delay may drop them) and the
-    largest lag in whole seconds.
+    misdated_records (appended more than ``max_lag_days`` after their event
+    time, which is then taken for wrong), and of the others late_records
+    (appended more than ``delay_minutes`` after the event, so a watermark of that
+    delay may drop them) and the lag in whole seconds that half, 90%, 99% and
+    all of them stay within.
     """
     use_utc(spark)
     messages = spread_for_cpu(
@@ -138,11 +140,26 @@ def event_lateness(spark: SparkSession, tables_dir: str, delay_minutes: int = 10
     )
     decoded = topic.decode_messages(messages, keep=[*topic.RECORD_KEY, "timestamp"])
     timed = decoded.where(F.col("event_time").isNotNull()).select(*topic.RECORD_KEY, "timestamp", "event_time")
+    return lateness(timed.distinct(), delay_minutes, max_lag_days)
+
+
+def lateness(timed: DataFrame, delay_minutes: int = 10, max_lag_days: int = 30) -> DataFrame:
+    """Lag figures of distinct records by topic partition, as :func:`event_lateness` describes them."""
     lag_ms = F.unix_millis("timestamp") - F.unix_millis("event_time")
-    return timed.distinct().groupBy("topic", "partition").agg(
+    misdated = lag_ms > F.lit(max_lag_days * 24 * 3600 * 1000)
+    # Whole seconds below a limit: a percentile keeps a count for each, not the records.
+    lagged = timed.select("topic", "partition", misdated.alias("misdated"), F.when(~misdated, lag_ms).alias("lag_ms")).withColumn(
+        "lag", F.floor(F.col("lag_ms") / 1000)
+    )
+    return lagged.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(lag_ms > F.lit(delay_minutes * 60 * 1000)).alias("late_records"),
-        F.max(F.floor(lag_ms / 1000)).cast("long").alias("max_lag_seconds"),
+        F.count_if("misdated").alias("misdated_records"),
+        F.count_if(F.col("lag_ms") > F.lit(delay_minutes * 60 * 1000)).alias("late_records"),
+        *[
+            F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY lag)").cast("long").alias(f"{name}_lag_seconds")
+            for name, share in (("median", 0.5), ("p90", 0.9), ("p99", 0.99))
+        ],
+        F.max("lag").cast("long").alias("max_lag_seconds"),
     )
 
 
@@ -150,10 +167,17 @@ EVENT_LATENESS_SQL = DECODED_RECORDS_SQL.replace(
     'SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", value FROM wire_messages',
     'SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", "timestamp", value FROM wire_messages',
 ) + """
-SELECT topic, partition, count(*) AS records,
-       count(*) FILTER (WHERE epoch_ms("timestamp") - epoch_ms(event_time) > 600000) AS late_records,
-       max(floor((epoch_ms("timestamp") - epoch_ms(event_time)) / 1000))::BIGINT AS max_lag_seconds
-FROM dec WHERE event_time IS NOT NULL GROUP BY topic, partition
+, lags AS (
+  SELECT topic, partition, epoch_ms("timestamp") - epoch_ms(event_time) AS ms FROM dec WHERE event_time IS NOT NULL
+)
+, dated AS (SELECT *, floor(ms / 1000)::BIGINT AS lag FROM lags WHERE ms <= 2592000000)
+SELECT a.*, late_records, median_lag_seconds, p90_lag_seconds, p99_lag_seconds, max_lag_seconds
+FROM (SELECT topic, partition, count(*) AS records, count(*) FILTER (WHERE ms > 2592000000) AS misdated_records
+      FROM lags GROUP BY ALL) a
+LEFT JOIN (SELECT topic, partition, count(*) FILTER (WHERE ms > 600000) AS late_records,
+                  quantile_disc(lag, 0.5) AS median_lag_seconds, quantile_disc(lag, 0.9) AS p90_lag_seconds,
+                  quantile_disc(lag, 0.99) AS p99_lag_seconds, max(lag) AS max_lag_seconds
+           FROM dated GROUP BY ALL) b USING (topic, partition)
 """
 
 

@@ -58,7 +58,8 @@ def number_lines(text: DataFrame, name_pattern: str = r"([^/]+)$") -> DataFrame:
     counts = F.broadcast(splits) if bound is not None and bound <= MAX_BROADCAST_SPLITS else splits
     numbered = raw.join(counts, ["_path", "_split"])
     return numbered.select(
-        F.regexp_extract("_path", name_pattern, 1).alias("file"),
+        # Spark gives the path percent-encoded, but for plus signs.
+        F.url_decode(F.replace(F.regexp_extract("_path", name_pattern, 1), F.lit("+"), F.lit("%2B"))).alias("file"),
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"),
         F.col("line"),
     )

@@ -3,7 +3,7 @@
 One streaming query decodes each micro-batch once and writes both outputs
 from ``foreachBatch``: records with an event time to the landed table, the
 others (raw value and reason) to the quarantine. Both tables are partitioned
-by ``batch_id`` and written with dynamic partition overwrite, so a batch
+by ``batch_id``, and a batch's partition is replaced as a whole, so a batch
 re-run after a crash replaces its own partial output; with the checkpoint,
 every record lands exactly once.
 """
@@ -13,26 +13,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.schemas import LANDED_SCHEMA, QUARANTINE_SCHEMA, with_batch_id
 from botsieve.sources import topic
+from botsieve.streaming.batches import replace_batch
 
 LANDED_COLUMNS = [*topic.RECORD_KEY, *topic.INTERACTION_FIELDS]
 QUARANTINE_COLUMNS = [*topic.RECORD_KEY, "value", "reason"]
 
 
-def _overwrite_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 def landing_batch_writer(landed_path: str, quarantine_path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function landing one micro-batch of topic records."""
 
@@ -41,8 +31,8 @@ def landing_batch_writer(landed_path: str, quarantine_path: str) -> Callable[[Da
         # repeats of a record (replayed exports) collapse on the decoded rows.
         decoded = topic.decoded_with_status(batch.select(*topic.RECORD_KEY, "value")).distinct().persist()
         try:
-            _overwrite_batch(topic.landed_part(decoded), batch_id, landed_path)
-            _overwrite_batch(topic.quarantine_part(decoded), batch_id, quarantine_path)
+            replace_batch(topic.landed_part(decoded), batch_id, landed_path)
+            replace_batch(topic.quarantine_part(decoded), batch_id, quarantine_path)
         finally:
             decoded.unpersist()
 

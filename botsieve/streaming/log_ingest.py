@@ -3,9 +3,8 @@
 The file source remembers which files it has read in the checkpoint, and each
 file is read whole within one micro-batch, so lines can be numbered per file
 inside the batch. Messages go to Kafka (``fmt="kafka"``) or to a folder with
-the message columns; the folder is partitioned by batch and written with
-dynamic partition overwrite, so a re-run batch replaces its own output and
-every line is published exactly once across stops and restarts.
+the message columns; the folder is partitioned by batch, so a re-run batch
+replaces its own output and every line is published exactly once across stops and restarts.
 """
 
 from __future__ import annotations
@@ -13,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.schemas import PUBLISHED_MESSAGE_SCHEMA, with_batch_id
 from botsieve.sources.logs import lines_as_messages, number_lines
+from botsieve.streaming.batches import replace_batch
 
 MESSAGE_COLUMNS = ["file", "line_no", "key", "value"]
 
@@ -33,20 +32,18 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 def ingest_batch_writer(
     out_path: str, name_pattern: str = r"([^/]+)$", fmt: str = "parquet", options: dict | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function publishing one micro-batch of log lines."""
+    """``foreachBatch`` function publishing one micro-batch of log lines.
+
+    Rows that carry their ``file`` and ``line_no`` already are published under
+    them; plain text lines are numbered by the file they come from.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        messages = lines_as_messages(number_lines(batch, name_pattern))
+        messages = lines_as_messages(batch if "line_no" in batch.columns else number_lines(batch, name_pattern))
         if fmt == "kafka":
             messages.select("key", "value").write.format("kafka").options(**(options or {})).save()
             return
-        (
-            messages.withColumn("batch_id", F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(out_path)
-        )
+        replace_batch(messages, batch_id, out_path)
 
     return write
 

@@ -2,7 +2,7 @@
 
 Each micro-batch is scored on its own; nothing carries over between batches.
 The sink is idempotent: a batch's registry rows live in their own
-``batch_id=N`` partition, written with dynamic partition overwrite, so a batch
+``batch_id=N`` partition, which is replaced as a whole, so a batch
 that Spark re-runs after a crash (its offsets logged, its commit missing)
 replaces whatever part of its output was written before the crash. With the
 checkpoint this gives exactly one set of rows per batch.
@@ -23,6 +23,7 @@ from botsieve.operators.registry import verdicts_to_registry
 from botsieve.plans import detection
 from botsieve.schemas import REGISTRY_COLUMNS, REGISTRY_SCHEMA, with_batch_id
 from botsieve.sources import topic
+from botsieve.streaming.batches import replace_batch
 
 REGISTRY_STREAM_COLUMNS = ["batch_id", *REGISTRY_COLUMNS]
 
@@ -63,16 +64,11 @@ def registry_batch_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         bots = score_messages(batch, thresholds, deduplicate)
-        rows = verdicts_to_registry(bots, F.lit(clock())).withColumn("batch_id", F.lit(int(batch_id)))
+        rows = verdicts_to_registry(bots, F.lit(clock()))
         if fmt != "parquet":
-            rows.write.mode("append").format(fmt).options(**(options or {})).save()
+            rows.withColumn("batch_id", F.lit(int(batch_id))).write.mode("append").format(fmt).options(**(options or {})).save()
             return
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(registry_path)
-        )
+        replace_batch(rows, batch_id, registry_path)
 
     return write
 

@@ -16,6 +16,7 @@ from botsieve.operators.rules import apply_rules, only_bots
 from botsieve.plans.detection import WINDOWED_VERDICT_COLUMNS
 from botsieve.schemas import VERDICT_SCHEMA, WINDOWED_VERDICT_SCHEMA, with_batch_id
 from botsieve.sources.interactions import with_event_time, with_ip
+from botsieve.streaming.batches import replace_batch
 
 
 def windowed_detection(
@@ -36,7 +37,15 @@ def windowed_detection(
     # event time, which keeps it above the watermark.
     watermarked = with_event_time(interactions).withWatermark("event_time", delay)
     timed = watermarked.where(F.col("ip").isNotNull() | F.col("event_time").isNull())
-    profiles = timed.groupBy(F.window("event_time", window).alias("_w"), "ip").agg(*running_profile_aggs())
+    # State is a row of counters per category, and per address once a window has closed; never a set that grows.
+    per_category = timed.groupBy(F.window("event_time", window).alias("_w"), "ip", "category_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        *[F.count_if(F.col("interaction_type") == kind).alias(f"{kind}s") for kind in ("click", "view")],
+    )
+    profiles = per_category.groupBy("_w", "ip").agg(
+        F.sum("requests").alias("request_count"), F.count(F.lit(1)).alias("category_count"),
+        F.sum("clicks").alias("clicks"), F.sum("views").alias("views"),
+    )
     profiles = profiles.select(
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "ip",
         "request_count", "category_count", "clicks", "views",
@@ -57,15 +66,6 @@ def running_verdicts(interactions: DataFrame, thresholds: Thresholds = DEFAULT_T
     return apply_rules(profiles, thresholds).select(*VERDICT_COLUMNS)
 
 
-def running_detection(interactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Current bots over everything read so far (complete mode).
-
-    Verdicts can reverse as views arrive, so the rules are applied to the
-    complete result table on each trigger, never to single updates.
-    """
-    return only_bots(running_verdicts(interactions, thresholds))
-
-
 def read_windowed(spark, path: str) -> DataFrame:
     """Closed-window detections written by :func:`start_windowed_sink`."""
     return spark.read.schema(WINDOWED_VERDICT_SCHEMA).parquet(path)
@@ -100,13 +100,7 @@ def start_running_sink(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        replace_batch(batch, batch_id, path)
 
     writer = (
         verdicts.writeStream.outputMode("complete")
@@ -140,13 +134,7 @@ def start_running_updates(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        replace_batch(batch, batch_id, path)
 
     writer = (
         verdicts.writeStream.outputMode("update")

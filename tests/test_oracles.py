@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from botsieve.plans import events_jobs, interaction_jobs, log_jobs, registry_jobs, wire_jobs
+from botsieve.plans import events_jobs, interaction_jobs, log_jobs, registry_jobs, traffic_jobs, wire_jobs
 from tests.compare import assert_same_rows
 
 JOBS = [
@@ -36,6 +36,9 @@ JOBS = [
     (wire_jobs, "late_rows_by_batch"),
     (registry_jobs, "registry_changes"),
     (interaction_jobs, "bot_sessions"),
+    (traffic_jobs, "remove_bot_traffic"),
+    (traffic_jobs, "category_clicks_without_bots"),
+    (traffic_jobs, "session_bots"),
 ]
 
 
@@ -47,8 +50,9 @@ def test_job_matches_sql(spark, data_root, folder, module, name):
     assert_same_rows(df, getattr(module, name.upper() + "_SQL"), tables)
 
 
-def test_approx_category_count_error_bounds(spark, data_root):
-    df = interaction_jobs.approx_category_count(spark, os.path.join(data_root, "odd")).collect()
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_approx_category_count_error_bounds(spark, data_root, folder):
+    df = interaction_jobs.approx_category_count(spark, os.path.join(data_root, folder)).collect()
     errors = [abs(r["approx_count"] - r["exact_count"]) for r in df]
     assert all(e <= 0.2 * r["exact_count"] for e, r in zip(errors, df))
     assert sum(e <= 0.05 * r["exact_count"] for e, r in zip(errors, df)) >= 0.95 * len(df)
