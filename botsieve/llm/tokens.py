@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-MAX_CACHED_PARTS = 400_000  # about 100 MB in each Python worker
+MAX_CACHED_PARTS = 1_000_000  # about 250 MB in each Python worker
 END_OF_DOCUMENT = b"\0\0\0\0"  # id 0 as an unsigned 32-bit integer
 _MARKS = ".,;:!?*&%$#|"
 
