@@ -5,7 +5,9 @@
     python -m botsieve --list
 
 The job reads ``<tables>/<name>.parquet`` tables and its result is written to
-the output folder, which must not exist yet.
+the output folder, which must not exist yet. Jobs that write something else than a
+Parquet result (JSON lines, messages, a registry) write that to the output folder; the
+registries there grow with every run.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from botsieve.plans import events_jobs, interaction_jobs, log_jobs, registry_jobs, wire_jobs
+from botsieve.plans import events_jobs, interaction_jobs, log_jobs, registry_jobs, traffic_jobs, wire_jobs
 
 JOBS = {
     "detect_bots": interaction_jobs.detect_bots,
@@ -49,6 +51,17 @@ JOBS = {
     "upsert_bot_registry": registry_jobs.upsert_bot_registry,
     "latest_bot_verdicts": registry_jobs.latest_bot_verdicts,
     "registry_changes": registry_jobs.registry_changes,
+    "daily_bot_registry": registry_jobs.daily_bot_registry,
+    "audit_stream_verdicts": wire_jobs.audit_stream_verdicts,
+    "repair_topic_messages": wire_jobs.repair_topic_messages,
+    "remove_bot_traffic": traffic_jobs.remove_bot_traffic,
+    "category_clicks_without_bots": traffic_jobs.category_clicks_without_bots,
+    "session_bots": traffic_jobs.session_bots,
+}
+
+# These write to the output folder themselves.
+WRITERS = {
+    "daily_bot_registry", "export_json_lines", "repair_topic_messages", "replay_log_to_topic", "write_bot_registry"
 }
 
 
@@ -56,7 +69,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser = argparse.ArgumentParser(prog="botsieve", description="Run a botsieve batch job.")
     parser.add_argument("job", nargs="?", choices=sorted(JOBS), help="job to run")
     parser.add_argument("tables", nargs="?", help="folder holding <name>.parquet tables")
-    parser.add_argument("out", nargs="?", help="output folder for the result (Parquet)")
+    parser.add_argument("out", nargs="?", help="output folder for the result")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -65,7 +78,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if not (args.job and args.tables and args.out):
         parser.error("job, tables and out are required")
     session = spark or SparkSession.builder.appName(f"botsieve-{args.job}").getOrCreate()
-    JOBS[args.job](session, args.tables).write.parquet(args.out)
+    if args.job in WRITERS:
+        JOBS[args.job](session, args.tables, args.out)
+    else:
+        JOBS[args.job](session, args.tables).write.parquet(args.out)
     return 0
 
 

@@ -128,12 +128,17 @@ def encode_logger_line(event_time: Column, category_id: Column, ip: Column, inte
 
 
 def encode_consumer_payload(event_time: Column, category_id: Column, ip: Column, interaction_type: Column) -> Column:
+    """One consumer-dialect payload (see :func:`consumer_payload`) of a typed interaction."""
+    return consumer_payload(F.unix_millis(event_time), category_id, ip, interaction_type)
+
+
+def consumer_payload(unix_time: Column, category_id: Column, ip: Column, interaction_type: Column) -> Column:
     """One consumer-dialect payload as UTF-8 bytes: unix_time (epoch milliseconds),
     category_id, ip, interactionType; nulls written as JSON null."""
     return F.encode(
         F.to_json(
             F.struct(
-                F.unix_millis(event_time).alias("unix_time"),
+                unix_time.alias("unix_time"),
                 category_id.cast("long").alias("category_id"),
                 ip.alias("ip"),
                 interaction_type.alias("interactionType"),

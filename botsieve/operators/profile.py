@@ -37,49 +37,47 @@ def _keys(keys: Sequence[str | Column]) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
 
 
-def profile_addresses(
+def count_categories(
     interactions: DataFrame, keys: Sequence[str | Column] = ("ip",), time_bounds: bool = False
 ) -> DataFrame:
-    """Profile every group of ``keys``; input rows need category_id and interaction_type.
+    """First level: ``requests``, ``clicks`` and ``views`` of every group in every category.
 
-    Rows are counted as they come: repeats count, and no time filter is applied
-    here (see :func:`botsieve.sources.interactions.with_event_time`). With
-    ``time_bounds`` the first and last event times are added as
-    ``first_event`` and ``last_event``.
+    With ``time_bounds``, also the first and last event times (``first_event``, ``last_event``).
     """
-    key_cols = _keys(keys)
-    key_names = [interactions.select(k).columns[0] for k in key_cols]
-    first_level = [
-        F.count(F.lit(1)).alias("_requests"),
-        F.count_if(F.col("interaction_type") == "click").alias("_clicks"),
-        F.count_if(F.col("interaction_type") == "view").alias("_views"),
+    counts = [
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("interaction_type") == "click").alias("clicks"),
+        F.count_if(F.col("interaction_type") == "view").alias("views"),
     ]
-    second_level = [
-        F.sum("_requests").alias("request_count"),
+    if time_bounds:
+        counts += [F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")]
+    return interactions.groupBy(*_keys(keys), F.col("category_id")).agg(*counts)
+
+
+def sum_categories(counts: DataFrame, keys: Sequence[str] = ("ip",), time_bounds: bool = False) -> DataFrame:
+    """Second level: profiles from rows of :func:`count_categories`, one per group and category."""
+    sums = [
+        F.sum("requests").alias("request_count"),
         F.count(F.lit(1)).alias("category_count"),
-        F.sum("_clicks").alias("clicks"),
-        F.sum("_views").alias("views"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("views").alias("views"),
     ]
     if time_bounds:
-        first_level += [F.min("event_time").alias("_first"), F.max("event_time").alias("_last")]
-        second_level += [F.min("_first").alias("first_event"), F.max("_last").alias("last_event")]
-    per_category = interactions.groupBy(*key_cols, F.col("category_id")).agg(*first_level)
-    return per_category.groupBy(*key_names).agg(*second_level).withColumn(
+        sums += [F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event")]
+    return counts.groupBy(*keys).agg(*sums).withColumn(
         "click_view_ratio", floored_ratio(F.col("clicks"), F.col("views"))
     )
 
 
-def running_profile_aggs() -> list[Column]:
-    """Single-level profile aggregates, for streaming queries.
+def profile_addresses(
+    interactions: DataFrame, keys: Sequence[str | Column] = ("ip",), time_bounds: bool = False
+) -> DataFrame:
+    """Profile every group of ``keys``; input rows need category_id and interaction_type.
 
-    Structured Streaming allows one aggregation per query, so the distinct
-    category count keeps the per-key category set as state (bounded by the
-    number of categories, not by traffic). Wrapping the id in a struct keeps a
-    null category as a member.
+    Rows are counted as they come: repeats count, and no time filter is applied
+    here (see :func:`botsieve.sources.interactions.with_event_time`). With
+    ``time_bounds`` the first and last event times are added as
+    ``first_event`` and ``last_event``.
     """
-    return [
-        F.count(F.lit(1)).alias("request_count"),
-        F.size(F.collect_set(F.struct(F.col("category_id")))).cast("long").alias("category_count"),
-        F.count_if(F.col("interaction_type") == "click").alias("clicks"),
-        F.count_if(F.col("interaction_type") == "view").alias("views"),
-    ]
+    names = [interactions.select(k).columns[0] for k in _keys(keys)]
+    return sum_categories(count_categories(interactions, keys, time_bounds), names, time_bounds)

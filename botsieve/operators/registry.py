@@ -7,6 +7,8 @@ The registry keeps one row per detection. Its columns name the flags plainly
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,10 @@ LATEST_ORDER = [
 ]
 
 
-def verdicts_to_registry(verdicts: DataFrame, register_date: Column) -> DataFrame:
-    """Registry rows for verdicts; a null address is stored as the text ``null``."""
+def verdicts_to_registry(verdicts: DataFrame, register_date: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Registry rows for verdicts, after the columns ``keep``; a null address is stored as the text ``null``."""
     return verdicts.select(
+        *keep,
         F.coalesce(F.col("ip"), F.lit("null")).alias("ip"),
         F.col("high_click_ratio").alias("ratio"),
         F.col("too_many_requests").alias("tot_requests"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULT_THRESHOLDS, Thresholds
@@ -36,8 +36,11 @@ def apply_rules(profiles: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
     )
 
 
+def is_bot() -> Column:
+    """Whether a verdict has at least one flag set."""
+    return F.col("high_click_ratio") | F.col("too_many_requests") | F.col("too_many_categories")
+
+
 def only_bots(verdicts: DataFrame) -> DataFrame:
     """Keep verdicts with at least one flag set."""
-    return verdicts.where(
-        F.col("high_click_ratio") | F.col("too_many_requests") | F.col("too_many_categories")
-    )
+    return verdicts.where(is_bot())

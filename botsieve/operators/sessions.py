@@ -11,7 +11,8 @@ time buckets as wide as the gap instead:
 * a bucket starts a new session when its first event is at least ``gap``
   after the previous non-empty bucket's last event; ordering buckets per
   address touches at most (time span / gap) rows per address, however busy;
-* rows then join back to their bucket's session.
+* counts per (address, bucket, category), never single rows, then join their
+  bucket's session and are summed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.operators.profile import profile_addresses
+from botsieve.operators.profile import count_categories, sum_categories
 from botsieve.sources.interactions import with_event_time
 
 SESSION_COLUMNS = [
@@ -34,8 +35,8 @@ SESSION_COLUMNS = [
 ]
 
 
-def with_sessions(interactions: DataFrame, gap_seconds: float = 1800, key: str = "ip") -> DataFrame:
-    """Timed rows with ``session``: the ordinal of the row's session within its key."""
+def session_profiles(interactions: DataFrame, gap_seconds: float = 1800, key: str = "ip") -> DataFrame:
+    """Per address and session: first and last event, requests, categories, clicks, views, ratio."""
     width = F.lit(round(gap_seconds * 1_000_000))
     micros = F.unix_micros(F.col("event_time"))
     timed = with_event_time(interactions).withColumn("_bucket", ((micros - F.pmod(micros, width)) / width).cast("long"))
@@ -56,16 +57,15 @@ def with_sessions(interactions: DataFrame, gap_seconds: float = 1800, key: str =
         F.col("_bucket").alias("_b"),
         F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("long").alias("session"),
     )
-    joined = timed.join(
+    counts = count_categories(timed, [key, "_bucket"], time_bounds=True).join(
         sessions, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_bucket") == F.col("_b"))
     )
-    return joined.drop("_key", "_b", "_bucket")
-
-
-def session_profiles(interactions: DataFrame, gap_seconds: float = 1800, key: str = "ip") -> DataFrame:
-    """Per address and session: first and last event, requests, categories, clicks, views, ratio."""
-    rows = with_sessions(interactions, gap_seconds, key)
-    profiles = profile_addresses(rows, [key, "session"], time_bounds=True)
+    per_category = counts.groupBy(key, "session", "category_id").agg(
+        *[F.sum(c).alias(c) for c in ("requests", "clicks", "views")],
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+    )
+    profiles = sum_categories(per_category, [key, "session"], time_bounds=True)
     return profiles.select(
         F.col(key).alias("ip"),
         F.col("first_event").alias("session_start"),

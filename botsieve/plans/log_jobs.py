@@ -54,9 +54,9 @@ def check_category_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categories.category_sets(parsed, "ip", min_members=6)
 
 
-def export_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write interactions as logger-dialect JSON lines to a folder; return the lines written."""
-    out = run_dir(spark, "export_json_lines")
+def export_json_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write interactions as logger-dialect JSON lines to ``path`` (a new folder); return the lines written."""
+    out = path or run_dir(spark, "export_json_lines")
     write_json_lines(load_interactions(spark, tables_dir), out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
@@ -71,9 +71,9 @@ def write_json_lines(interactions: DataFrame, path: str) -> None:
     lines.write.option("compression", "gzip").text(path)
 
 
-def replay_log_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish every stored line as a keyless message, here into a message folder."""
-    out = run_dir(spark, "replay_log_to_topic")
+def replay_log_to_topic(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Publish every stored line as a keyless message, here into a message folder (``path``, a new one)."""
+    out = path or run_dir(spark, "replay_log_to_topic")
     write_messages(logs.lines_as_messages(load_lines(spark, tables_dir)), out)
     return spark.read.parquet(out)
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsieve.config import run_dir, use_utc
+from botsieve.operators.profile import profile_addresses
+from botsieve.operators.rules import apply_rules, is_bot
 from botsieve.operators.windows import tumbling_window
 from botsieve.plans import detection
 from botsieve.plans.interaction_jobs import verdict_sql
@@ -163,10 +165,13 @@ def lateness(timed: DataFrame, delay_minutes: int = 10, max_lag_days: int = 30)
     )
 
 
-EVENT_LATENESS_SQL = DECODED_RECORDS_SQL.replace(
+# The same with the time at which the topic received the record.
+STAMPED_RECORDS_SQL = DECODED_RECORDS_SQL.replace(
     'SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", value FROM wire_messages',
     'SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", "timestamp", value FROM wire_messages',
-) + """
+)
+
+EVENT_LATENESS_SQL = STAMPED_RECORDS_SQL + """
 , lags AS (
   SELECT topic, partition, epoch_ms("timestamp") - epoch_ms(event_time) AS ms FROM dec WHERE event_time IS NOT NULL
 )
@@ -202,26 +207,27 @@ def late_rows_by_batch(spark: SparkSession, tables_dir: str, window: str = "60 s
     decoded = topic.decode_messages(load_messages(spark, tables_dir))
     timed = decoded.where(F.col("event_time").isNotNull()).distinct()
     offsets = read_table(spark, tables_dir, "batch_offsets").dropDuplicates(["batch_id", "topic", "partition"])
-    batched = topic.assign_batches(timed, offsets)
+    # One pass over the records leaves a small table, which then serves both the watermarks and the counts.
+    end = tumbling_window(F.col("event_time"), window).getField("end")
+    windows = topic.assign_batches(timed, offsets).groupBy(
+        "batch_id", end.alias("_end"), F.col("ip").isNotNull().alias("_addressed")
+    ).agg(F.count(F.lit(1)).alias("_rows"), F.max("event_time").alias("_latest"))
+    path = run_dir(spark, "batch_windows")
+    windows.write.parquet(path)
+    windows = spark.read.schema(windows.schema).parquet(path)
     # Every timed row moves the watermark, with or without an address.
     per_batch = offsets.select("batch_id").distinct().join(
-        batched.groupBy("batch_id").agg(F.max("event_time").alias("_latest")), "batch_id", "left"
+        windows.groupBy("batch_id").agg(F.max("_latest").alias("_latest")), "batch_id", "left"
     )
     before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     delay = F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
     marks = per_batch.select("batch_id", (F.max("_latest").over(before) - delay).alias("watermark"))
-    rows = batched.where(F.col("ip").isNotNull()).withColumn(
-        "_end", tumbling_window(F.col("event_time"), window).getField("end")
-    )
     # One row per recorded batch: broadcast it when the offset log is small
     # enough (counted on the offset log, not on the traffic), else join by shuffle.
     batch_count = offsets.select("batch_id").distinct().count()
     marks_side = F.broadcast(marks) if batch_count <= MAX_BROADCAST_BATCHES else marks
-    flagged = rows.join(marks_side, "batch_id").withColumn(
-        "_late", F.coalesce(F.col("_end") <= F.col("watermark"), F.lit(False))
-    )
-    counts = flagged.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if("_late").alias("late_rows")
+    counts = windows.where("_addressed").join(marks_side, "batch_id").groupBy("batch_id").agg(
+        F.sum("_rows").alias("rows"), F.sum(F.when(F.col("_end") <= F.col("watermark"), F.col("_rows"))).alias("late_rows")
     )
     return marks.join(counts, "batch_id", "left").select(
         "batch_id",
@@ -250,3 +256,72 @@ SELECT m.batch_id, count(x.batch_id) AS rows,
 FROM marks m LEFT JOIN (SELECT * FROM batched WHERE ip IS NOT NULL) x ON x.batch_id = m.batch_id
 GROUP BY m.batch_id, m.watermark
 """
+
+
+def audit_stream_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which bots the stream's batch boundaries hide or invent.
+
+    The registry stream scores every micro-batch alone. Per address that is a bot
+    over the whole topic or in at least one recorded batch: whether it is one
+    overall, how many batches flag it, and how many hold a row of it.
+    """
+    landed = topic.landed_part(spark.read.schema(DECODED_RECORD_SCHEMA).parquet(land_dump(spark, tables_dir)))
+    offsets = read_table(spark, tables_dir, "batch_offsets").dropDuplicates(["batch_id", "topic", "partition"])
+    batched = topic.assign_batches(landed, offsets)
+    per_batch = apply_rules(profile_addresses(batched, ["batch_id", "ip"]), keys=("batch_id", "ip"))
+    verdicts = detection.profile_ips(landed).select(
+        "ip", is_bot().alias("overall"), F.lit(0).alias("flagged"), F.lit(0).alias("present")
+    ).unionByName(
+        per_batch.select("ip", F.lit(False).alias("overall"), is_bot().cast("int").alias("flagged"), F.lit(1).alias("present"))
+    )
+    return verdicts.groupBy("ip").agg(
+        F.max("overall").alias("flagged_overall"),
+        F.sum("flagged").alias("flagged_batches"),
+        F.sum("present").alias("batches"),
+    ).where("flagged_overall OR flagged_batches > 0")
+
+
+AUDIT_STREAM_VERDICTS_SQL = DECODED_RECORDS_SQL + f"""
+, batched AS (
+  SELECT d.*, r.batch_id
+  FROM dec d JOIN (SELECT DISTINCT batch_id, topic, partition, start_offset, end_offset FROM batch_offsets) r
+    ON d.topic = r.topic AND d.partition = r.partition AND d."offset" >= r.start_offset AND d."offset" < r.end_offset
+  WHERE d.event_time IS NOT NULL
+)
+SELECT ip, bool_or(o) AS flagged_overall, sum(f)::BIGINT AS flagged_batches, sum(b)::BIGINT AS batches
+FROM (
+  SELECT ip, true AS o, 0 AS f, 0 AS b FROM ({verdict_sql("dec")})
+  UNION ALL SELECT ip, false, 1, 0 FROM ({verdict_sql("batched", keys="batch_id, ip")})
+  UNION ALL SELECT ip, false, 0, 1 FROM (SELECT DISTINCT batch_id, ip FROM batched)
+) GROUP BY ip HAVING bool_or(o) OR sum(f) > 0
+"""
+
+
+def repair_topic_messages(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Rewrite a topic dump so that every event in it is in the consumer's dialect.
+
+    Messages go to ``path`` (a new folder), partitioned by status: the repaired
+    ones beside those that hold no JSON object. Returns the fields of the repaired ones.
+    """
+    path = path or run_dir(spark, "repaired_messages")
+    topic.repair_messages(load_messages(spark, tables_dir)).distinct().write.partitionBy("status").parquet(path)
+    written = spark.read.schema(
+        "topic string, partition int, offset long, key binary, value binary, status string"
+    ).parquet(path)
+    event = F.from_json(F.col("value").cast("string"), "unix_time long, category_id long, ip string, interactionType string")
+    return written.where(F.col("status") == topic.REPAIRED).select(*topic.RECORD_KEY, event.alias("e")).select(
+        *topic.RECORD_KEY, "e.unix_time", "e.category_id", "e.ip", F.col("e.interactionType").alias("interaction_type")
+    )
+
+
+REPAIR_TOPIC_MESSAGES_SQL = DECODED_RECORDS_SQL + """
+, told AS (
+  SELECT *, json_exists(o, '$.type') AND NOT json_exists(o, '$.interactionType') AS log,
+         CASE WHEN json_type(o, '$.unix_time') IN ('UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(o, '$.unix_time') AS HUGEINT) END AS stamp
+  FROM dec WHERE o IS NOT NULL
+)
+SELECT topic, partition, "offset", TRY_CAST(CASE WHEN log THEN stamp * 1000 ELSE stamp END AS BIGINT) AS unix_time, category_id, ip,
+       CASE WHEN NOT log THEN interaction_type WHEN json_type(o, '$.type') = 'VARCHAR' THEN o ->> '$.type' END AS interaction_type
+FROM told
+"""

@@ -50,6 +50,17 @@ VERDICT_SCHEMA = T.StructType(
     ]
 )
 
+# Running totals of an address in one category.
+CATEGORY_COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("ip", T.StringType(), True),
+        T.StructField("category_id", T.LongType(), True),
+        T.StructField("requests", T.LongType(), True),
+        T.StructField("clicks", T.LongType(), True),
+        T.StructField("views", T.LongType(), True),
+    ]
+)
+
 # Bot registry rows: the registry names the flags plainly and the numbers *_amount.
 REGISTRY_SCHEMA = T.StructType(
     [
@@ -78,6 +89,9 @@ def with_batch_id(schema: T.StructType) -> T.StructType:
 
 
 LANDED_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields[:3], *INTERACTION_SCHEMA.fields])
+MARKED_SCHEMA = T.StructType(
+    [*LANDED_SCHEMA.fields, T.StructField("known_bot", T.BooleanType(), True), T.StructField("registered_at", T.LongType(), True)]
+)
 QUARANTINE_SCHEMA = T.StructType(
     [*MESSAGE_SCHEMA.fields[:3], T.StructField("value", T.BinaryType(), True), T.StructField("reason", T.StringType(), True)]
 )

@@ -8,10 +8,11 @@ anything that is not a JSON object decodes to four nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.functions.payloads import (
+    consumer_payload,
     has_key,
     payload_text,
     with_json_fields,
@@ -149,6 +150,10 @@ def split_decoded(messages: DataFrame, keep: list[str] | None = None) -> tuple[D
     return landed_part(df, keep), quarantine_part(df, keep)
 
 
+def _is_log_event(obj: Column) -> Column:
+    return has_key(obj, "type") & ~has_key(obj, "interactionType")
+
+
 def with_payload_dialect(messages: DataFrame, out: str = "dialect") -> DataFrame:
     """Add which wire format each payload uses: null, quoted, log, consumer or damaged.
 
@@ -164,12 +169,55 @@ def with_payload_dialect(messages: DataFrame, out: str = "dialect") -> DataFrame
         F.when(F.col("value").isNull(), F.lit("null"))
         .when(F.col("_obj").isNull(), F.lit("damaged"))
         .when(~direct, F.lit("quoted"))
-        .when(has_key(F.col("_obj"), "type") & ~has_key(F.col("_obj"), "interactionType"), F.lit("log"))
+        .when(_is_log_event(F.col("_obj")), F.lit("log"))
         .otherwise(F.lit("consumer"))
     )
     return df.withColumn(out, dialect).drop("_obj", "_obj_text", "_obj_inner")
 
 
+REPAIRED = "repaired"
+
+
+def repair_messages(messages: DataFrame) -> DataFrame:
+    """Every record as a keyless message in the consumer's dialect, whichever dialect it came in.
+
+    Events in the traffic logger's dialect get their seconds turned into
+    milliseconds and their type key renamed. Wrapping, trailing commas and
+    unknown keys go; fields of a wrong JSON type become null. ``status`` is
+    ``repaired``, or why a record holds no event and keeps its value
+    (``null_value``, ``not_object``).
+    """
+    df = with_payload_object(messages.select(*RECORD_KEY, "value"))
+    df = with_json_fields(
+        df.withColumn("_log", _is_log_event(F.col("_obj"))),
+        "_obj",
+        {
+            "_time": ("unix_time", "bigint"),
+            "category_id": ("category_id", "bigint"),
+            "ip": ("ip", "string"),
+            "_log_type": (LOGGER_KEYS["type"], "string"),
+            "_consumer_type": (CONSUMER_KEYS["type"], "string"),
+        },
+    )
+    event = consumer_payload(
+        F.when(F.col("_log"), F.try_multiply(F.col("_time"), F.lit(1000).cast("long"))).otherwise(F.col("_time")),
+        F.col("category_id"),
+        F.col("ip"),
+        F.when(F.col("_log"), F.col("_log_type")).otherwise(F.col("_consumer_type")),
+    )
+    status = (
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(F.col("_obj").isNull(), F.lit("not_object"))
+        .otherwise(F.lit(REPAIRED))
+    )
+    return df.select(
+        *RECORD_KEY,
+        F.lit(None).cast("binary").alias("key"),
+        F.when(F.col("_obj").isNull(), F.col("value")).otherwise(event).alias("value"),
+        status.alias("status"),
+    )
+
+
 def decode_logger_lines(df: DataFrame, obj: str) -> DataFrame:
     """Add the four interaction columns from a traffic-logger object (seconds, key ``type``)."""
     return with_interaction_fields(df, obj, LOGGER_KEYS, "seconds")

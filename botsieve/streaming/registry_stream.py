@@ -26,6 +26,7 @@ from botsieve.sources import topic
 from botsieve.streaming.batches import replace_batch
 
 REGISTRY_STREAM_COLUMNS = ["batch_id", *REGISTRY_COLUMNS]
+COMMIT_SCHEMA = "batch_id long, committed_at timestamp"
 
 
 def score_messages(
@@ -99,6 +100,36 @@ def start_registry_stream(
     return query.start()
 
 
+def resume_registry(
+    messages: DataFrame,
+    offsets: DataFrame,
+    registry_path: str,
+    commits_path: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> list[int]:
+    """Redo the micro-batches that a stopped stream planned but never committed; return their ids.
+
+    ``offsets`` is the stream's offset log (batch_id, topic, partition,
+    start_offset, end_offset, committed_at). Only records in the ranges of
+    uncommitted batches are decoded. What a batch wrote before the stop is
+    replaced, and its commit is then recorded at ``commits_path``, so that
+    running this again finds nothing left to do.
+    """
+    spark = messages.sparkSession
+    spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(commits_path)
+    planned = offsets.where(F.col("committed_at").isNull()).dropDuplicates(["batch_id", "topic", "partition"])
+    pending = planned.join(spark.read.schema(COMMIT_SCHEMA).parquet(commits_path), "batch_id", "left_anti")
+    # Spark plans a batch only after the one before it is committed, so these are few.
+    redone = [r[0] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
+    write = registry_batch_writer(registry_path, thresholds)
+    for batch_id in redone:
+        ranges = planned.where(F.col("batch_id") == batch_id)
+        write(topic.assign_batches(messages.select(*topic.RECORD_KEY, "value"), ranges), batch_id)
+        done = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.current_timestamp().alias("committed_at"))
+        done.write.mode("append").parquet(commits_path)
+    return redone
+
+
 def read_stream_registry(spark: SparkSession, registry_path: str) -> DataFrame:
     """The registry written by the stream, with its batch ids (empty before any bot)."""
     return spark.read.schema(with_batch_id(REGISTRY_SCHEMA)).parquet(registry_path).select(*REGISTRY_STREAM_COLUMNS)

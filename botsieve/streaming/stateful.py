@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.config import DEFAULT_THRESHOLDS, Thresholds
-from botsieve.operators.profile import VERDICT_COLUMNS, running_profile_aggs
+from botsieve.operators.profile import VERDICT_COLUMNS, count_categories, sum_categories
 from botsieve.operators.rules import apply_rules, only_bots
 from botsieve.plans.detection import WINDOWED_VERDICT_COLUMNS
-from botsieve.schemas import VERDICT_SCHEMA, WINDOWED_VERDICT_SCHEMA, with_batch_id
+from botsieve.schemas import CATEGORY_COUNT_SCHEMA, WINDOWED_VERDICT_SCHEMA, with_batch_id
 from botsieve.sources.interactions import with_event_time, with_ip
 from botsieve.streaming.batches import replace_batch
 
@@ -38,14 +38,8 @@ def windowed_detection(
     watermarked = with_event_time(interactions).withWatermark("event_time", delay)
     timed = watermarked.where(F.col("ip").isNotNull() | F.col("event_time").isNull())
     # State is a row of counters per category, and per address once a window has closed; never a set that grows.
-    per_category = timed.groupBy(F.window("event_time", window).alias("_w"), "ip", "category_id").agg(
-        F.count(F.lit(1)).alias("requests"),
-        *[F.count_if(F.col("interaction_type") == kind).alias(f"{kind}s") for kind in ("click", "view")],
-    )
-    profiles = per_category.groupBy("_w", "ip").agg(
-        F.sum("requests").alias("request_count"), F.count(F.lit(1)).alias("category_count"),
-        F.sum("clicks").alias("clicks"), F.sum("views").alias("views"),
-    )
+    per_category = count_categories(timed, [F.window("event_time", window).alias("_w"), "ip"])
+    profiles = sum_categories(per_category, ["_w", "ip"])
     profiles = profiles.select(
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "ip",
         "request_count", "category_count", "clicks", "views",
@@ -54,16 +48,19 @@ def windowed_detection(
     return only_bots(verdicts).select(*WINDOWED_VERDICT_COLUMNS)
 
 
-def running_verdicts(interactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Verdict of every address over everything read so far, flagged or not.
+def running_counts(interactions: DataFrame) -> DataFrame:
+    """Requests, clicks and views of every address in every category, over everything read so far.
 
-    Run it in complete mode (:func:`start_running_sink`) or, at scale, in
-    update mode (:func:`start_running_updates`); the state per address is its
-    counters and its set of categories.
+    State is one row of counters per address and category, so an address that
+    invents categories adds small rows, spread over all tasks. Run it in
+    complete mode (:func:`start_running_sink`) or, at scale, in update mode
+    (:func:`start_running_updates`); the rules are applied when reading.
     """
-    timed = with_ip(with_event_time(interactions))
-    profiles = timed.groupBy("ip").agg(*running_profile_aggs())
-    return apply_rules(profiles, thresholds).select(*VERDICT_COLUMNS)
+    return count_categories(with_ip(with_event_time(interactions)))
+
+
+def _bots(counts: DataFrame, thresholds: Thresholds) -> DataFrame:
+    return only_bots(apply_rules(sum_categories(counts), thresholds)).select(*VERDICT_COLUMNS)
 
 
 def read_windowed(spark, path: str) -> DataFrame:
@@ -86,73 +83,50 @@ def start_windowed_sink(
     return writer.start()
 
 
-def start_running_sink(
-    verdicts: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Write the complete verdict table after every micro-batch (complete mode).
-
-    ``verdicts`` is :func:`running_verdicts`. Each batch's full result goes to
-    its own ``batch_id=N`` partition (replaced if Spark re-runs the batch), so
-    nothing earlier is deleted and the current bots are the flagged rows of
-    the newest partition (:func:`read_current_bots`); an address that stopped
-    being a bot is still present there, unflagged. The aggregation state
-    itself lives in the checkpoint.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        replace_batch(batch, batch_id, path)
+def start_running_sink(counts: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write all counters after every micro-batch (complete mode).
 
-    writer = (
-        verdicts.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint_path)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def read_current_bots(spark, path: str) -> DataFrame:
-    """The bots among the verdicts written by the newest micro-batch of a running detector."""
-    written = spark.read.schema(with_batch_id(VERDICT_SCHEMA)).parquet(path)
-    newest = written.agg(F.max("batch_id").alias("batch_id"))
-    return only_bots(written.join(newest, "batch_id")).select(*VERDICT_COLUMNS)
+    ``counts`` is :func:`running_counts`. Each batch's full table goes to its own
+    ``batch_id=N`` folder (replaced if Spark re-runs the batch), so nothing
+    earlier is deleted; :func:`read_current_bots` reads the newest one.
+    """
+    return _start(counts, "complete", path, checkpoint_path, trigger)
 
 
 def start_running_updates(
-    verdicts: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None
+    counts: DataFrame, path: str, checkpoint_path: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append the verdicts that changed in each micro-batch (update mode).
-
-    Complete mode re-emits every address on every trigger; update mode emits
-    only the addresses whose aggregates changed, so each batch writes a
-    volume proportional to its own traffic. Rows go to the batch's
-    ``batch_id=N`` partition (replaced if Spark re-runs the batch). The current
-    verdict of an address is its row from the newest batch that touched it
-    (:func:`read_current_bots_from_updates`); unflagged rows are kept so a
-    reversed verdict overrides an earlier flag.
+    """Append the counters that changed in each micro-batch (update mode).
+
+    Complete mode writes every address on every trigger; update mode writes a
+    volume proportional to the batch's own traffic. The newest row of an address
+    and category counts (:func:`read_current_bots_from_updates`).
     """
+    return _start(counts, "update", path, checkpoint_path, trigger)
+
 
+def _start(counts: DataFrame, mode: str, path: str, checkpoint_path: str, trigger: dict | None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         replace_batch(batch, batch_id, path)
 
-    writer = (
-        verdicts.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    writer = counts.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint_path)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
-def read_current_bots_from_updates(spark, path: str) -> DataFrame:
-    """Current bots from an update log: the newest row of each address, if flagged.
+def read_current_bots(spark, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The bots by the counters that the newest micro-batch of a complete-mode detector wrote."""
+    written = spark.read.schema(with_batch_id(CATEGORY_COUNT_SCHEMA)).parquet(path)
+    newest = written.agg(F.max("batch_id").alias("batch_id"))
+    return _bots(written.join(newest, "batch_id"), thresholds)
+
+
+def read_current_bots_from_updates(spark, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The bots by the newest counters of each address and category in an update log.
 
-    ``max`` over a struct led by the batch id picks each address's newest row
-    in one aggregate that combines map-side.
+    Counters only grow, so the greatest values are the newest: an aggregate that combines map-side.
     """
-    updates = spark.read.schema(with_batch_id(VERDICT_SCHEMA)).parquet(path)
-    rest = [c for c in VERDICT_COLUMNS if c != "ip"]
-    newest = updates.groupBy("ip").agg(F.max(F.struct("batch_id", *rest)).alias("_v"))
-    return only_bots(newest.select("ip", *[F.col(f"_v.{c}").alias(c) for c in rest])).select(*VERDICT_COLUMNS)
+    updates = spark.read.schema(with_batch_id(CATEGORY_COUNT_SCHEMA)).parquet(path)
+    newest = updates.groupBy("ip", "category_id").agg(*[F.max(c).alias(c) for c in ("requests", "clicks", "views")])
+    return _bots(newest, thresholds)

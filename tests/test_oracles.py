@@ -39,6 +39,8 @@ JOBS = [
     (traffic_jobs, "remove_bot_traffic"),
     (traffic_jobs, "category_clicks_without_bots"),
     (traffic_jobs, "session_bots"),
+    (wire_jobs, "audit_stream_verdicts"),
+    (wire_jobs, "repair_topic_messages"),
 ]
 
 
@@ -71,6 +73,14 @@ def test_registry_jobs_score_like_detect_bots(spark, data_root, folder):
     assert merged.count() == merged.select("ip").distinct().count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_registry_matches_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(
+        registry_jobs.daily_bot_registry(spark, tables).drop("register_date"), registry_jobs.DAILY_BOT_REGISTRY_SQL, tables
+    )
+
+
 def test_landed_dump_holds_interactions_and_quarantine(spark, data_root):
     from botsieve.schemas import DECODED_RECORD_SCHEMA
     from botsieve.sources import topic

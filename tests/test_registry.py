@@ -2,9 +2,18 @@
 
 from pyspark.sql import functions as F
 
+from botsieve.config import Thresholds
 from botsieve.operators.registry import latest_verdicts, merge_registry, verdicts_to_registry
-from botsieve.plans.registry_jobs import append_to_registry, read_registry, upsert_registry
+from botsieve.plans.registry_jobs import (
+    append_to_registry,
+    import_registry,
+    read_daily_registry,
+    read_registry,
+    register_days,
+    upsert_registry,
+)
 from botsieve.schemas import REGISTRY_SCHEMA, VERDICT_SCHEMA
+from tests.helpers import at, interactions
 
 
 def reg(spark, rows):
@@ -61,3 +70,18 @@ def test_registry_without_rows_reads_empty(spark, scratch):
     v = spark.createDataFrame([], VERDICT_SCHEMA)
     append_to_registry(v, scratch + "/registry", register_date=1)
     assert read_registry(spark, scratch + "/registry").count() == 0
+
+
+def test_repeated_day_replaces_its_rows(spark, scratch):
+    path = scratch + "/daily"
+    limits = Thresholds(max_requests=1, max_categories=9, max_ratio=9.0)
+    import_registry(reg(spark, [("old", False, False, True, 10, 0.5, 3, 6)] * 2), path)
+    register_days(interactions(spark, [(at(12, 0), 1, "a", "view")] * 2 + [(at(1, 0, day=13), 1, None, "view")] * 2), path, limits, 1)
+
+    def rows():
+        return sorted((str(r["run_day"]), r["ip"], r["register_date"]) for r in read_daily_registry(spark, path).collect())
+
+    assert rows() == [("2018-01-12", "a", 1), ("2018-01-13", "null", 1), ("None", "old", 10), ("None", "old", 10)]
+    # The day again, now without a bot: its row goes, all others stay.
+    register_days(interactions(spark, [(at(12, 0), 1, "a", "view")]), path, limits, 2)
+    assert rows() == [("2018-01-13", "null", 1), ("None", "old", 10), ("None", "old", 10)]

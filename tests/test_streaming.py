@@ -43,23 +43,23 @@ def test_windowed_stream_drops_late_rows(spark, scratch):
 
 def test_running_stream_counts_everything(spark, scratch):
     def start(stream):
-        det = stateful.running_verdicts(stream, NEVER)
+        det = stateful.running_counts(stream)
         return stateful.start_running_sink(det, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
 
     run_batches(spark, scratch, LATE_BATCHES, INTERACTION_SCHEMA, start)
     got = sorted((r["ip"], r["request_count"], r["category_count"])
-                 for r in stateful.read_current_bots(spark, f"{scratch}/out").collect())
+                 for r in stateful.read_current_bots(spark, f"{scratch}/out", NEVER).collect())
     assert got == [("a", 4, 4), ("b", 3, 1)]
 
 
 def test_running_updates_match_complete_mode(spark, scratch):
     def start(stream):
-        det = stateful.running_verdicts(stream, NEVER)
+        det = stateful.running_counts(stream)
         return stateful.start_running_updates(det, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
 
     run_batches(spark, scratch, LATE_BATCHES, INTERACTION_SCHEMA, start)
     got = sorted((r["ip"], r["request_count"], r["category_count"])
-                 for r in stateful.read_current_bots_from_updates(spark, f"{scratch}/out").collect())
+                 for r in stateful.read_current_bots_from_updates(spark, f"{scratch}/out", NEVER).collect())
     assert got == [("a", 4, 4), ("b", 3, 1)]
     # Only changed addresses are written: batch 1 touched b alone.
     assert spark.read.parquet(f"{scratch}/out").where("batch_id = 1").count() == 1
@@ -71,13 +71,13 @@ def test_running_updates_reverse_verdicts(spark, scratch):
                [(at(12, 1), 1, "a", "view")] * 5]
 
     def start(stream):
-        det = stateful.running_verdicts(stream, ratio_only)
+        det = stateful.running_counts(stream)
         return stateful.start_running_updates(det, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
 
     run_batches(spark, scratch, batches[:1], INTERACTION_SCHEMA, start)
-    assert stateful.read_current_bots_from_updates(spark, f"{scratch}/out").count() == 1
+    assert stateful.read_current_bots_from_updates(spark, f"{scratch}/out", ratio_only).count() == 1
     run_batches(spark, scratch, batches[1:], INTERACTION_SCHEMA, start, first=1)
-    assert stateful.read_current_bots_from_updates(spark, f"{scratch}/out").count() == 0
+    assert stateful.read_current_bots_from_updates(spark, f"{scratch}/out", ratio_only).count() == 0
 
 
 def test_running_stream_verdicts_reverse(spark, scratch):
@@ -85,13 +85,13 @@ def test_running_stream_verdicts_reverse(spark, scratch):
     batches = [[(at(12, 0), 1, "a", "click")] * 3 + [(at(12, 0), 1, "a", "view")], [(at(12, 1), 1, "a", "view")] * 5]
 
     def start(stream):
-        det = stateful.running_verdicts(stream, ratio_only)
+        det = stateful.running_counts(stream)
         return stateful.start_running_sink(det, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
 
     run_batches(spark, scratch, batches[:1], INTERACTION_SCHEMA, start)
-    assert stateful.read_current_bots(spark, f"{scratch}/out").count() == 1
+    assert stateful.read_current_bots(spark, f"{scratch}/out", ratio_only).count() == 1
     run_batches(spark, scratch, batches[1:], INTERACTION_SCHEMA, start, first=1)
-    assert stateful.read_current_bots(spark, f"{scratch}/out").count() == 0
+    assert stateful.read_current_bots(spark, f"{scratch}/out", ratio_only).count() == 0
 
 
 def message(offset, millis, ip, kind="view", category=1):
@@ -243,3 +243,40 @@ def test_landing_restart_after_partial_write_lands_each_record_once(spark, scrat
         q.awaitTermination()
         assert sorted(r["offset"] for r in landing.read_landed(spark, f"{scratch}/land").collect()) == [0, 1, 2, 3, 4]
         assert [r["offset"] for r in landing.read_quarantine(spark, f"{scratch}/q").collect()] == [5]
+
+
+def test_resumed_registry_redoes_only_uncommitted_batches(spark, scratch):
+    # Batch 0 is committed. Batch 1 was stopped; its first three records alone look like a bot's.
+    limits = Thresholds(max_requests=1000, max_categories=1000, max_ratio=2.0)
+    kinds = ["click"] * 4 + ["view"] + ["click"] * 3 + ["view"] * 3
+    messages = spark.createDataFrame([message(i, 1515759000000 + i, "x", kind) for i, kind in enumerate(kinds)], MESSAGE_SCHEMA)
+    when = dt.datetime(2018, 1, 12)
+    offsets = spark.createDataFrame(
+        [(0, "eventbot", 0, 0, 5, when), (1, "eventbot", 0, 4, 11, None)],
+        "batch_id long, topic string, partition int, start_offset long, end_offset long, committed_at timestamp",
+    )
+    registry = f"{scratch}/reg"
+    registry_stream.registry_batch_writer(registry, limits)(messages.where("offset BETWEEN 4 AND 7"), 1)
+    assert registry_stream.read_stream_registry(spark, registry).count() == 1
+    redone = [
+        registry_stream.resume_registry(messages, offsets, registry, f"{scratch}/commits", limits) for _ in range(2)
+    ]
+    assert redone == [[1], []]
+    assert registry_stream.read_stream_registry(spark, registry).count() == 0
+
+
+def test_known_bots_are_those_registered_before_arrival(spark, scratch):
+    from botsieve.operators import known_bots
+
+    day = known_bots.DAY_MILLIS
+    registry = spark.createDataFrame(
+        [("a", day + 5), ("a", day + 9), ("a", 3 * day), ("a", day + 9), ("null", 7)], "ip string, register_date long"
+    )
+    by_day = known_bots.registrations_by_day(registry)
+    asked = [("a", 0), ("a", day + 4), ("a", day + 5), ("a", day + 8), ("a", 2 * day), ("a", 3 * day - 1), ("a", 3 * day),
+             ("a", 9 * day), ("b", 9 * day), (None, 6), (None, 7), ("null", 8)]
+    rows = spark.createDataFrame(asked, "ip string, at long")
+    marked = known_bots.mark_known_bots(rows, by_day, known_bots.last_registrations(by_day), F.col("at")).collect()
+    assert {(r["ip"], r["at"]): r["registered_at"] for r in marked} == dict(zip(asked, [
+        None, None, day + 5, day + 5, day + 9, day + 9, 3 * day, 3 * day, None, None, 7, 7], strict=True))
+    assert all(r["known_bot"] == (r["registered_at"] is not None) for r in marked) and len(marked) == len(asked)
