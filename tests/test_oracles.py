@@ -76,9 +76,10 @@ def test_registry_jobs_score_like_detect_bots(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_daily_registry_matches_sql(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
-    assert_same_rows(
-        registry_jobs.daily_bot_registry(spark, tables).drop("register_date"), registry_jobs.DAILY_BOT_REGISTRY_SQL, tables
-    )
+    rows = registry_jobs.daily_bot_registry(spark, tables).drop("register_date")
+    # pandas has no dates, so DuckDB's arrive as midnights.
+    rows = rows.withColumn("run_day", rows["run_day"].cast("timestamp"))
+    assert_same_rows(rows, registry_jobs.DAILY_BOT_REGISTRY_SQL, tables)
 
 
 def test_landed_dump_holds_interactions_and_quarantine(spark, data_root):
