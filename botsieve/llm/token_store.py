@@ -27,6 +27,7 @@ from botsieve.llm.words import text_slices
 BLOCK_TOKENS = 1 << 16
 CHUNK_TOKENS = 1 << 20  # a chunk is closed after the document with which it reaches this size
 TEXT_BYTES_PER_SHARD = 64 << 20
+CACHED_PARTS = 1_000_000  # encoded words that a Python worker keeps, about 250 MB
 
 CHUNK_SCHEMA = (
     "shard long, first_in_shard long, n_tokens long, doc_ids array<bigint>, doc_tokens array<bigint>, "
@@ -64,7 +65,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, shards: int | None
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, first, ids, lengths, tokens, size = TaskContext.get().partitionId(), 0, [], [], [], 0
-        encode = encoder(vocabulary, True).encode
+        encode = encoder(vocabulary, True, CACHED_PARTS).encode
 
         def chunk() -> pa.RecordBatch:
             row = [shard, first, size, ids, lengths, encode_blocks(b"".join(tokens))]

@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-MAX_CACHED_PARTS = 1_000_000  # about 250 MB in each Python worker
+CACHED_PARTS = 400_000  # about 100 MB in each Python worker
 END_OF_DOCUMENT = b"\0\0\0\0"  # id 0 as an unsigned 32-bit integer
 _MARKS = ".,;:!?*&%$#|"
 
@@ -30,13 +30,14 @@ class TextEncoder:
     byte-level vocabularies; otherwise it only separates words, and case is ignored.
     """
 
-    def __init__(self, path: str, keeps_blanks: bool):
+    def __init__(self, path: str, keeps_blanks: bool, cached_parts: int = CACHED_PARTS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.keeps_blanks = keeps_blanks
+        self.cached_parts = cached_parts
         self.cache: dict[str, bytes] = {}
 
     def _parts(self, text: str) -> list[str]:
@@ -55,7 +56,7 @@ class TextEncoder:
         if missing:
             cut = {x: _without_marks(x) for x in missing}
             new = {y for x in cut.values() for y in x if y not in known}
-            if len(known) + len(new) + len(missing) > MAX_CACHED_PARTS:
+            if len(known) + len(new) + len(missing) > self.cached_parts:
                 known = {x: known[x] for x in set().union(*parts, *cut.values()).intersection(known)}
             new = list(new)
             known.update(
@@ -75,6 +76,6 @@ def _without_marks(part: str) -> tuple[str, ...]:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, keeps_blanks: bool) -> TextEncoder:
+def encoder(path: str, keeps_blanks: bool, cached_parts: int = CACHED_PARTS) -> TextEncoder:
     """One encoder for each vocabulary in a Python worker, so that later tasks find its cache filled."""
-    return TextEncoder(path, keeps_blanks)
+    return TextEncoder(path, keeps_blanks, cached_parts)
