@@ -69,8 +69,8 @@ def cluster_settings(
     or decoded rows, a fraction (``shuffle_fraction``) of the input, so the
     initial shuffle partition count aims at ``partition_bytes`` per partition
     of that volume; adaptive execution then coalesces small partitions and
-    splits skewed ones at run time. Streaming state (per-address counters and
-    category sets, per-window profiles) lives in RocksDB instead of executor
+    splits skewed ones at run time. Streaming state (counters per address and
+    category, per-window profiles) lives in RocksDB instead of executor
     heap, with changelog checkpointing so each micro-batch uploads only what
     changed. Apply the result with ``SparkSession.builder.config(map=...)``.
     """
