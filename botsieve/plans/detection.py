@@ -32,9 +32,18 @@ def detect_bots(interactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
     return only_bots(profile_ips(interactions, thresholds))
 
 
-def windowed_profile(interactions: DataFrame, duration: str = "60 seconds") -> DataFrame:
-    """Metrics per tumbling event-time window and address, before any rule."""
+def windowed_profile(interactions: DataFrame, duration: str = "60 seconds", long_windows: bool = False) -> DataFrame:
+    """Metrics per tumbling event-time window and address, before any rule.
+
+    In a short window an address has few rows of each category, so combining
+    them first saves little: the rows are shuffled once, by window and address,
+    for both levels of the profile. Set ``long_windows`` where an address may have
+    more rows in one window than a task should read; they are then combined
+    before a shuffle by category, and shuffled twice.
+    """
     timed = with_event_time(interactions).withColumn("_w", tumbling_window(F.col("event_time"), duration))
+    if not long_windows:
+        timed = timed.select("_w", "ip", "category_id", "interaction_type").repartition("_w", "ip")
     profiles = profile_addresses(timed, ["_w", "ip"])
     return profiles.select(
         F.col("_w.start").alias("window_start"),
@@ -55,9 +64,10 @@ def windowed_bots(
     interactions: DataFrame,
     duration: str = "60 seconds",
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    long_windows: bool = False,
 ) -> DataFrame:
     """Bots per tumbling event-time window and address; no row is late in a bounded input."""
-    profiles = windowed_profile(interactions, duration)
+    profiles = windowed_profile(interactions, duration, long_windows)
     verdicts = apply_rules(profiles, thresholds, keys=("window_start", "window_end", "ip"))
     return only_bots(verdicts).select(*WINDOWED_VERDICT_COLUMNS)
 

@@ -64,3 +64,9 @@ def test_latest_verdicts_use_one_shuffle(spark, data_root):
     text = formatted(registry_jobs.latest_bot_verdicts(spark, os.path.join(data_root, "sf0.001")))
     tree = text.split("\n\n")[0]
     assert tree.count("Exchange") == 1 and "partial_max" in text and "Window" not in tree
+
+
+def test_short_windows_use_one_shuffle(spark, data_root):
+    for job in (interaction_jobs.windowed_profile, interaction_jobs.windowed_bots):
+        tree = formatted(job(spark, os.path.join(data_root, "sf0.001"))).split("\n\n")[0]
+        assert tree.count("Exchange") == 1
