@@ -56,8 +56,8 @@ class TextEncoder:
         if missing:
             cut = {x: _without_marks(x) for x in missing}
             new = {y for x in cut.values() for y in x if y not in known}
-            if len(known) + len(new) + len(missing) > self.cached_parts:
-                known = {x: known[x] for x in set().union(*parts, *cut.values()).intersection(known)}
+            if len(known) + len(new) + len(missing) > self.cached_parts:  # go on with the parts of these texts only
+                known = self.cache = {x: known[x] for x in set().union(*parts, *cut.values()).intersection(known)}
             new = list(new)
             known.update(
                 (x, np.array(y.ids, "<u4").tobytes())

@@ -24,6 +24,15 @@ def test_ids_are_those_of_whole_texts(found):
         assert encoder.encode(found) == want
 
 
+def test_full_cache_goes_on_with_new_words():
+    for (name, keeps_blanks), whole in zip(VOCABULARIES, ENCODERS, strict=True):
+        small = TextEncoder(vocabulary_path(name), keeps_blanks, 50)
+        for k in range(20):
+            own = " ".join(f"word{k}x{j}." for j in range(15))
+            assert small.encode([own, "the"]) == whole.encode([own, "the"])
+            assert any(f"word{k}x14" in x for x in small.cache) and len(small.cache) <= 50
+
+
 def test_packing_gives_every_token_one_place(spark):
     found = packing.pack_documents(documents(spark), vocabulary_path("word_bpe_49k.json"), 256).toPandas()
     sizes = [len(x) // 4 + 1 for x in ENCODERS[0].encode([x or "" for x in texts()])]
