@@ -246,9 +246,9 @@ def linked_sets(sets: list[np.ndarray], sizes: list[int], percent: int) -> list[
     """Links between similar sets that connect whatever similarity connects.
 
     ``sets`` hold shared n-grams only, in the global order; ``sizes`` count all.
-    Sets that are connected already aren't compared again: only those outside
-    the largest component search the tree, and every link between two
-    components has such an end.
+    Sets in the largest component wait instead of searching the tree. Which one is
+    largest can change, so in the end one component is kept, and the waiting sets
+    outside of it search too: of every link between two components, one end has searched.
     """
     root = prefix_tree(sets, sizes)
     above, members = list(range(len(sets))), [1] * len(sets)
@@ -260,10 +260,9 @@ def linked_sets(sets: list[np.ndarray], sizes: list[int], percent: int) -> list[
             k = above[k]
         return k
 
-    for k, own in enumerate(sets):
-        if k and top(k) == largest:
-            continue
-        stack = [(root, 0)]
+    def search(k: int) -> None:
+        nonlocal largest
+        own, stack = sets[k], [(root, 0)]
         while stack:
             node, overlap = stack.pop()
             left = len(own)
@@ -282,6 +281,17 @@ def linked_sets(sets: list[np.ndarray], sizes: list[int], percent: int) -> list[
                     if members[a] > members[top(largest)] or b == largest:
                         largest = a
             stack += [(child, overlap) for child in node.children]
+
+    waiting = []
+    for k in range(len(sets)):
+        if k and top(k) == largest:
+            waiting.append(k)
+        else:
+            search(k)
+    kept = largest
+    for k in waiting:
+        if top(k) != top(kept):
+            search(k)
     return links
 
 

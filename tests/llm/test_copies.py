@@ -1,7 +1,7 @@
 """Exact and near copies against brute force."""
 
 import re
-from itertools import combinations
+from itertools import combinations, permutations
 
 import duckdb
 import numpy as np
@@ -73,3 +73,10 @@ def test_linked_sets_keep_every_connection():
             low, high = sorted((top[a], top[b]))
             top = {k: low if x == high else x for k, x in top.items()}
         assert top == want
+
+
+def test_chains_of_revisions_stay_connected_in_any_order():
+    revisions = [np.arange(2 * k, 2 * k + 20, dtype=np.uint64) for k in range(6)]  # only neighbours are similar
+    for order in permutations(range(6)):
+        links = ngram_join.linked_sets([revisions[k] for k in order], [20] * 6, 80)
+        assert len(links) == 5 and all(abs(order[a] - order[b]) == 1 for a, b in links)
