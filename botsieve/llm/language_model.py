@@ -183,6 +183,11 @@ def class_logs(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
 
+def training_share(docs: DataFrame, number: int) -> DataFrame:
+    """The documents that a round of the training uses. Each document is in one round."""
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number)
+
+
 def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Weights of the class model. They begin with the classes' frequencies and are averaged over tasks after each round."""
     weights = np.zeros((3 * FEATURES + 1, CLASSES), np.float32)
@@ -221,8 +226,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                 total += np.frombuffer(x.as_py(), np.float32)
             return pa.table([group.column("part")[:1], pa.array([(total / seen).astype(np.float32).tobytes()]), pa.array([None], pa.binary()), pa.array([None], pa.binary())], names=list(PACKED))
 
-        half = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(number)), F.lit(ROUNDS)) == number) if ROUNDS > 1 else docs
-        rows = half.select("text").mapInArrow(steps, PACKED_SCHEMA).groupBy("part").applyInArrow(average, PACKED_SCHEMA).collect()
+        rows = training_share(docs, number).select("text").mapInArrow(steps, PACKED_SCHEMA).groupBy("part").applyInArrow(average, PACKED_SCHEMA).collect()
         if rows:
             change = b"".join(r["a"] for r in sorted(rows, key=lambda r: r["part"]))
             weights = weights + np.frombuffer(change, np.float32).reshape(weights.shape)

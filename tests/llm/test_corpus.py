@@ -79,6 +79,14 @@ def test_model_predicts_unseen_texts_better(spark, mid_dir):
     assert held["sum(score)"] > held["sum(base_score)"]
 
 
+def test_every_document_trains_once(spark):
+    docs = spark.range(1000).selectExpr("nullif(id, 7) AS doc_id", "'x' AS text")
+    shares = [language_model.training_share(docs, k) for k in range(language_model.ROUNDS)]
+    used = [r["doc_id"] for x in shares for r in x.collect()]
+    assert len(used) == 1000 and set(used) == {None, *range(1000)} - {7}
+    assert min(x.count() for x in shares) > 400
+
+
 @pytest.mark.parametrize(("module", "label", "least"), [(quality.quality_scores, "quality", 0.9), (toxicity.toxicity_scores, "toxic", 0.9)])
 def test_classifiers_on_held_out_labels(spark, mid_dir, module, label, least):
     scores = module(spark, mid_dir)
