@@ -20,9 +20,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def letter_values(separates: Callable[[int], bool]) -> np.ndarray:
-    """A random number for each byte of a word, 0 for separators; A-Z count as a-z."""
-    lower = [b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)]
+def letter_values(separates: Callable[[int], bool], keeps_case: bool = False) -> np.ndarray:
+    """A random number for each byte of a word, 0 for separators; A-Z count as a-z unless ``keeps_case``."""
+    lower = [b + 32 if 0x41 <= b <= 0x5A and not keeps_case else b for b in range(256)]
     values = mix(np.array(lower, np.uint64) + np.uint64(1)) | np.uint64(1)
     values[[b for b in range(256) if separates(lower[b])]] = 0
     return values
@@ -62,6 +62,28 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         i = j
 
 
+def _borders(terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin and end, in bytes."""
+    n = len(terms)
+    inside = terms != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    stops = inside.copy()
+    stops[:-1] &= ~inside[1:]
+    borders = offsets[(offsets > 0) & (offsets < n)]
+    begins[borders] = inside[borders]
+    stops[borders - 1] = inside[borders - 1]
+    return np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+
+def located_words(
+    data: np.ndarray, offsets: np.ndarray, letters: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``hash_words``, followed by the bytes at which each word begins and ends."""
+    hashes, first = hash_words(data, offsets, letters)
+    return hashes, first, *_borders(letters[data], offsets)
+
+
 def hash_words(
     data: np.ndarray, offsets: np.ndarray, letters: np.ndarray, beginnings: tuple[int, ...] = ()
 ) -> tuple[np.ndarray, ...]:
@@ -76,15 +98,7 @@ def hash_words(
     if n == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), *[np.zeros(0, np.uint64) for _ in beginnings]
     terms = letters[data]
-    inside = terms != 0
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    stops = inside.copy()
-    stops[:-1] &= ~inside[1:]
-    borders = offsets[(offsets > 0) & (offsets < n)]
-    begins[borders] = inside[borders]
-    stops[borders - 1] = inside[borders - 1]
-    begins, stops = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    begins, stops = _borders(terms, offsets)
     powers, inverse = _powers_to(n)
     terms *= powers
     sums = np.zeros(n + 1, np.uint64)
