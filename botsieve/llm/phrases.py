@@ -28,7 +28,7 @@ MAX_WORDS = 4
 MIN_COUNT = 30
 CONTAINED_PERCENT = 80
 TOP_PHRASES = 2000
-SHARDS = 10
+SHARDS = 3
 HELD_PHRASES = 1 << 22  # phrases whose counts a task merges before it passes them on
 TEXT_BYTES_PER_PART = 32 << 20
 
@@ -128,23 +128,33 @@ def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     spark = docs.sparkSession
     words = bit_filter(saved(frequent_in_a_shard(texts, (1,), min_count, 1, parts), "frequent_words"))
     longer = tuple(range(2, max_words + 1))
-    found = saved(frequent_in_a_shard(texts, longer, min_count, SHARDS, -(-parts // 3), words), "frequent_phrases")
+    found = saved(frequent_in_a_shard(texts, longer, min_count, SHARDS, parts, words), "frequent_phrases")
     filters = spark.sparkContext.broadcast((words, bit_filter(found)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, longer_phrases = filters.value
         total: dict[str, int] = {}
-        known, rows, held = np.zeros(0, np.uint64), [], []
+        held: list[tuple[_Slice, int, np.ndarray, np.ndarray]] = []
 
         def merged() -> pa.RecordBatch:
-            hashes, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+            hashes = np.concatenate([x[3] for x in held])
             order = np.argsort(hashes)
-            starts = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
-            many = np.add.reduceat(counts[order], starts)
-            # Rows came in the order in which their phrases were first seen.
-            seen = np.concatenate([x[0] for x in rows])
-            many = many[np.searchsorted(hashes[order][starts], seen)]
-            return batch_of([y for x in rows for y in x[1]], [y for x in rows for y in x[2]], np.concatenate([x[3] for x in rows]), many)
+            hashes = hashes[order]
+            starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))[: len(hashes)])
+            many = np.diff(np.append(starts, len(hashes)))
+            one = order[starts]  # an occurrence of each phrase
+            order = np.argsort(one)
+            one, many = one[order], many[order]
+            cuts = np.searchsorted(one, np.cumsum([0, *(len(x[3]) for x in held)]))
+            langs, phrases, lengths = [], [], np.repeat([x[1] for x in held], np.diff(cuts))
+            before = 0
+            for (piece, k, at, hashes), a, b in zip(held, cuts, cuts[1:], strict=False):
+                at = at[one[a:b] - before]
+                before += len(hashes)
+                text = piece.data.tobytes().lower()
+                phrases += [b" ".join(text[x:y].split()) for x, y in zip(piece.begins[at].tolist(), piece.stops[at + k - 1].tolist(), strict=True)]
+                langs += [piece.langs[x] for x in piece.lang[at].tolist()]
+            return batch_of(langs, phrases, lengths, many)
 
         def batch_of(langs: list[str], phrases: list[bytes], lengths: np.ndarray, many: np.ndarray) -> pa.RecordBatch:
             columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(lengths, pa.int32()), pa.array(many, pa.int64())]
@@ -153,30 +163,15 @@ def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
         for piece in _slices(batches):
             for lang, n in zip(piece.langs, np.bincount(piece.lang, minlength=len(piece.langs)).tolist(), strict=True):
                 total[lang] = total.get(lang, 0) + n
-            text = piece.data.tobytes().lower()
-            new = []
             for k in range(1, max_words + 1):
                 at, hashes = piece.phrases(k, words)
                 if k > 1:
                     passed = passes(longer_phrases, hashes)
                     at, hashes = at[passed], hashes[passed]
-                hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-                if not len(hashes):
-                    continue
-                held.append((hashes, counts))
-                unseen = ~np.isin(hashes, known)
-                at = at[first[unseen]]
-                where = zip(piece.begins[at].tolist(), piece.stops[at + k - 1].tolist(), strict=True)
-                rows.append((
-                    hashes[unseen], [piece.langs[x] for x in piece.lang[at].tolist()],
-                    [b" ".join(text[a:b].split()) for a, b in where], np.full(len(at), k),
-                ))
-                new.append(hashes[unseen])
-            if new:
-                known = np.union1d(known, np.concatenate(new))
-            if sum(len(x) for x, _ in held) >= HELD_PHRASES:
+                held.append((piece, k, at, hashes))
+            if sum(len(x[3]) for x in held) >= HELD_PHRASES:
                 yield merged()
-                known, rows, held = np.zeros(0, np.uint64), [], []
+                held = []
         if held:
             yield merged()
         yield batch_of(list(total), [b""] * len(total), np.zeros(len(total)), np.array(list(total.values()), np.int64))
