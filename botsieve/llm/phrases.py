@@ -29,7 +29,7 @@ MIN_COUNT = 30
 CONTAINED_PERCENT = 80
 TOP_PHRASES = 2000
 SHARDS = 3
-HELD_PHRASES = 1 << 22  # phrases whose counts a task merges before it passes them on
+HELD_PHRASES = 1 << 21  # phrases whose counts a task merges before it passes them on
 TEXT_BYTES_PER_PART = 32 << 20
 
 _MARKS = b".,;:!?\n\v\f\r"
@@ -168,7 +168,8 @@ def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
                 if k > 1:
                     passed = passes(longer_phrases, hashes)
                     at, hashes = at[passed], hashes[passed]
-                held.append((piece, k, at, hashes))
+                held.append((piece, k, at.astype(np.int32 if len(piece.data) < 1 << 31 else np.int64), hashes))
+            del piece.hashes, piece.piece  # only the phrases' places are still needed
             if sum(len(x[3]) for x in held) >= HELD_PHRASES:
                 yield merged()
                 held = []
