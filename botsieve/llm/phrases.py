@@ -31,6 +31,7 @@ TOP_PHRASES = 2000
 SHARDS = 3
 HELD_PHRASES = 1 << 21  # phrases whose counts a task merges before it passes them on
 TEXT_BYTES_PER_PART = 32 << 20
+KEY_BITS = 40  # of a phrase's hash, as far as it only chooses what is counted
 
 _MARKS = b".,;:!?\n\v\f\r"
 WORDS_OF_PIECES = letter_values(lambda b: b in b" \t" + _MARKS)
@@ -59,7 +60,7 @@ class _Slice:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         fits = self.piece[:n] == self.piece[length - 1 :]
         if words is not None:
-            rare = np.concatenate(([0], np.cumsum(~passes(words, self.hashes))))
+            rare = np.concatenate(([0], np.cumsum(~passes(words, _keys(self.hashes)))))
             fits &= rare[length:] == rare[:n]
         at = np.flatnonzero(fits)
         return at, (self.hashes if length == 1 else hash_runs(self.hashes, length))[at]
@@ -71,10 +72,14 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
             yield _Slice(data, offsets, batch.column(1).slice(i, j - i))
 
 
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - KEY_BITS)
+
+
 def frequent_in_a_shard(
     texts: DataFrame, lengths: tuple[int, ...], support: int, shards: int, parts: int, words: np.ndarray | None = None
 ) -> DataFrame:
-    """Hashes of the phrases with at least ``support / shards`` occurrences in one of the shards.
+    """Keys (``hash``) of the phrases with at least ``support / shards`` occurrences in one of the shards.
 
     No phrase with ``support`` occurrences is missing, however unevenly it is spread.
     """
@@ -82,17 +87,18 @@ def frequent_in_a_shard(
     kind = np.min_scalar_type(support)
 
     def pack(held: list[np.ndarray], shard: int) -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
-        part = (hashes >> np.uint64(32)) % np.uint64(parts)
+        keys, counts = np.unique(_keys(np.concatenate(held)), return_counts=True)
+        part = keys % np.uint64(parts)
         order = np.argsort(part, kind="stable")
-        hashes, counts, part = hashes[order], np.minimum(counts, support).astype(kind)[order], part[order]
+        keys, counts, part = keys[order], np.minimum(counts, support).astype(kind)[order], part[order]
         own, starts = np.unique(part, return_index=True)
         cuts = [*starts.tolist(), len(part)]
         columns = [
             pa.array([shard] * len(own), pa.int32()), pa.array(own.astype(np.int32)),
-            *(pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()) for x in (hashes, counts)),
+            *(pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
+              for x in (keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint8), counts)),
         ]
-        return pa.RecordBatch.from_arrays(columns, names=["shard", "part", "hashes", "counts"])
+        return pa.RecordBatch.from_arrays(columns, names=["shard", "part", "low", "high", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, held = TaskContext.get().partitionId() % shards, []
@@ -105,15 +111,17 @@ def frequent_in_a_shard(
             yield pack(held, shard)
 
     def merge(group: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(group.column("hashes").to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), kind)
-        order = np.argsort(hashes)
-        hashes, counts = hashes[order], counts[order].astype(np.int64)
-        starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))[: len(hashes)])
+        low, high, counts = (
+            np.frombuffer(b"".join(group.column(name).to_pylist()), x) for name, x in (("low", np.uint32), ("high", np.uint8), ("counts", kind))
+        )
+        keys = low | (high.astype(np.uint64) << np.uint64(32))
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order].astype(np.int64)
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)])
         often = np.add.reduceat(counts, starts) * shards >= support if len(starts) else starts.astype(bool)
-        return pa.table({"hash": hashes[starts[often]].view(np.int64)})
+        return pa.table({"hash": keys[starts[often]].view(np.int64)})
 
-    counted = texts.mapInArrow(count, "shard int, part int, hashes binary, counts binary")
+    counted = texts.mapInArrow(count, "shard int, part int, low binary, high binary, counts binary")
     return counted.groupBy("shard", "part").applyInArrow(merge, "hash long")
 
 
@@ -166,7 +174,7 @@ def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
             for k in range(1, max_words + 1):
                 at, hashes = piece.phrases(k, words)
                 if k > 1:
-                    passed = passes(longer_phrases, hashes)
+                    passed = passes(longer_phrases, _keys(hashes))
                     at, hashes = at[passed], hashes[passed]
                 held.append((piece, k, at.astype(np.int32 if len(piece.data) < 1 << 31 else np.int64), hashes))
             del piece.hashes, piece.piece  # only the phrases' places are still needed
