@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from botsieve.plans import events_jobs, interaction_jobs, log_jobs, registry_jobs, traffic_jobs, wire_jobs
+from botsieve.plans import behaviour_jobs, events_jobs, interaction_jobs, log_jobs, registry_jobs, traffic_jobs, wire_jobs
 
 JOBS = {
     "detect_bots": interaction_jobs.detect_bots,
@@ -57,6 +57,10 @@ JOBS = {
     "remove_bot_traffic": traffic_jobs.remove_bot_traffic,
     "category_clicks_without_bots": traffic_jobs.category_clicks_without_bots,
     "session_bots": traffic_jobs.session_bots,
+    "clockwork_addresses": behaviour_jobs.clockwork_addresses,
+    "coordinated_bots": behaviour_jobs.coordinated_bots,
+    "learned_threshold_bots": behaviour_jobs.learned_threshold_bots,
+    "bot_reputation": behaviour_jobs.bot_reputation,
 }
 
 # These write to the output folder themselves.

@@ -11,6 +11,8 @@ separate projection it is computed once per row instead of once per use.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,8 @@ def _framed(text: Column, first: str, last: str) -> Column:
     return text.startswith(first) & text.endswith(last) & (F.length(text) >= 2)
 
 
-# Follows the payload in an array. A parser that stops early never gets there.
-_END_OF_PAYLOAD = "end of payload"
+# Follows the payload in an array. A parser that stops early never gets there, and no payload can know it.
+_END_OF_PAYLOAD = uuid.uuid4().hex
 
 
 def _in_array(text: Column) -> Column:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,17 +142,24 @@ def _add_run(rows: DataFrame, days: DataFrame, path: str, stamp: int) -> None:
 
 
 def register_days(
-    interactions: DataFrame, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, register_date: int | None = None
+    interactions: DataFrame,
+    path: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    register_date: int | None = None,
+    days: Iterable[date] = (),
 ) -> None:
     """Score each UTC day of ``interactions`` alone and make its bots that day's rows of the registry at ``path``.
 
     A scheduled run passes one day, a backfill many; a day that was registered
-    before is replaced, also when it has no bots any more.
+    before is replaced, also when it has no bots any more. Name the ``days`` that
+    a run covers, so that a day whose corrected rows are all gone is replaced too.
     """
     stamp = now_millis() if register_date is None else int(register_date)
     timed = with_event_time(interactions).withColumn("run_day", F.to_date(utc_wall_clock(F.col("event_time"))))
     verdicts = only_bots(apply_rules(profile_addresses(timed, ["run_day", "ip"]), thresholds, keys=("run_day", "ip")))
-    _add_run(verdicts_to_registry(verdicts, F.lit(stamp), keep=["run_day"]), timed, path, stamp)
+    named = interactions.sparkSession.createDataFrame([(day,) for day in days], "run_day date")
+    covered = timed.select("run_day").union(named)
+    _add_run(verdicts_to_registry(verdicts, F.lit(stamp), keep=["run_day"]), covered, path, stamp)
 
 
 def import_registry(registry: DataFrame, path: str) -> None:

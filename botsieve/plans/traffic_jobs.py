@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from botsieve.config import run_dir
 from botsieve.functions.ratio import floored_ratio
@@ -28,7 +29,7 @@ def mark_bots(rows: DataFrame, interactions: DataFrame) -> DataFrame:
 def split_bot_traffic(interactions: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write the interactions of people and of bots to ``path``, apart from each other, and read both back."""
     mark_bots(interactions, interactions).write.partitionBy("is_bot").parquet(path)
-    schema = interactions.schema.add("is_bot", "boolean")
+    schema = StructType([*interactions.schema, StructField("is_bot", BooleanType())])
     stored = interactions.sparkSession.read.schema(schema).parquet(path)
     return stored.where("NOT is_bot").drop("is_bot"), stored.where("is_bot").drop("is_bot")
 

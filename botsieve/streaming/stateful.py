@@ -6,8 +6,10 @@ store, is checkpointed, and is partitioned by the grouping key across tasks.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from botsieve.config import DEFAULT_THRESHOLDS, Thresholds
@@ -122,11 +124,45 @@ def read_current_bots(spark, path: str, thresholds: Thresholds = DEFAULT_THRESHO
     return _bots(written.join(newest, "batch_id"), thresholds)
 
 
-def read_current_bots_from_updates(spark, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """The bots by the newest counters of each address and category in an update log.
+_COUNTERS = ("requests", "clicks", "views")
 
-    Counters only grow, so the greatest values are the newest: an aggregate that combines map-side.
-    """
+
+def _newest_counters(spark, path: str, compacted: str | None, before: int | None = None) -> DataFrame:
+    """The newest counters of each address and category. Counters only grow, so the greatest values are the newest."""
     updates = spark.read.schema(with_batch_id(CATEGORY_COUNT_SCHEMA)).parquet(path)
-    newest = updates.groupBy("ip", "category_id").agg(*[F.max(c).alias(c) for c in ("requests", "clicks", "views")])
-    return _bots(newest, thresholds)
+    if before is not None:
+        updates = updates.where(F.col("batch_id") < before)
+    if compacted:
+        tables = spark.read.schema(T.StructType([*CATEGORY_COUNT_SCHEMA, T.StructField("next_batch", T.LongType())])).parquet(compacted)
+        done = tables.agg(F.max("next_batch")).first()[0]
+        if done is not None:
+            columns = ["ip", "category_id", *_COUNTERS]
+            updates = updates.where(F.col("batch_id") >= done).select(columns).union(tables.where(F.col("next_batch") == done).select(columns))
+    return updates.groupBy("ip", "category_id").agg(*[F.max(c).alias(c) for c in _COUNTERS])
+
+
+def compact_updates(spark, path: str, compacted: str) -> int | None:
+    """Sum up the update log at ``path`` in a new table below ``compacted``, from the last such table and the batches since.
+
+    The newest batch may still be written or redone, so it is left to the next time. The log's
+    older batches are no longer read by readers that know ``compacted``, and can be archived. Returns the first batch
+    that isn't in the table, or nothing if there was nothing to sum up.
+    """
+    newest = spark.read.schema(with_batch_id(CATEGORY_COUNT_SCHEMA)).parquet(path).agg(F.max("batch_id")).first()[0]
+    if not newest:
+        return None
+    try:
+        counters = _newest_counters(spark, path, compacted, before=newest)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        counters = _newest_counters(spark, path, None, before=newest)  # the first time
+    counters.withColumn("next_batch", F.lit(newest)).write.mode("append").partitionBy("next_batch").parquet(compacted)
+    return newest
+
+
+def read_current_bots_from_updates(
+    spark, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, compacted: str | None = None
+) -> DataFrame:
+    """The bots by the newest counters in an update log, of which :func:`compact_updates` may have summed up the beginning."""
+    return _bots(_newest_counters(spark, path, compacted), thresholds)

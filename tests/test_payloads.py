@@ -126,3 +126,8 @@ def test_line_numbers_across_splits_of_one_file(spark, scratch):
     expected = {("big.json", i + 1): line for i, line in enumerate(lines)}
     expected.update({("small.json", 1): "a", ("small.json", 2): "b"})
     assert got == expected
+
+
+def test_no_payload_passes_for_two_values(spark):
+    for mark in ("end of payload", "", "x"):
+        assert decode_one(spark, CONSUMER + f',"{mark}"],' + CONSUMER)["event_time"] is None

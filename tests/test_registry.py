@@ -1,5 +1,7 @@
 """Registry rows: conversion, append, latest row per address, merge."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from botsieve.config import Thresholds
@@ -85,3 +87,6 @@ def test_repeated_day_replaces_its_rows(spark, scratch):
     # The day again, now without a bot: its row goes, all others stay.
     register_days(interactions(spark, [(at(12, 0), 1, "a", "view")]), path, limits, 2)
     assert rows() == [("2018-01-13", "null", 1), ("None", "old", 10), ("None", "old", 10)]
+    # A day whose corrected rows are all gone is named.
+    register_days(interactions(spark, []), path, limits, 3, days=[dt.date(2018, 1, 13)])
+    assert rows() == [("None", "old", 10), ("None", "old", 10)]

@@ -5,8 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from botsieve.config import Thresholds
-from botsieve.schemas import INTERACTION_SCHEMA, MESSAGE_SCHEMA
-from botsieve.streaming import landing, registry_stream, stateful
+from botsieve.schemas import INTERACTION_SCHEMA, LANDED_SCHEMA, MESSAGE_SCHEMA
+from botsieve.streaming import landing, registry_stream, stateful, unseen_clicks
 from tests.helpers import at
 
 NEVER = Thresholds(max_requests=-1, max_categories=-1, max_ratio=-1.0)
@@ -280,3 +280,43 @@ def test_known_bots_are_those_registered_before_arrival(spark, scratch):
     assert {(r["ip"], r["at"]): r["registered_at"] for r in marked} == dict(zip(asked, [
         None, None, day + 5, day + 5, day + 9, day + 9, 3 * day, 3 * day, None, None, 7, 7], strict=True))
     assert all(r["known_bot"] == (r["registered_at"] is not None) for r in marked) and len(marked) == len(asked)
+
+
+def test_compacted_updates_give_the_same_verdicts(spark, scratch):
+    log, compacted = f"{scratch}/out", f"{scratch}/compacted"
+
+    def start(stream):
+        return stateful.start_running_updates(stateful.running_counts(stream), log, f"{scratch}/ck", {"availableNow": True})
+
+    def verdicts(**options):
+        return sorted(map(tuple, stateful.read_current_bots_from_updates(spark, log, NEVER, **options).collect()))
+
+    run_batches(spark, scratch, LATE_BATCHES[:3], INTERACTION_SCHEMA, start)
+    assert stateful.compact_updates(spark, log, compacted) == 2
+    assert verdicts(compacted=compacted) == verdicts()
+    run_batches(spark, scratch, LATE_BATCHES[3:], INTERACTION_SCHEMA, start, first=3)
+    assert verdicts(compacted=compacted) == verdicts()
+    assert stateful.compact_updates(spark, log, compacted) == 5
+    assert verdicts(compacted=compacted) == verdicts() and len(verdicts()) == 2
+
+
+def test_clicks_without_an_earlier_view(spark, scratch):
+    def start(stream):
+        clicks = unseen_clicks.clicks_without_view(stream)
+        return unseen_clicks.start_reporting(clicks, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
+
+    def rows(first, *found):
+        return [("eventbot", 0, first + k, *x) for k, x in enumerate(found)]
+
+    batches = [
+        rows(0, (at(12, 0), 1, "a", "view"), (at(12, 30), 1, "a", "click"), (at(12, 30, 1), 1, "a", "click"), (at(12, 20), 2, "a", "click"),
+             (at(12, 25), 3, "a", "click"), (at(12, 25), 3, "A", "view"), (at(12, 25), None, "a", "click"), (at(12, 25), 4, None, "click")),
+        # Read after their click: a view at its time, and one after it.
+        rows(10, (at(12, 25), 3, "a", "view"), (at(12, 20, 1), 2, "a", "view"), (at(13, 0), 9, None, "scroll")),
+        # Behind the watermark of 12:50, so the first two are late.
+        rows(20, (at(12, 40), 5, "b", "click"), (at(12, 50), 5, "b", "click"), (at(12, 50, 1), 5, "b", "click"), (at(13, 10), 6, "b", "click")),
+        rows(30, (at(13, 11), 7, None, None)),
+        rows(40, (at(13, 11), 7, None, None)),
+    ]
+    run_batches(spark, scratch, batches, LANDED_SCHEMA, start)
+    assert sorted(x["offset"] for x in unseen_clicks.read_reported(spark, f"{scratch}/out").collect()) == [2, 3, 22]
