@@ -1,33 +1,15 @@
-"""Helpers that the corpus operators share: stored intermediate tables, size-checked joins, linked components."""
+"""Helpers that the corpus operators share."""
 
 from __future__ import annotations
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from botsieve.config import run_dir
+from botsieve.operators.links import components
+from botsieve.sources.staged import join_counted, saved
 
-# A join side of at most this many narrow rows (an id and a few numbers, under 100 bytes each) is broadcast.
-MAX_BROADCAST_ROWS = 500_000
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written below the cluster's shared checkpoint folder and read back.
-
-    This cuts the lineage, so a lost executor costs only the tasks it was
-    running, and nothing is computed twice.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def join_counted(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join with a stored table of narrow rows: broadcast up to ``MAX_BROADCAST_ROWS`` counted rows, else shuffled."""
-    small = right.count() <= MAX_BROADCAST_ROWS
-    return left.join(F.broadcast(right) if small else right.hint("merge"), keys, how)
+__all__ = ["components", "join_counted", "saved", "table", "union_all", "without_ids"]
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -40,31 +22,5 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of ``links`` (columns ``a`` and ``b``): one row (``node``, ``component``) per linked node.
-
-    ``component`` is the smallest node reachable. Alternates large-star and
-    small-star steps until every node is linked to the smallest one only: each links the neighbours of a
-    node to the smallest of them, which takes a number of steps that grows with
-    the logarithm of the longest chain. Every step is an aggregate with map-side
-    combining and a join whose hot keys adaptive execution can split, and is
-    stored before the next one begins.
-    """
-    edges = saved(
-        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
-    )
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        lowest = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "lowest")
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = saved(large.where("a <> b").distinct(), "links")
-        lowest = saved(large.groupBy("a").agg(F.min("b").alias("m")), "lowest")
-        small = large.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = saved(small.union(lowest.select("a", F.col("m").alias("b"))).distinct(), "links")
-        ends = edges.select("b").distinct()
-        if edges.groupBy("a").count().where("count > 1").isEmpty() and ends.join(edges.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(ends.select("b", "b"))
-
-
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -27,7 +27,7 @@ from botsieve.llm.words import text_slices
 BLOCK_TOKENS = 1 << 16
 CHUNK_TOKENS = 1 << 20  # a chunk is closed after the document with which it reaches this size
 TEXT_BYTES_PER_SHARD = 64 << 20
-CACHED_PARTS = 1_000_000  # encoded words that a Python worker keeps, about 250 MB
+CACHED_PARTS = 1_500_000  # encoded words that a Python worker keeps, about 300 MB
 
 CHUNK_SCHEMA = (
     "shard long, first_in_shard long, n_tokens long, doc_ids array<bigint>, doc_tokens array<bigint>, "

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from botsieve.llm import packing, token_store
 from botsieve.llm.tokens import TextEncoder, vocabulary_path
@@ -14,23 +15,30 @@ from tests.llm.samples import documents, texts
 VOCABULARIES = [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)]
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 ENCODERS = [TextEncoder(vocabulary_path(x), y) for x, y in VOCABULARIES] if "TOKENIZER_DIR" in os.environ else []
+TOKENIZERS = [Tokenizer.from_file(vocabulary_path(x)) for x, _ in VOCABULARIES] if "TOKENIZER_DIR" in os.environ else []
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(alphabet="aBé1 \n\t\xa0　́.,!*'s<|>中…", max_size=30), max_size=4))
+@given(st.lists(st.text(alphabet="aBéÖß1 \n\t\xa0　́.,!*'sİ<|>中…", max_size=30), max_size=4))
 def test_ids_are_those_of_whole_texts(found):
-    for encoder in ENCODERS:
-        want = [np.array(x.ids, "<u4").tobytes() for x in encoder.tokenizer.encode_batch(found, add_special_tokens=False)]
+    for encoder, whole in zip(ENCODERS, TOKENIZERS, strict=True):
+        want = [np.array(x.ids, "<u4").tobytes() for x in whole.encode_batch(found, add_special_tokens=False)]
         assert encoder.encode(found) == want
 
 
+def test_ids_of_odd_texts():
+    found = ["x<|endoftext|>", "<|startoftext|> A<|endoftext|>", "<|ENDOFTEXT|>", "İ! ẞ. Ω, Σς?", "Ça ÀÉß ŒUVRE ǅ. it's IT'S", "ÿÿ aª º 1² x\x85y", "<|endoftext", *[x or "" for x in texts()]]
+    for encoder, whole in zip(ENCODERS, TOKENIZERS, strict=True):
+        assert encoder.encode(found) == [np.array(x.ids, "<u4").tobytes() for x in whole.encode_batch(found, add_special_tokens=False)]
+
+
 def test_full_cache_goes_on_with_new_words():
     for (name, keeps_blanks), whole in zip(VOCABULARIES, ENCODERS, strict=True):
         small = TextEncoder(vocabulary_path(name), keeps_blanks, 50)
         for k in range(20):
             own = " ".join(f"word{k}x{j}." for j in range(15))
             assert small.encode([own, "the"]) == whole.encode([own, "the"])
-            assert any(f"word{k}x14" in x for x in small.cache) and len(small.cache) <= 50
+            assert any(f"word{k}x14".encode() in x for x in small.cache) and len(small.cache) <= 50
 
 
 def test_packing_gives_every_token_one_place(spark):
