@@ -61,6 +61,7 @@ JOBS = {
     "coordinated_bots": behaviour_jobs.coordinated_bots,
     "learned_threshold_bots": behaviour_jobs.learned_threshold_bots,
     "bot_reputation": behaviour_jobs.bot_reputation,
+    "bot_evidence": behaviour_jobs.bot_evidence,
 }
 
 # These write to the output folder themselves.

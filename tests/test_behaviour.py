@@ -1,12 +1,13 @@
 """Behaviour over time and in groups: small made-up tables, SQL, and a comparison of all pairs."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
-from botsieve.operators import coordination, intervals, reputation, thresholds
+from botsieve.operators import coordination, evidence, intervals, reputation, thresholds
 from botsieve.plans import behaviour_jobs
 from botsieve.plans.interaction_jobs import load_interactions
 from tests.compare import assert_same_rows
@@ -20,7 +21,7 @@ def interactions(spark, rows):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["clockwork_addresses", "learned_threshold_bots", "bot_reputation"])
+@pytest.mark.parametrize("name", ["clockwork_addresses", "learned_threshold_bots", "bot_reputation", "bot_evidence"])
 def test_job_matches_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
     found = getattr(behaviour_jobs, name)(spark, tables)
@@ -96,3 +97,27 @@ def test_daily_updates_equal_one_pass(spark, scratch):
     for ip, x in once.items():
         assert daily[ip][1:] == x[1:] and daily[ip][0] == pytest.approx(x[0])
     assert once["bot2"][0] == pytest.approx(0.5 ** (10 / 7) + 0.5 ** (1 / 7))
+
+
+def test_evidence_spans_end_inclusive_and_begin_exclusive(spark):
+    times = ["2026-03-02 12:30:00", "2026-03-02 12:30:00.001", "2026-03-02 13:00:00", "2026-03-03 12:00:00", "2026-03-03 12:30:00", "2026-03-03 12:30:00.001"]
+    archive = interactions(spark, [(x, k, "a", "view") for k, x in enumerate(times)])
+    stamp = int(datetime.fromisoformat("2026-03-03T12:30:00+00:00").timestamp() * 1000)
+    registry = spark.createDataFrame([("a", stamp, True), ("a", stamp, False), ("b", stamp, True), ("a", stamp - 1_800_000, True)], "ip string, register_date long, ratio boolean")
+    found = {(x["ip"], x["register_date"] - stamp): (x["request_count"], x["category_count"]) for x in evidence.evidence(registry, archive).collect()}
+    assert found == {("a", 0): (4, 4), ("b", 0): (0, 0), ("a", -1_800_000): (4, 4)}
+
+
+def test_lookups_skip_most_of_the_archive(spark, scratch):
+    rows = [(f"2026-03-02 {k % 24:02d}:{k % 60:02d}:00", k, "busy" if k % 3 else f"ip{k % 50:02d}", "view") for k in range(6000)]
+    evidence.write_archive(interactions(spark, rows), scratch + "/archive", files=12)
+    after, until = datetime(2026, 3, 2, 5), datetime(2026, 3, 2, 6)
+    found = evidence.look_up(evidence.read_archive(spark, scratch + "/archive"), "busy", after, until)
+    assert found.count() == sum(ip == "busy" and "2026-03-02 05:00:00" < x <= "2026-03-02 06:00:00" for x, _, ip, _ in rows)
+    assert "EqualTo(ip,busy)" in found._jdf.queryExecution().toString()
+    touched = 0
+    for file in evidence.read_archive(spark, scratch + "/archive").inputFiles():
+        part = pq.read_table(file.removeprefix("file://"), columns=["event_time", "ip"]).to_pydict()
+        names, busy = part["ip"], [x.replace(tzinfo=None) for x, ip in zip(part["event_time"], part["ip"], strict=True) if ip == "busy"]
+        touched += min(names) <= "busy" <= max(names) and bool(busy) and min(busy) <= until and max(busy) > after
+    assert 1 <= touched <= 3
