@@ -20,6 +20,7 @@ CACHED_PARTS = 1_000_000  # about 200 MB in each Python worker
 END_OF_DOCUMENT = b"\0\0\0\0"  # id 0 as an unsigned 32-bit integer
 _MARKS = b".,;:!?*&%$#|"
 _ASCII_WORD = re.compile(b" ?[A-Za-z]+")
+_BLANKS = re.compile(r" \s")  # quicker to look for than what it must be part of
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
@@ -59,7 +60,7 @@ class TextEncoder:
     def _parts(self, text: str) -> list[bytes]:
         if not self.keeps_blanks:
             return text.encode().lower().split()
-        if re.search(r"\s \s", text):  # white space is taken in longer runs there
+        if _BLANKS.search(text) and re.search(r"\s \s", text):  # white space is taken in longer runs there
             return [x.encode() for x in re.split(r"(?<=\S)(?= )", text)]
         first, *rest = text.encode().split(b" ")
         return [first, *[b" " + x for x in rest]] if first else [b" " + x for x in rest]
