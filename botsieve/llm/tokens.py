@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_PARTS = 1_000_000  # about 200 MB in each Python worker
+CACHED_PARTS = 700_000  # about 140 MB in each Python worker
 END_OF_DOCUMENT = b"\0\0\0\0"  # id 0 as an unsigned 32-bit integer
 _MARKS = b".,;:!?*&%$#|"
 _ASCII_WORD = re.compile(b" ?[A-Za-z]+")
