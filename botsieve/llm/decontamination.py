@@ -24,7 +24,7 @@ WINDOW_WORDS = 13
 SAMPLE_EVERY = 8
 MAX_BENCHMARK_BYTES = 32 << 20  # a larger benchmark is searched in blocks of this size
 
-FOUND_SCHEMA = "doc_id long, n_words long, spans array<struct<first:bigint,last:bigint>>, items array<string>"
+FOUND_SCHEMA = "row long, doc_id long, n_words long, spans array<struct<first:bigint,last:bigint>>, items array<string>"
 
 
 class WordIndex:
@@ -156,23 +156,26 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     merged spans of words inside any occurrence (first, last) and the ids of
     items that occur. Case of ASCII letters and punctuation don't count. A null
     text has no words; an item without words is never found; an item without an
-    id is named by an empty string.
+    id is named by an empty string. Every row of ``docs`` gives one row, also if ids
+    repeat or are null; items that share an id are named once.
 
-    A benchmark over ``MAX_BENCHMARK_BYTES`` is searched in blocks, after which rows
-    that share an id are one row.
+    A benchmark over ``MAX_BENCHMARK_BYTES`` is searched in blocks, with the same result.
     """
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.coalesce("text", F.lit("")).alias("text")
     )
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item"))).first()[0] or 0
     blocks = size // MAX_BENCHMARK_BYTES + 1
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if blocks > 1:  # all blocks must see the same numbers
+        rows = saved(rows, "numbered_documents")
     parts = [
-        _find(docs, items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k), window) for k in range(blocks)
+        _find(rows, items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k), window) for k in range(blocks)
     ]
     if blocks == 1:
-        return parts[0]
-    merged = union_all(parts).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
+        return parts[0].drop("row")
+    merged = union_all(parts).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
     )
     last = "element_at(done, -1)"
@@ -180,16 +183,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
         if(size(done) > 0 and {last}.last + 1 >= x.first,
            concat(slice(done, 1, size(done) - 1), array(named_struct('first', {last}.first, 'last', greatest({last}.last, x.last)))),
            concat(done, array(x))))"""
-    return merged.withColumn("spans", F.expr(joined))
+    return merged.withColumn("spans", F.expr(joined)).drop("row")
 
 
-def _find(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def _find(numbered: DataFrame, items: DataFrame, window: int) -> DataFrame:
     rows = items.collect()  # at most MAX_BENCHMARK_BYTES
     sought = Benchmark([r["item"] for r in rows], [r["text"] for r in rows], window)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j, data, offsets in text_slices(batch.column(1)):
+            for i, j, data, offsets in text_slices(batch.column(2)):
                 hashes, first = hash_words(data, offsets, LETTERS_AND_DIGITS)
                 windows, at = sought.occurrences(hashes, first)
                 change = np.zeros(len(hashes) + 1, np.int64)
@@ -202,22 +205,22 @@ def _find(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
                 cuts = np.unique(cuts[(hit[cuts] == 1) & (hit[cuts + 1] == 1)])
                 starts, stops = np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((stops, cuts)))
                 spans: list[list] = [[] for _ in range(j - i)]
-                found: list[set] = [set() for _ in range(j - i)]
+                found: list[set[str]] = [set() for _ in range(j - i)]
                 for doc, a, b in zip((np.searchsorted(first, starts, "right") - 1).tolist(), starts.tolist(), stops.tolist(), strict=True):
                     spans[doc].append({"first": a - int(first[doc]), "last": b - int(first[doc]) - 1})
                 pairs = np.unique(np.stack((np.searchsorted(first, at, "right") - 1, sought.item[windows])), axis=1)
                 for doc, item in pairs.T.tolist():
-                    found[doc].add(item)
+                    found[doc].add(sought.items[item])
                 span = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(i, j - i).cast(pa.int64()), pa.array(np.diff(first), pa.int64()), pa.array(spans, span),
-                        pa.array([[sought.items[k] for k in x] for x in found], pa.list_(pa.string())),
+                        batch.column(0).slice(i, j - i), batch.column(1).slice(i, j - i).cast(pa.int64()), pa.array(np.diff(first), pa.int64()),
+                        pa.array(spans, span), pa.array([sorted(x) for x in found], pa.list_(pa.string())),
                     ],
-                    names=["doc_id", "n_words", "spans", "items"],
+                    names=["row", "doc_id", "n_words", "spans", "items"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(search, FOUND_SCHEMA)
+    return numbered.mapInArrow(search, FOUND_SCHEMA)
 
 
 def judge_contamination(found: DataFrame) -> DataFrame:

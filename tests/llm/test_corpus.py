@@ -59,6 +59,19 @@ def test_benchmark_passages(spark, monkeypatch, limit):
     assert some > 10
 
 
+@pytest.mark.parametrize("limit", [decontamination.MAX_BENCHMARK_BYTES, 60])
+def test_repeated_items_and_documents(spark, monkeypatch, limit):
+    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", limit)
+    one, two = (" ".join(f"{name}{k}" for k in range(14)) for name in "ab")
+    docs = spark.createDataFrame([(1, one), (1, two), (None, one), (None, "z"), (2, f"{one} {two}"), (2, f"{one} {two}")], "doc_id long, text string")
+    items = spark.createDataFrame([("i", one), ("i", two), ("j", two), ("j", two), (None, one)], "item_id string, text string")
+    got = decontamination.judge_contamination(decontamination.find_passages(docs, items)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"], sorted(r["items"])) for r in got) == [
+        (0, 1, 0, []), (0, 14, 14, ["", "i"]), (1, 14, 14, ["", "i"]), (1, 14, 14, ["i", "j"]),
+        (2, 28, 28, ["", "i", "j"]), (2, 28, 28, ["", "i", "j"]),
+    ]
+
+
 @pytest.mark.parametrize("listed", [language_model.MAX_LISTED_WORDS, 50])
 def test_base_scores_and_model(spark, monkeypatch, listed):
     monkeypatch.setattr(language_model.list_words, "__defaults__", (listed,))
