@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from botsieve.config import Thresholds
 from botsieve.schemas import INTERACTION_SCHEMA, LANDED_SCHEMA, MESSAGE_SCHEMA
-from botsieve.streaming import landing, registry_stream, stateful, unseen_clicks
+from botsieve.streaming import bot_gate, landing, registry_stream, stateful, unseen_clicks
 from tests.helpers import at
 
 NEVER = Thresholds(max_requests=-1, max_categories=-1, max_ratio=-1.0)
@@ -320,3 +320,33 @@ def test_clicks_without_an_earlier_view(spark, scratch):
     ]
     run_batches(spark, scratch, batches, LANDED_SCHEMA, start)
     assert sorted(x["offset"] for x in unseen_clicks.read_reported(spark, f"{scratch}/out").collect()) == [2, 3, 22]
+
+
+def test_gate_blocks_flagged_addresses_for_a_while(spark, scratch):
+    """Blocked from the batch after the flag until the time is up, also across restarts and a batch that is run again."""
+    hour = 3_600_000_000
+    clock = [0, hour, 2 * hour, 3 * hour, 4 * hour].__getitem__
+    writer = bot_gate.gate_batch_writer(f"{scratch}/gate", dt.timedelta(hours=3), Thresholds(max_requests=1), clock)
+
+    def start(stream):
+        return bot_gate.start_gate(stream, f"{scratch}/gate", f"{scratch}/ck", {"availableNow": True}, writer)
+
+    def batch(first, *ips):
+        found = [message(first + k, 1515759000000 + k, ip) for k, ip in enumerate(ips)]
+        return [(*x[:6], x[6].replace(b'"None"', b"null")) for x in found]
+
+    batches = [
+        batch(0, "a", "a", "b"), batch(10, "a", None, None, "b"), batch(20, "a", "a", None, "b", "b"),
+        batch(30, "a", "b", "a"), batch(40, "a", None),
+    ]
+    run_batches(spark, scratch, batches, MESSAGE_SCHEMA, start)
+    again = spark.createDataFrame(batches[3], MESSAGE_SCHEMA)
+    for _ in range(2):
+        found = sorted((r["batch_id"], r["ip"] or "", r["held_rows"]) for r in bot_gate.report_blocks(spark, f"{scratch}/gate").collect())
+        assert found == [(0, "a", 3), (1, "", 1), (2, "b", 1), (3, "a", 1)]
+        assert sorted(r["offset"] for r in bot_gate.read_held(spark, f"{scratch}/gate").collect()) == [10, 20, 21, 22, 31, 40]
+        passed = [r["offset"] for r in bot_gate.read_passed(spark, f"{scratch}/gate").collect()]
+        assert sorted(passed) == [0, 1, 2, 11, 12, 13, 23, 24, 30, 32, 41]
+        writer(again, 3)
+    kept = spark.read.parquet(f"{scratch}/gate/blocks/batch_id=4").collect()
+    assert sorted(r["ip"] for r in kept) == ["a", "b"]  # the block of rows without an address has ended
