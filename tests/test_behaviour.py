@@ -1,15 +1,18 @@
 """Behaviour over time and in groups: small made-up tables, SQL, and a comparison of all pairs."""
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from botsieve.operators import coordination, evidence, intervals, reputation, thresholds
+from botsieve.operators.early_signs import early_signs, learn_signs, ranking_quality, score_signs
 from botsieve.plans import behaviour_jobs
 from botsieve.plans.interaction_jobs import load_interactions
+from botsieve.schemas import INTERACTION_SCHEMA
 from tests.compare import assert_same_rows
 
 COLUMNS = "event_time string, category_id long, ip string, interaction_type string"
@@ -121,3 +124,32 @@ def test_lookups_skip_most_of_the_archive(spark, scratch):
         names, busy = part["ip"], [x.replace(tzinfo=None) for x, ip in zip(part["event_time"], part["ip"], strict=True) if ip == "busy"]
         touched += min(names) <= "busy" <= max(names) and bool(busy) and min(busy) <= until and max(busy) > after
     assert 1 <= touched <= 3
+
+
+def test_first_interactions_tell_bots(spark):
+    """Made-up traffic: bots act every few seconds, others every few hours; nobody's own verdict enters their score."""
+    start = datetime(2018, 1, 12)
+    rows = [
+        (start + timedelta(seconds=k * (3 if n % 3 == 0 else 7200)), k % 3, f"ip{n}", "view")
+        for n in range(60) for k in range(10 + n % 4)
+    ]
+    rows += [(start, 1, "few", "view")] * 9 + [(None, 1, "few", "view"), (start, 1, None, "view")]
+    rows += [(start, None, "same", None)] * 10 + [(start + timedelta(days=9, seconds=k), k, "ip1", "click") for k in range(50)]
+    signs = early_signs(spark.createDataFrame(rows, INTERACTION_SCHEMA))
+    judged = signs.withColumn("is_bot", F.expr("coalesce(try_cast(substring(ip, 3) AS int) % 3 = 0, true)"))
+    scored = score_signs(judged, learn_signs(judged))
+    got = {r["ip"]: r["score"] for r in scored.collect()}
+    assert set(got) == {"same", *(f"ip{n}" for n in range(60))}
+    assert all(0 <= x <= 1 for x in got.values())
+    assert min(got[f"ip{n}"] for n in range(0, 60, 3)) > 0.8 > 0.2 > max(got[f"ip{n}"] for n in range(60) if n % 3)
+    assert ranking_quality(scored).first()["quality"] > 0.98
+
+    changed = judged.withColumn("is_bot", F.when(F.col("ip") == "ip5", ~F.col("is_bot")).otherwise(F.col("is_bot")))
+    again = {r["ip"]: r["score"] for r in score_signs(changed, learn_signs(changed)).collect()}
+    assert again["ip5"] == pytest.approx(got["ip5"]) and any(again[x] != pytest.approx(got[x]) for x in got)
+
+    new = score_signs(signs, learn_signs(judged), new=True)
+    assert {r["ip"]: r["score"] > 0.5 for r in new.where("ip IN ('ip3', 'ip4')").collect()} == {"ip3": True, "ip4": False}
+    nothing = learn_signs(judged.where("false"))
+    assert {r["score"] for r in score_signs(judged, nothing).collect()} == {0.5}
+    assert ranking_quality(judged.where("false").withColumn("score", F.lit(0.5))).first()["quality"] is None
