@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsieve.llm.common import join_counted, saved, table
-from botsieve.llm.tokens import END_OF_DOCUMENT, encoder, vocabulary_path
+from botsieve.llm.tokens import CACHED_PARTS, END_OF_DOCUMENT, encoder, vocabulary_path
 from botsieve.llm.words import text_slices
 
 SEQUENCE_TOKENS = 2048
@@ -170,13 +170,13 @@ def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, groups
     return pd.DataFrame(plan.places, columns=["length", "rank", "sequence", "offset"]).sort_values(["length", "rank"])
 
 
-def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, cached_parts: int = CACHED_PARTS) -> DataFrame:
     """Token pieces of all documents: each document's ids and an end id, cut every ``capacity`` tokens."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        encode = encoder(vocabulary, False).encode
+        encode = encoder(vocabulary, False, cached_parts).encode
         for batch in batches:
             for i, j, _, _ in text_slices(batch.column(1)):
                 ids = batch.column(0).slice(i, j - i).to_pylist()
@@ -196,16 +196,17 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOK
     return docs.select("doc_id", "text").mapInArrow(pieces, PIECE_SCHEMA)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, cached_parts: int = CACHED_PARTS) -> DataFrame:
     """Pack all documents (``doc_id``, ``text``) into as few sequences of at most ``capacity`` tokens as it can.
 
     Returns one row per piece: ``doc_id``, ``piece``, ``start`` (the document's
     tokens before it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.
     Only documents longer than a sequence are cut. A null or empty text has
     the end id only; repeated rows are packed as often as they occur; without
-    documents there are no rows.
+    documents there are no rows. ``cached_parts`` is how many encoded words each Python worker keeps:
+    fewer take less memory and more time.
     """
-    pieces = saved(cut_documents(docs, vocabulary, capacity), "pieces")
+    pieces = saved(cut_documents(docs, vocabulary, capacity, cached_parts), "pieces")
     by_task = saved(pieces.groupBy("task", "length").agg(F.count("*").alias("many")), "piece_counts")
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     first = saved(
