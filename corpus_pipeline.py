@@ -13,6 +13,9 @@ from botsieve.llm import decontamination, exact_dedup, ngram_join, packing, toxi
 from botsieve.llm.common import saved, table
 from botsieve.llm.tokens import vocabulary_path
 
+# Each Python worker that an earlier stage has left running gets a share of the packing, and so a cache of its own.
+CACHED_PARTS = 100_000
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier, trained on ``labels``, doesn't judge toxic."""
@@ -36,7 +39,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Places of all documents' tokens in sequences of 2048."""
-    return packing.pack_documents(docs, vocabulary_path("word_bpe_49k.json"))
+    return packing.pack_documents(docs, vocabulary_path("word_bpe_49k.json"), cached_parts=CACHED_PARTS)
 
 
 STAGES = [
