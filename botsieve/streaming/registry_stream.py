@@ -30,7 +30,7 @@ COMMIT_SCHEMA = "batch_id long, committed_at timestamp"
 
 
 def score_messages(
-    messages: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, deduplicate: bool = True
+    messages: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, deduplicate: bool = True, recorded: bool = False
 ) -> DataFrame:
     """Bots among a bounded set of topic records (one micro-batch, or a whole dump).
 
@@ -39,9 +39,14 @@ def score_messages(
     decoded first and the small decoded rows de-duplicated, so raw payloads are
     never hashed or shuffled. A Kafka subscription never delivers an offset
     twice within a query, so a live stream may turn it off and save a shuffle.
+    With ``recorded``, the records are of several recorded micro-batches, which their
+    ``batch_id`` names: each is scored on its own, and its bots have its ``batch_id``.
     """
-    landed, _ = topic.split_decoded(messages)
-    return detection.detect_bots(landed.distinct() if deduplicate else landed, thresholds)
+    landed, _ = topic.split_decoded(messages, [*topic.RECORD_KEY, "batch_id"] if recorded else None)
+    landed = landed.distinct() if deduplicate else landed
+    if recorded:
+        return detection.batch_bots(landed, F.col("batch_id"), thresholds).withColumnRenamed("batch", "batch_id")
+    return detection.detect_bots(landed, thresholds)
 
 
 def registry_batch_writer(
@@ -51,6 +56,7 @@ def registry_batch_writer(
     deduplicate: bool = True,
     fmt: str = "parquet",
     options: dict | None = None,
+    recorded: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing one micro-batch's registry rows.
 
@@ -59,15 +65,16 @@ def registry_batch_writer(
     format other than Parquet (``org.apache.spark.sql.cassandra`` with keyspace
     and table options, for instance) the rows are appended through that data
     source, with the batch id as a column; a re-run batch then relies on the
-    store's keys to replace its rows.
+    store's keys to replace its rows. ``recorded`` is that of :func:`score_messages`.
     """
     clock = clock or (lambda: int(time.time() * 1000))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        bots = score_messages(batch, thresholds, deduplicate)
-        rows = verdicts_to_registry(bots, F.lit(clock()))
+        bots = score_messages(batch, thresholds, deduplicate, recorded)
+        rows = verdicts_to_registry(bots, F.lit(clock()), ["batch_id"] if recorded else [])
         if fmt != "parquet":
-            rows.withColumn("batch_id", F.lit(int(batch_id))).write.mode("append").format(fmt).options(**(options or {})).save()
+            named = rows if recorded else rows.withColumn("batch_id", F.lit(int(batch_id)))
+            named.write.mode("append").format(fmt).options(**(options or {})).save()
             return
         replace_batch(rows, batch_id, registry_path)
 
@@ -81,17 +88,20 @@ def start_registry_stream(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     trigger: dict | None = None,
     writer: Callable[[DataFrame, int], None] | None = None,
+    recorded: bool = False,
 ) -> StreamingQuery:
     """Start the registry stream over a streaming DataFrame of topic records.
 
     ``messages`` is typically :func:`botsieve.sources.topic.read_topic_stream`.
     The checkpoint is required: without it a restart would skip or repeat
     batches. ``trigger`` takes the keyword arguments of
-    ``DataStreamWriter.trigger`` (default: run batches back to back).
+    ``DataStreamWriter.trigger`` (default: run batches back to back). With
+    ``recorded``, a topic is read anew in the micro-batches that its records' ``batch_id``
+    names, and a trigger may hold several of them.
     """
     query = (
-        messages.select(*topic.RECORD_KEY, "value")
-        .writeStream.foreachBatch(writer or registry_batch_writer(registry_path, thresholds))
+        messages.select(*topic.RECORD_KEY, "value", *(["batch_id"] if recorded else []))
+        .writeStream.foreachBatch(writer or registry_batch_writer(registry_path, thresholds, recorded=recorded))
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
     )

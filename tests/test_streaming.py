@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from botsieve.config import Thresholds
-from botsieve.schemas import INTERACTION_SCHEMA, LANDED_SCHEMA, MESSAGE_SCHEMA
+from botsieve.schemas import INTERACTION_SCHEMA, LANDED_SCHEMA, MESSAGE_SCHEMA, with_batch_id
 from botsieve.streaming import bot_gate, landing, registry_stream, stateful, unseen_clicks
 from tests.helpers import at
 
@@ -350,3 +350,14 @@ def test_gate_blocks_flagged_addresses_for_a_while(spark, scratch):
         writer(again, 3)
     kept = spark.read.parquet(f"{scratch}/gate/blocks/batch_id=4").collect()
     assert sorted(r["ip"] for r in kept) == ["a", "b"]  # the block of rows without an address has ended
+
+
+def test_registry_scores_recorded_batches_of_one_trigger_alone(spark, scratch):
+    """Two requests in one batch are flagged, two in two batches aren't. The messages are made up."""
+    rows = [(*message(k, 1515759000000 + k, ip), batch) for k, (ip, batch) in enumerate([("a", 0), ("b", 0), ("a", 0), ("b", 1), ("c", 1), ("c", 1)])]
+    messages = spark.createDataFrame(rows, with_batch_id(MESSAGE_SCHEMA))
+    write = registry_stream.registry_batch_writer(f"{scratch}/reg", Thresholds(max_requests=1), recorded=True)
+    for _ in range(2):  # a trigger that is run again replaces its rows
+        write(messages, 0)
+        found = registry_stream.read_stream_registry(spark, f"{scratch}/reg").collect()
+        assert sorted((r["batch_id"], r["ip"]) for r in found) == [(0, "a"), (1, "c")]
