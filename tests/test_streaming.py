@@ -352,6 +352,23 @@ def test_gate_blocks_flagged_addresses_for_a_while(spark, scratch):
     assert sorted(r["ip"] for r in kept) == ["a", "b"]  # the block of rows without an address has ended
 
 
+def test_gate_takes_many_recorded_batches_in_one_trigger(spark, scratch):
+    """Same blocks as batch by batch, wherever the triggers end. The messages are made up."""
+    flags = ["a", "a", "b"], ["a", "n", "n", "b"], ["a", "a", "n", "b", "b"], ["a", "b", "a"], ["a", "n"]
+    planned = spark.createDataFrame([(k, at(k, 0, 0)) for k in range(5)], "batch_id long, planned_at timestamp")
+    schema = with_batch_id(MESSAGE_SCHEMA)
+    rows = [[(*message(10 * k + j, 1515759000000 + j, ip), k) for j, ip in enumerate(ips)] for k, ips in enumerate(flags)]
+    for name, triggers in {"one": [rows], "two": [rows[:2], rows[2:]]}.items():
+        path = f"{scratch}/{name}"
+        writer = bot_gate.gate_batch_writer(path, dt.timedelta(hours=3), Thresholds(max_requests=1), planned=planned)
+        for k, batches in enumerate(triggers):
+            writer(spark.createDataFrame([row for batch in batches for row in batch], schema), k)
+        found = sorted((r["batch_id"], r["ip"], r["held_rows"]) for r in bot_gate.report_blocks(spark, path).collect())
+        assert found == [(0, "a", 3), (1, "n", 1), (2, "b", 1), (3, "a", 1)]
+        assert sorted(r["offset"] for r in bot_gate.read_held(spark, path).collect()) == [10, 20, 21, 22, 31, 40]
+        assert {r["batch_id"] for r in bot_gate.read_passed(spark, path).collect()} == {0, 1, 2, 3, 4}
+
+
 def test_registry_scores_recorded_batches_of_one_trigger_alone(spark, scratch):
     """Two requests in one batch are flagged, two in two batches aren't. The messages are made up."""
     rows = [(*message(k, 1515759000000 + k, ip), batch) for k, (ip, batch) in enumerate([("a", 0), ("b", 0), ("a", 0), ("b", 1), ("c", 1), ("c", 1)])]
