@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from botsieve.config import Thresholds
 from botsieve.schemas import INTERACTION_SCHEMA, LANDED_SCHEMA, MESSAGE_SCHEMA, with_batch_id
-from botsieve.streaming import bot_gate, landing, registry_stream, stateful, unseen_clicks
+from botsieve.streaming import bot_gate, landing, recorded, registry_stream, stateful, unseen_clicks
 from tests.helpers import at
 
 NEVER = Thresholds(max_requests=-1, max_categories=-1, max_ratio=-1.0)
@@ -378,3 +378,12 @@ def test_registry_scores_recorded_batches_of_one_trigger_alone(spark, scratch):
         write(messages, 0)
         found = registry_stream.read_stream_registry(spark, f"{scratch}/reg").collect()
         assert sorted((r["batch_id"], r["ip"]) for r in found) == [(0, "a"), (1, "c")]
+
+
+def test_rows_are_late_by_the_watermark_of_their_recorded_batch(spark):
+    rows = [(0, at(12, 0, 30)), (1, at(12, 30, 0)), (1, at(12, 0, 10)), (2, at(12, 19, 59)), (2, at(12, 20, 0)), (2, at(12, 20, 1)), (3, None)]
+    found = spark.createDataFrame(rows, "batch_id long, event_time timestamp")
+    marks = recorded.watermarks(found)
+    kept = [(r[0], r[1]) for r in recorded.drop_late(found, marks).collect()]
+    assert sorted(kept) == [rows[0], rows[2], rows[1], rows[5]]
+    assert recorded.drop_late(found, marks, "60 seconds").count() == 5  # the window of 12:20 hasn't ended
