@@ -2,7 +2,8 @@
 
 Every plan here is lazy: it returns a DataFrame whose physical plan is a
 Parquet scan (columns pruned, filters pushed), two map-side-combined
-aggregations and a projection. Nothing is collected to the Spark driver.
+aggregations and a projection. Nothing is collected to the Spark driver. Only
+:func:`windowed_profile` counts its rows first, to choose a number of tasks.
 """
 
 from __future__ import annotations
@@ -32,18 +33,23 @@ def detect_bots(interactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
     return only_bots(profile_ips(interactions, thresholds))
 
 
+# Rows that a task profiles by short window and address; most are a group of their own, of about 400 bytes of memory.
+TASK_ROWS = 1_000_000
+
+
 def windowed_profile(interactions: DataFrame, duration: str = "60 seconds", long_windows: bool = False) -> DataFrame:
     """Metrics per tumbling event-time window and address, before any rule.
 
     In a short window an address has few rows of each category, so combining
     them first saves little: the rows are shuffled once, by window and address,
-    for both levels of the profile. Set ``long_windows`` where an address may have
+    for both levels of the profile, in as many tasks as it takes for each to have about ``TASK_ROWS``. Set ``long_windows`` where an address may have
     more rows in one window than a task should read; they are then combined
     before a shuffle by category, and shuffled twice.
     """
     timed = with_event_time(interactions).withColumn("_w", tumbling_window(F.col("event_time"), duration))
     if not long_windows:
-        timed = timed.select("_w", "ip", "category_id", "interaction_type").repartition("_w", "ip")
+        tasks = max(-(-with_event_time(interactions).count() // TASK_ROWS), interactions.sparkSession.sparkContext.defaultParallelism)
+        timed = timed.select("_w", "ip", "category_id", "interaction_type").repartition(tasks, "_w", "ip")
     profiles = profile_addresses(timed, ["_w", "ip"])
     return profiles.select(
         F.col("_w.start").alias("window_start"),

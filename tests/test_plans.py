@@ -2,7 +2,9 @@
 
 import os
 
-from botsieve.plans import interaction_jobs, log_jobs, wire_jobs
+from pyspark.sql import functions as F
+
+from botsieve.plans import detection, interaction_jobs, log_jobs, wire_jobs
 
 
 def plan_text(df) -> str:
@@ -70,3 +72,13 @@ def test_short_windows_use_one_shuffle(spark, data_root):
     for job in (interaction_jobs.windowed_profile, interaction_jobs.windowed_bots):
         tree = formatted(job(spark, os.path.join(data_root, "sf0.001"))).split("\n\n")[0]
         assert tree.count("Exchange") == 1
+
+
+def _single_rows(spark):
+    columns = F.timestamp_seconds(F.col("id") * 60).alias("event_time"), F.col("id").alias("category_id"), F.lit("a").alias("ip"), F.lit("view").alias("interaction_type")
+    return spark.range(400).select(*columns)
+
+
+def test_windowed_bots_have_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(detection, "TASK_ROWS", 10)
+    assert detection.windowed_bots(_single_rows(spark)).rdd.getNumPartitions() == 40
