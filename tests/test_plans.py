@@ -82,3 +82,9 @@ def _single_rows(spark):
 def test_windowed_bots_have_more_tasks_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(detection, "TASK_ROWS", 10)
     assert detection.windowed_bots(_single_rows(spark)).rdd.getNumPartitions() == 40
+
+
+def test_windowed_profile_has_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(detection, "TASK_ROWS", 10)
+    profiles = detection.windowed_profile(_single_rows(spark))
+    assert profiles.count() == 400 and profiles.rdd.getNumPartitions() == 40
