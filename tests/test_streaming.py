@@ -387,3 +387,18 @@ def test_rows_are_late_by_the_watermark_of_their_recorded_batch(spark):
     kept = [(r[0], r[1]) for r in recorded.drop_late(found, marks).collect()]
     assert sorted(kept) == [rows[0], rows[2], rows[1], rows[5]]
     assert recorded.drop_late(found, marks, "60 seconds").count() == 5  # the window of 12:20 hasn't ended
+
+
+def test_clicks_of_recorded_batches_in_one_trigger(spark, scratch):
+    """The view at 12:40 comes too late in its own batch, though the trigger began before the watermark passed it."""
+    rows = [(13, 0, "z", "view", 0), (12, 40, "a", "view", 1), (13, 1, "a", "click", 1), (12, 55, "b", "view", 1), (13, 1, "b", "click", 1)]
+    batches = [[("t", 0, k, at(h, m, 0), 1, ip, kind, b) for k, (h, m, ip, kind, b) in enumerate(rows)], [("t", 0, 9, at(14, 0, 0), 1, "z", "view", 2)]]
+    schema = with_batch_id(LANDED_SCHEMA)
+    marks = recorded.watermarks(spark.createDataFrame(sum(batches, []), schema))
+
+    def start(stream):
+        clicks = unseen_clicks.clicks_without_view(recorded.drop_late(stream, marks))
+        return unseen_clicks.start_reporting(clicks, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
+
+    run_batches(spark, scratch, batches, schema, start)
+    assert [r["ip"] for r in unseen_clicks.read_reported(spark, f"{scratch}/out").collect()] == ["a"]
