@@ -75,7 +75,7 @@ def test_short_windows_use_one_shuffle(spark, data_root):
 
 
 def _single_rows(spark):
-    columns = F.timestamp_seconds(F.col("id") * 60).alias("event_time"), F.col("id").alias("category_id"), F.lit("a").alias("ip"), F.lit("view").alias("interaction_type")
+    columns = F.timestamp_seconds(F.col("id") * 60).alias("event_time"), F.col("id").alias("category_id"), F.col("id").cast("string").alias("ip"), F.lit("view").alias("interaction_type")
     return spark.range(400).select(*columns)
 
 
