@@ -1,6 +1,8 @@
 """Streams driven one file per micro-batch: late data, state, per-batch scoring and restarts."""
 
 import datetime as dt
+import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -322,6 +324,20 @@ def test_clicks_without_an_earlier_view(spark, scratch):
     assert sorted(x["offset"] for x in unseen_clicks.read_reported(spark, f"{scratch}/out").collect()) == [2, 3, 22]
 
 
+def test_clicks_meet_only_views_of_about_their_time(spark):
+    """A busy address: the same clicks as by comparing all of its rows, though the join is by span of time too."""
+    pick = random.Random(4)
+    half = dt.timedelta(minutes=30)
+    times = [at(12, 0) + pick.choice((0, 1, 7)) * half + dt.timedelta(minutes=pick.randrange(4000)) for _ in range(300)]
+    rows = [("t", 0, k, x, 1, "a", "click" if k % 2 else "view") for k, x in enumerate(times)]
+    clicks = unseen_clicks.clicks_without_view(spark.createDataFrame(rows, LANDED_SCHEMA))
+    views = [r[3] for r in rows if r[6] == "view"]
+    expected = [r[2] for r in rows if r[6] == "click" and not any(r[3] - half <= v <= r[3] for v in views)]
+    assert sorted(r["offset"] for r in clicks.collect()) == expected and 0 < len(expected) < 150
+    plan = clicks._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join LeftOuter.*\(_span#\d+ = _view_span#\d+\)", plan)
+
+
 def test_gate_blocks_flagged_addresses_for_a_while(spark, scratch):
     """Blocked from the batch after the flag until the time is up, also across restarts and a batch that is run again."""
     hour = 3_600_000_000
