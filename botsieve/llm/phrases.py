@@ -1,12 +1,11 @@
 """Collocations: phrases of a corpus whose words stand together far more often than apart.
 
-Candidates are found by partitioning the corpus. A phrase that occurs often enough in all
-of it must occur a tenth as often in at least one of ten shards, so every shard is mined completely at a
-tenth of the support, and only phrases that are frequent in some shard are then counted in
-the whole corpus. A shard isn't the work of one task: its documents lie in many, and
-each task's counts are merged by the phrases' hashes.
+Phrases are counted by 64-bit hashes, which tasks send on packed: each distinct phrase of a
+task takes ten bytes and no row of its own. Only phrases whose words are all frequent are counted.
 
-Hashes only choose what is counted. The counts themselves are those of the phrases' texts.
+The text of a frequent phrase is then read off where it occurs, but not everywhere. Every document has
+a mark from 0 to 255, by its words, and only documents with the lowest mark among those that have the
+phrase write it out. So there are hardly more texts than frequent phrases, however many tasks there are.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +26,8 @@ MAX_WORDS = 4
 MIN_COUNT = 30
 CONTAINED_PERCENT = 80
 TOP_PHRASES = 2000
-SHARDS = 3
 HELD_PHRASES = 1 << 21  # phrases whose counts a task merges before it passes them on
-TEXT_BYTES_PER_PART = 32 << 20
-KEY_BITS = 40  # of a phrase's hash, as far as it only chooses what is counted
+TEXT_BYTES_PER_PART = 8 << 20
 
 _MARKS = b".,;:!?\n\v\f\r"
 WORDS_OF_PIECES = letter_values(lambda b: b in b" \t" + _MARKS)
@@ -39,7 +35,7 @@ _ENDS_PIECE = np.isin(np.arange(256), list(_MARKS))
 
 
 class _Slice:
-    """The words of some texts: their hashes, which differ between languages, and the piece that each stands in."""
+    """The words of some texts: their hashes, which differ between languages, the piece that each stands in, and its text's mark."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, langs: pa.Array):
         coded = langs.dictionary_encode()
@@ -52,6 +48,8 @@ class _Slice:
         self.hashes = mix(hashes ^ mix(salts + np.uint64(1))[self.lang]) if len(text) else hashes
         marks = np.cumsum(_ENDS_PIECE[data])[self.begins] if len(text) else text
         self.piece = np.cumsum(np.diff(marks, prepend=0).astype(bool) | np.diff(text, prepend=0).astype(bool))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.hashes)))
+        self.mark = (mix(sums[self.first[1:]] - sums[self.first[:-1]]) >> np.uint64(56)).astype(np.uint8)[text]
 
     def phrases(self, length: int, words: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of each phrase of ``length`` words in one piece; all of its words must pass the filter ``words``."""
@@ -60,7 +58,7 @@ class _Slice:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         fits = self.piece[:n] == self.piece[length - 1 :]
         if words is not None:
-            rare = np.concatenate(([0], np.cumsum(~passes(words, _keys(self.hashes)))))
+            rare = np.concatenate(([0], np.cumsum(~passes(words, self.hashes))))
             fits &= rare[length:] == rare[:n]
         at = np.flatnonzero(fits)
         return at, (self.hashes if length == 1 else hash_runs(self.hashes, length))[at]
@@ -72,57 +70,62 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
             yield _Slice(data, offsets, batch.column(1).slice(i, j - i))
 
 
-def _keys(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> np.uint64(64 - KEY_BITS)
+def _places(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Hashes of phrases together with the marks of texts."""
+    return mix(hashes + marks)
 
 
-def frequent_in_a_shard(
-    texts: DataFrame, lengths: tuple[int, ...], support: int, shards: int, parts: int, words: np.ndarray | None = None
-) -> DataFrame:
-    """Keys (``hash``) of the phrases with at least ``support / shards`` occurrences in one of the shards.
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where each value begins in a sorted array."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[: len(values)])
 
-    No phrase with ``support`` occurrences is missing, however unevenly it is spread.
-    """
+
+def frequent_hashes(texts: DataFrame, lengths: tuple[int, ...], min_count: int, parts: int, words: np.ndarray | None = None) -> DataFrame:
+    """The phrases that occur ``min_count`` times: ``hash``, ``many``, and the hash and lowest mark as one (``place``)."""
     words = words if words is None else texts.sparkSession.sparkContext.broadcast(words)
-    kind = np.min_scalar_type(support)
-
-    def pack(held: list[np.ndarray], shard: int) -> pa.RecordBatch:
-        keys, counts = np.unique(_keys(np.concatenate(held)), return_counts=True)
-        part = keys % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        keys, counts, part = keys[order], np.minimum(counts, support).astype(kind)[order], part[order]
-        own, starts = np.unique(part, return_index=True)
-        cuts = [*starts.tolist(), len(part)]
-        columns = [
-            pa.array([shard] * len(own), pa.int32()), pa.array(own.astype(np.int32)),
-            *(pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
-              for x in (keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint8), counts)),
-        ]
-        return pa.RecordBatch.from_arrays(columns, names=["shard", "part", "low", "high", "counts"])
+
+    def pack(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, marks = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        starts = _starts(hashes)
+        many = np.diff(np.append(starts, len(hashes)))
+        marks = np.minimum.reduceat(marks[order], starts) if len(starts) else marks
+        times = (many + 254) // 255  # a count takes one byte, so larger ones are sent in parts
+        hashes, marks, counts = np.repeat(hashes[starts], times), np.repeat(marks, times), np.full(times.sum(), 255, np.uint8)
+        counts[np.cumsum(times) - 1] = many - 255 * (times - 1)
+        part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        begins = _starts(part)
+        cuts = [*begins.tolist(), len(part)]
+        packed = [pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()) for x in (hashes, counts, marks)]
+        return pa.RecordBatch.from_arrays([pa.array(part[begins].astype(np.int32)), *packed], names=["part", "hashes", "counts", "marks"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, held = TaskContext.get().partitionId() % shards, []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for piece in _slices(batches):
-            held += [piece.phrases(k, words and words.value)[1] for k in lengths]
-            if sum(map(len, held)) >= HELD_PHRASES:
-                yield pack(held, shard)
+            for k in lengths:
+                at, hashes = piece.phrases(k, words and words.value)
+                held.append((hashes, piece.mark[at]))
+            if sum(len(x[0]) for x in held) >= HELD_PHRASES:
+                yield pack(held)
                 held = []
         if held:
-            yield pack(held, shard)
+            yield pack(held)
 
     def merge(group: pa.Table) -> pa.Table:
-        low, high, counts = (
-            np.frombuffer(b"".join(group.column(name).to_pylist()), x) for name, x in (("low", np.uint32), ("high", np.uint8), ("counts", kind))
+        hashes, counts, marks = (
+            np.frombuffer(b"".join(group.column(name).to_pylist()), x) for name, x in (("hashes", np.uint64), ("counts", np.uint8), ("marks", np.uint8))
         )
-        keys = low | (high.astype(np.uint64) << np.uint64(32))
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(np.int64)
-        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)])
-        often = np.add.reduceat(counts, starts) * shards >= support if len(starts) else starts.astype(bool)
-        return pa.table({"hash": keys[starts[often]].view(np.int64)})
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        starts = _starts(hashes)
+        many = np.add.reduceat(counts[order], starts, dtype=np.int64)
+        often = many >= min_count
+        hashes, marks = hashes[starts[often]], np.minimum.reduceat(marks[order], starts)[often]
+        return pa.table({"hash": hashes.view(np.int64), "many": many[often], "place": _places(hashes, marks).view(np.int64)})
 
-    counted = texts.mapInArrow(count, "shard int, part int, low binary, high binary, counts binary")
-    return counted.groupBy("shard", "part").applyInArrow(merge, "hash long")
+    counted = texts.mapInArrow(count, "part int, hashes binary, counts binary, marks binary")
+    return counted.groupBy("part").applyInArrow(merge, "hash long, many long, place long")
 
 
 def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -133,60 +136,44 @@ def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // TEXT_BYTES_PER_PART + 1
-    spark = docs.sparkSession
-    words = bit_filter(saved(frequent_in_a_shard(texts, (1,), min_count, 1, parts), "frequent_words"))
-    longer = tuple(range(2, max_words + 1))
-    found = saved(frequent_in_a_shard(texts, longer, min_count, SHARDS, parts, words), "frequent_phrases")
-    filters = spark.sparkContext.broadcast((words, bit_filter(found)))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, longer_phrases = filters.value
+    single = saved(frequent_hashes(texts, (1,), min_count, parts), "frequent_words")
+    words = bit_filter(single)
+    longer = saved(frequent_hashes(texts, tuple(range(2, max_words + 1)), min_count, parts, words), "frequent_phrases")
+    counts = single.unionByName(longer)
+    # Two filters by different bits: most phrases of most texts must not pass.
+    places = [bit_filter(counts.select(F.shiftrightunsigned("place", k).alias("hash"))) for k in (0, 32)]
+    filters = docs.sparkSession.sparkContext.broadcast((words, *places))
+
+    def write_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, low, high = filters.value
         total: dict[str, int] = {}
-        held: list[tuple[_Slice, int, np.ndarray, np.ndarray]] = []
-
-        def merged() -> pa.RecordBatch:
-            hashes = np.concatenate([x[3] for x in held])
-            order = np.argsort(hashes)
-            hashes = hashes[order]
-            starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))[: len(hashes)])
-            many = np.diff(np.append(starts, len(hashes)))
-            one = order[starts]  # an occurrence of each phrase
-            order = np.argsort(one)
-            one, many = one[order], many[order]
-            cuts = np.searchsorted(one, np.cumsum([0, *(len(x[3]) for x in held)]))
-            langs, phrases, lengths = [], [], np.repeat([x[1] for x in held], np.diff(cuts))
-            before = 0
-            for (piece, k, at, hashes), a, b in zip(held, cuts, cuts[1:], strict=False):
-                at = at[one[a:b] - before]
-                before += len(hashes)
-                text = piece.data.tobytes().lower()
-                phrases += [b" ".join(text[x:y].split()) for x, y in zip(piece.begins[at].tolist(), piece.stops[at + k - 1].tolist(), strict=True)]
-                langs += [piece.langs[x] for x in piece.lang[at].tolist()]
-            return batch_of(langs, phrases, lengths, many)
-
-        def batch_of(langs: list[str], phrases: list[bytes], lengths: np.ndarray, many: np.ndarray) -> pa.RecordBatch:
-            columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(lengths, pa.int32()), pa.array(many, pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "many"])
+
+        def batch_of(hashes: np.ndarray, langs: list[str], phrases: list[bytes], length: int, many: list[int]) -> pa.RecordBatch:
+            columns = [
+                pa.array(hashes.view(np.int64)), pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                pa.array([length] * len(langs), pa.int32()), pa.array(many, pa.int64()),
+            ]
+            return pa.RecordBatch.from_arrays(columns, names=["hash", "lang", "phrase", "words", "total"])
 
         for piece in _slices(batches):
             for lang, n in zip(piece.langs, np.bincount(piece.lang, minlength=len(piece.langs)).tolist(), strict=True):
                 total[lang] = total.get(lang, 0) + n
+            text = piece.data.tobytes().lower()
             for k in range(1, max_words + 1):
                 at, hashes = piece.phrases(k, words)
-                if k > 1:
-                    passed = passes(longer_phrases, _keys(hashes))
-                    at, hashes = at[passed], hashes[passed]
-                held.append((piece, k, at.astype(np.int32 if len(piece.data) < 1 << 31 else np.int64), hashes))
-            del piece.hashes, piece.piece  # only the phrases' places are still needed
-            if sum(len(x[3]) for x in held) >= HELD_PHRASES:
-                yield merged()
-                held = []
-        if held:
-            yield merged()
-        yield batch_of(list(total), [b""] * len(total), np.zeros(len(total)), np.array(list(total.values()), np.int64))
-
-    counted = texts.mapInArrow(count, "lang string, phrase string, words int, many long")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("many").alias("many")).where((F.col("words") == 0) | (F.col("many") >= min_count))
+                place = _places(hashes, piece.mark[at])
+                passed = np.flatnonzero(passes(low, place))
+                passed = passed[passes(high, place[passed] >> np.uint64(32))]
+                hashes, one = np.unique(hashes[passed], return_index=True)
+                at = at[passed[one]]
+                phrases = [b" ".join(text[x:y].split()) for x, y in zip(piece.begins[at].tolist(), piece.stops[at + k - 1].tolist(), strict=True)]
+                yield batch_of(hashes, [piece.langs[x] for x in piece.lang[at].tolist()], phrases, k, [0] * len(at))
+        yield batch_of(np.zeros(len(total), np.uint64), list(total), [b""] * len(total), 0, list(total.values()))
+
+    written = saved(texts.mapInArrow(write_out, "hash long, lang string, phrase string, words int, total long"), "written_phrases")
+    phrases = written.where("words > 0").select("hash", "lang", "phrase", "words").distinct()
+    totals = written.where("words = 0").groupBy("lang", "phrase", "words").agg(F.sum("total").alias("many"))
+    return phrases.join(counts.select("hash", "many"), "hash").select("lang", "phrase", "words", "many").unionByName(totals)
 
 
 def collocations(

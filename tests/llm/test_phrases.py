@@ -61,6 +61,28 @@ def test_collocations_match_a_plain_count(spark, monkeypatch, held, bits, limits
     assert len(found) > 30
 
 
+def test_few_texts_write_out_a_phrase_that_all_tasks_have(spark, monkeypatch):
+    stored = {}
+
+    def saved(df, name, save=phrases.saved):
+        stored[name] = save(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(phrases, "saved", saved)
+    common = " ".join(f"w{k}" for k in range(50))
+    docs = spark.createDataFrame([(f"{common}. text{n}", "en") for n in range(600)], "text string, lang string").repartition(40)
+    counted = phrases.count_phrases(docs).where("words > 0").collect()
+    assert sorted(x.phrase for x in counted if x.words == 4) == sorted(" ".join(common.split()[k : k + 4]) for k in range(47))
+    assert {x.many for x in counted} == {600}
+    assert stored["written_phrases"].where("words > 0").count() < 10 * len(counted)  # not once for each of 40 tasks
+
+
+def test_counts_beyond_a_byte_are_exact(spark):
+    docs = spark.createDataFrame([("a b. " * n, "en") for n in (254, 255, 256, 510, 511)], "text string, lang string").coalesce(1)
+    counted = {x.phrase: x.many for x in phrases.count_phrases(docs).where("words > 0").collect()}
+    assert counted == dict.fromkeys(("a", "b", "a b"), 254 + 255 + 256 + 510 + 511)
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert phrases.collocations(spark.createDataFrame([(None, None)], "text string, lang string")).count() == 0
