@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from botsieve.functions.payloads import normalized_json_text
 from botsieve.schemas import LOG_LINE_SCHEMA, MESSAGE_SCHEMA
 from botsieve.sources import logs, topic
 
@@ -41,6 +43,15 @@ def test_tolerated_wrappings(spark, wrap):
     assert decode_one(spark, wrap)["ip"] == "172.10.0.1"
 
 
+def test_only_surroundings_of_a_payload_are_dropped(spark):
+    texts = {
+        '{"a": 1}': '{"a": 1}', ' {"a": 1},\n': '{"a": 1}', '{"a": 1} , ': '{"a": 1}', '{"a": 1},,': '{"a": 1},',
+        "{": "{", "{,": "{", "}": "}", ",": "", "{ , }": "{ , }", '"{}",': '"{}"', None: None,
+    }
+    rows = spark.createDataFrame([(x,) for x in texts], "text string")
+    assert dict(map(tuple, rows.select("text", normalized_json_text(F.col("text"))).collect())) == texts
+
+
 def test_wrong_json_types_read_as_null(spark):
     got = decode_one(spark, '{"unix_time":1515759000123,"category_id":"x","ip":7,"interactionType":true}')
     assert got["event_time"] is not None
