@@ -3,8 +3,8 @@
 Many simple voters look at a document: short lexicons, patterns, and word stems that
 labelled toxic documents use and others don't. A generative model estimates from the
 votes on all documents how often each voter fires on toxic and on other documents, and
-which voters repeat each other. A linear classifier on word stems is then trained on
-the labels that the model infers.
+which voters repeat each other. A linear classifier on word stems is trained on the
+labels that are given. A document is as toxic as the one of the two says that finds it worse.
 """
 
 from __future__ import annotations
@@ -132,6 +132,10 @@ class Voters:
         )
         return total | ((upper > lower).astype(np.int64) << (self.count - 2)) | ((marks > 0).astype(np.int64) << (self.count - 1))
 
+    def fired(self, votes: np.ndarray) -> np.ndarray:
+        """A row for each document's votes, with 1 for the voters that fired."""
+        return (votes[:, None] >> np.arange(self.count) & 1).astype(float)
+
 
 @dataclass
 class LabelModel:
@@ -143,7 +147,7 @@ class LabelModel:
 
     def posterior(self, fired: np.ndarray) -> np.ndarray:
         """Probability that a document is toxic, for rows of votes."""
-        ratio = np.where(fired, np.log(self.rates[1] / self.rates[0]), np.log((1 - self.rates[1]) / (1 - self.rates[0])))
+        ratio = np.where(fired > 0, np.log(self.rates[1] / self.rates[0]), np.log((1 - self.rates[1]) / (1 - self.rates[0])))
         return 1 / (1 + np.exp(-np.log(self.prior / (1 - self.prior)) - ratio @ self.weights))
 
 
@@ -168,7 +172,7 @@ def fit_label_model(fired: np.ndarray, counts: np.ndarray, prior: float, start:
 
 
 def fit_linear(doc: np.ndarray, stem: np.ndarray, labels: np.ndarray, width: int, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression on sparse 0/1 features (pairs of document and stem) and soft labels."""
+    """Logistic regression on sparse 0/1 features (pairs of document and stem)."""
     weights, bias = np.zeros(width), 0.0
     scale = np.sqrt(np.bincount(stem, minlength=width) + 1)
     for _ in range(steps):
@@ -195,7 +199,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame):
         """The different votes, at most 2 to the number of voters, and how many documents have each."""
         rows = texts.select("text").mapInArrow(vote, "votes long, n long").groupBy("votes").agg(F.sum("n").alias("n")).collect()
         votes = np.array([r["votes"] for r in rows], np.int64)
-        return (votes[:, None] >> np.arange(voters.count) & 1).astype(float), np.array([r["n"] for r in rows], float)
+        return voters.fired(votes), np.array([r["n"] for r in rows], float)
 
     known = [patterns(sample.where(F.col("label") == k)) for k in (0, 1)]
     sizes = [n.sum() for _, n in known]
@@ -207,18 +211,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame):
             for _, _, data, offsets in text_slices(batch.column(0)):
                 doc, stem = voters.stems.incidence(data, offsets)
                 own = np.split(stem.astype(np.int32), np.searchsorted(doc, np.arange(1, len(offsets) - 1)))
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in own]), pa.array(voters.votes(data, offsets))], names=["stems", "votes"])
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in own], pa.binary())], names=["stems"])
 
-    rows = sample.select("text").mapInArrow(features, "stems binary, votes long").collect()
-    stems = [np.frombuffer(r["stems"], np.int32) for r in rows]
-    votes = np.array([r["votes"] for r in rows], np.int64)
-    inferred = model.posterior((votes[:, None] >> np.arange(voters.count) & 1).astype(float))
+    rows = [(r["stems"], k) for k in (0, 1) for r in sample.where(F.col("label") == k).select("text").mapInArrow(features, "stems binary").collect()]
+    stems = [np.frombuffer(own, np.int32) for own, _ in rows]
     doc, stem = np.repeat(np.arange(len(rows)), [len(x) for x in stems]), np.concatenate([np.zeros(0, np.int32), *stems])
-    weights, bias = fit_linear(doc, stem, inferred, len(voters.stems.hashes))
+    weights, bias = fit_linear(doc, stem, np.array([k for _, k in rows], float), len(voters.stems.hashes))
 
     def score(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         doc, stem = voters.stems.incidence(data, offsets)
-        return 1 / (1 + np.exp(-np.bincount(doc, weights[stem], len(offsets) - 1) - bias))
+        learned = 1 / (1 + np.exp(-np.bincount(doc, weights[stem], len(offsets) - 1) - bias))
+        return np.maximum(learned, model.posterior(voters.fired(voters.votes(data, offsets))))
 
     return score
 

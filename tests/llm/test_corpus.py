@@ -8,6 +8,7 @@ from base64 import b32encode
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from botsieve.llm import decontamination, language_model, packing, quality, toxicity, warc
@@ -109,6 +110,20 @@ def test_classifiers_on_held_out_labels(spark, mid_dir, module, label, least):
     assert right >= least
 
 
+def test_toxic_documents_with_few_insults_are_found(spark):
+    # All texts and insults are made up for the test. Labelled toxic texts have two insults, many texts without a label all twelve.
+    insults = ["zorb", "quaff", "mivel", "drask", "plonk", "vexil", "grumf", "snarp", "blick", "trone", "wozzle", "yegg"]
+    rows = []
+    for k in range(1500):
+        own = [insults[k % 12], insults[k // 12 % 12]] if k % 10 == 0 else []
+        rows.append((k, " ".join([f"w{k * j % 997}" for j in range(1, 30)] + own), int(k % 10 == 0)))
+    rows += [(k, f"w{k} " + " ".join(insults), None) for k in range(1500, 4500)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score_toxicity(data.drop("toxic"), data.drop("text")).where("held_out").join(data.where("toxic IS NOT NULL"), "doc_id")
+    right = {r["toxic"]: r["right"] for r in found.groupBy("toxic").agg(F.expr("avg(int(predicted = toxic)) AS right")).collect()}
+    assert right[1] >= 0.95 and right[0] >= 0.99
+
+
 def test_operators_on_empty_tables(spark):
     docs = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
