@@ -2,10 +2,10 @@
 
 The n-grams of all documents have one global order, rare ones first. Two similar
 documents must share one of the first n-grams of both, so a document whose first
-n-grams occur nowhere else is done. The others meet in candidate groups. There
-their ordered sets are stored in a prefix tree: documents that begin alike share
-nodes, so an overlap is counted once for all of them, and a subtree is left as soon
-as what remains of its documents can't reach the similarity.
+n-grams occur nowhere else is done. The others meet in candidate groups. There an
+index of first n-grams tells which sets can be similar, and only the overlaps of
+these are counted, so a large group of different families costs little more than
+the families on their own.
 
 Sets travel as packed numbers, never as a row per n-gram, and documents with equal
 sets are one class from the start.
@@ -14,7 +14,6 @@ sets are one class from the start.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -207,90 +206,63 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
-@dataclass
-class _Node:
-    tokens: np.ndarray  # what follows the parent's
-    smallest: int  # set size in the subtree
-    longest: int  # most n-grams that follow this node's in a set of the subtree
-    sets: list[int] = field(default_factory=list)
-    children: list[_Node] = field(default_factory=list)
-
-
-def prefix_tree(sets: list[np.ndarray], sizes: list[int]) -> _Node:
-    """A tree of the ascending ``sets``; each node holds all that its sets have in common behind its parent."""
-
-    def build(order: list[int], depth: int) -> _Node:
-        a, b = sets[order[0]][depth:], sets[order[-1]][depth:]  # in sorted order these differ soonest
-        short = min(len(a), len(b))
-        unlike = np.flatnonzero(a[:short] != b[:short])
-        common = int(unlike[0]) if len(unlike) else short
-        end = depth + common
-        node = _Node(a[:common], min(sizes[k] for k in order), max(len(sets[k]) for k in order) - end)
-        node.sets = [k for k in order if len(sets[k]) == end]
-        rest = [k for k in order if len(sets[k]) > end]
-        while rest:
-            alike = [k for k in rest if sets[k][end] == sets[rest[0]][end]]
-            waiting.append((node, alike, end))
-            rest = rest[len(alike):]
-        return node
-
-    waiting: list[tuple] = []
-    root = build(sorted(range(len(sets)), key=lambda k: sets[k].astype(">u8").tobytes()), 0)
-    while waiting:
-        parent, order, depth = waiting.pop()
-        parent.children.append(build(order, depth))
-    return root
-
-
 def linked_sets(sets: list[np.ndarray], sizes: list[int], percent: int) -> list[tuple[int, int]]:
     """Links between similar sets that connect whatever similarity connects.
 
     ``sets`` hold shared n-grams only, in the global order; ``sizes`` count all.
-    Sets in the largest component wait instead of searching the tree. Which one is
+    Sets in the largest component wait instead of searching the index. Which one is
     largest can change, so in the end one component is kept, and the waiting sets
     outside of it search too: of every link between two components, one end has searched.
     """
-    root = prefix_tree(sets, sizes)
-    above, members = list(range(len(sets))), [1] * len(sets)
+    if not sets:
+        return []
+    n, held = np.array(sizes, np.int64), np.array([len(x) for x in sets])
+    tokens = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    edges = np.concatenate(([0], np.cumsum(held)))
+    own = [tokens[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
+    first = [x[: max(0, prefix_length(size, percent) - (size - len(x)))] for x, size in zip(own, sizes, strict=True)]
+    holder = np.repeat(np.arange(len(sets)), [len(x) for x in first])
+    begins = np.concatenate(first)
+    order = np.argsort(begins, kind="stable")
+    holder = holder[order]
+    places = np.searchsorted(begins[order], np.arange(tokens.max(initial=-1) + 2))
+
+    component, members = np.arange(len(sets)), [[k] for k in range(len(sets))]
+    mine = np.zeros(len(places), bool)
     links, largest = [], 0
 
-    def top(k: int) -> int:
-        while above[k] != k:
-            above[k] = above[above[k]]
-            k = above[k]
-        return k
-
     def search(k: int) -> None:
         nonlocal largest
-        own, stack = sets[k], [(root, 0)]
-        while stack:
-            node, overlap = stack.pop()
-            left = len(own)
-            if len(node.tokens):
-                at = np.searchsorted(own, node.tokens)
-                overlap += int((own[np.minimum(at, len(own) - 1)] == node.tokens).sum())
-                left -= int(at[-1])
-            # A set of size n is similar if overlap * (100 + percent) >= percent * (own size + n).
-            if (overlap + min(left, node.longest)) * (100 + percent) < percent * (sizes[k] + node.smallest):
-                continue
-            for other in node.sets:
-                if overlap * (100 + percent) >= percent * (sizes[k] + sizes[other]) and (a := top(k)) != (b := top(other)):
-                    links.append((k, other))
-                    above[b] = a
-                    members[a] += members[b]
-                    if members[a] > members[top(largest)] or b == largest:
-                        largest = a
-            stack += [(child, overlap) for child in node.children]
+        near = np.zeros(len(sets), bool)
+        for a, b in zip(places[first[k]].tolist(), places[first[k] + 1].tolist(), strict=True):
+            near[holder[a:b]] = True
+        near &= (component != component[k]) & (100 * np.minimum(n, n[k]) >= percent * np.maximum(n, n[k]))
+        others = np.flatnonzero(near)
+        if not len(others):
+            return
+        mine[own[k]] = True
+        overlap = np.array([np.count_nonzero(mine[own[other]]) for other in others.tolist()])
+        mine[own[k]] = False
+        # A set of size n is similar if overlap * (100 + percent) >= percent * (own size + n).
+        for other in others[overlap * (100 + percent) >= percent * (n[k] + n[others])].tolist():
+            a, b = int(component[k]), int(component[other])
+            if a != b:
+                links.append((k, other))
+                a, b = (a, b) if len(members[a]) >= len(members[b]) else (b, a)
+                component[members[b]] = a
+                members[a] += members[b]
+                if len(members[a]) > len(members[largest]) or b == largest:
+                    largest = a
 
     waiting = []
     for k in range(len(sets)):
-        if k and top(k) == largest:
+        if k and component[k] == largest:
             waiting.append(k)
         else:
             search(k)
-    kept = largest
+    kept = members[largest][0]
     for k in waiting:
-        if top(k) != top(kept):
+        if component[k] != component[kept]:
             search(k)
     return links
 

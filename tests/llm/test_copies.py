@@ -1,6 +1,7 @@
 """Exact and near copies against brute force."""
 
 import re
+import time
 from itertools import combinations, permutations
 
 import duckdb
@@ -62,6 +63,15 @@ def test_near_copies(spark, monkeypatch, words, percent, blocks):
     assert len(got) == len(found) and len({x for _, x in want.values()}) < len(found) - 20
 
 
+def test_linked_sets_compare_only_candidates_in_a_large_group():
+    # Each set shares its first n-gram with the next one, so all are one group, but only sets 0 and 1 are alike.
+    sets = [np.array([k, k + 1, *range(10_000 + 100 * k, 10_098 + 100 * k)], np.uint64) for k in range(3000)]
+    sets[1] = np.concatenate(([1, 2], sets[0][2:])).astype(np.uint64)
+    start = time.process_time()
+    assert ngram_join.linked_sets(sets, [100] * 3000, 85) == [(0, 1)]
+    assert time.process_time() - start < 15  # comparing all with all takes minutes
+
+
 def test_linked_sets_keep_every_connection():
     pick = np.random.default_rng(3)
     for _ in range(30):
